@@ -286,3 +286,114 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Delivery audits.
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterwise.plans.audits import late_arrival_report as report
+
+    return report(S.typed_trips(_wh(spark, data_dir).raw.trips))
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterwise.plans.audits import redelivery_changes as report
+
+    return report(S.typed_trips(_wh(spark, data_dir).raw.trips))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterwise.plans.audits import schema_drift_report as report
+
+    return report(_wh(spark, data_dir).raw.trips)
+
+
+def unparsable_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterwise.plans.audits import unparsable_values_report as report
+
+    return report(_wh(spark, data_dir).raw.trips)
+
+
+def batch_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterwise.plans.audits import batch_load_audit as report
+
+    wh = _wh(spark, data_dir)
+    return report(wh.raw.trips, S.typed_trips(wh.raw.trips), wh.silver.trips)
+
+
+def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterwise.plans.audits import lookup_key_conflicts as report
+
+    raw = _wh(spark, data_dir).raw
+    return report(
+        {
+            "taxi_vendors": raw.vendors,
+            "vendor_name_changes": raw.vendor_changes,
+            "taxi_zones": raw.zones,
+            "rate_codes": raw.rate_codes,
+            "payment_types": raw.payment_types,
+        }
+    )
+
+
+def trip_anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from meterwise.plans.audits import trip_anomaly_profile as report
+
+    s = _wh(spark, data_dir).silver
+    return report(s.trips, s.vendors, s.zones)
+
+
+# Per-batch quality runs, evaluated for every delivered batch in load order.
+
+
+def _history(wh: TripWarehouse) -> DataFrame:
+    g = wh.gold
+    fact = G.fact_trips(
+        wh.silver.trips, g.dim_vendor, g.dim_taxi_zone, g.dim_rate_code, g.dim_payment_type, g.dim_time_block,
+        keep=["_loaded_at"],
+    )
+    return QP.checks_in_load_order(QP.load_levels(wh.raw.trips), wh.silver.trips, fact, g.dim_vendor, wh.cutoff)
+
+
+def dq_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DQ log after checks ran once per delivered batch, newest run first."""
+    return _history(_wh(spark, data_dir)).select(
+        "run_timestamp", "batch_id", "test_name", "result_value", "status"
+    ).orderBy(F.col("run_timestamp").desc(), "batch_id", "test_name")
+
+
+def _quarantine_every_batch(wh: TripWarehouse) -> DataFrame:
+    """Quarantine of every batch as its own run would write it: stamped with the
+    batch's load time, and empty for a batch whose checks all passed."""
+    failing = (
+        _history(wh)
+        .groupBy("batch_id")
+        .agg(F.count_if(F.col("status") != "PASS").alias("_failing"))
+        .filter(F.col("_failing") > 0)
+    )
+    stamps = QP.load_levels(wh.raw.trips).join(failing, F.col("_batch_id") == F.col("batch_id"), "left_semi")
+    silver = wh.silver.trips.join(
+        F.broadcast(stamps.select("_batch_id", F.col("_loaded_at").alias("_stamp"))), "_batch_id", "inner"
+    )
+    return QP.quarantine_rows(silver, None, F.col("_stamp"), wh.cutoff)
+
+
+def quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows of every delivered batch (each run's own rows, reason and rules)."""
+    return _quarantine_every_batch(_wh(spark, data_dir)).select(QP.QUARANTINE_VIEW_COLUMNS)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    q = _quarantine_every_batch(_wh(spark, data_dir))
+    return (
+        q.groupBy("batch_id", "quarantine_reason", "quarantine_timestamp")
+        .agg(F.count(F.lit(1)).alias("bad_rows"))
+        .orderBy(F.col("quarantine_timestamp").desc(), "batch_id")
+    )
+
+
+def quarantine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, bad and good silver rows and bad share of every delivered batch."""
+    wh = _wh(spark, data_dir)
+    return QP.batch_stats(wh.silver.trips, QP.load_levels(wh.raw.trips), wh.cutoff)

@@ -101,3 +101,104 @@ def batch_scoped_checks(fact_with_batch: DataFrame, cutoff: dt.date = Q.FUTURE_C
         F.col("result_value").cast("bigint").alias("result_value"),
         Q.status_of(F.col("result_value")).alias("status"),
     )
+
+
+def load_levels(raw: DataFrame) -> DataFrame:
+    """One row per delivered batch: its load time and its position in load order.
+
+    Batches are few (one per delivery), so the global ordering window is cheap.
+    """
+    from pyspark.sql import Window
+
+    batches = raw.groupBy("_batch_id").agg(F.min("_loaded_at").alias("_loaded_at"))
+    return batches.withColumn("_seq", F.row_number().over(Window.orderBy("_loaded_at", "_batch_id")))
+
+
+def checks_in_load_order(
+    batches: DataFrame,
+    silver: DataFrame,
+    fact: DataFrame,
+    vendor_dim: DataFrame,
+    cutoff: dt.date = Q.FUTURE_CUTOFF,
+) -> DataFrame:
+    """The ten checks as they stood after each batch was loaded, in one pass.
+
+    Deduplication keeps the earliest delivery, so the silver table of the rows
+    loaded up to time t is exactly the silver rows whose ``_loaded_at`` <= t.
+    Row checks are therefore running sums of per-load-time counts, and a
+    (date, vendor, zone) group becomes a duplicate at the load time its
+    running count first reaches two.  ``fact`` must carry ``_loaded_at``.
+    Output: (batch_id, run_timestamp, test_name, result_value, status), where
+    run_timestamp is the batch's load time.
+    """
+    from pyspark.sql import Window
+
+    checks = Q.fact_checks(cutoff)
+    row_checks = [c for c in checks if isinstance(c, Q.RowCheck)]
+    per_level = fact.groupBy("_loaded_at").agg(
+        F.count(F.lit(1)).alias("_fact_rows"),
+        *[F.count_if(Q.violation(c.predicate())).alias(c.name) for c in row_checks],
+    )
+    silver_level = silver.groupBy("_loaded_at").agg(F.count(F.lit(1)).alias("_silver_rows"))
+    group = ["DATE_KEY", "VENDOR_SK", "PICKUP_ZONE_SK"]
+    by_group_level = fact.groupBy(*group, "_loaded_at").agg(F.count(F.lit(1)).alias("_n"))
+    running = by_group_level.withColumn(
+        "_run", F.sum("_n").over(Window.partitionBy(*group).orderBy("_loaded_at"))
+    )
+    dup_level = (
+        running.filter(F.col("_run") >= 2)
+        .groupBy(*group)
+        .agg(F.min("_loaded_at").alias("_loaded_at"))
+        .groupBy("_loaded_at")
+        .agg(F.count(F.lit(1)).alias("fact_trips_no_duplicates"))
+    )
+    # The vendor dimension does not depend on trips: one verdict for every batch.
+    no_current = (
+        vendor_dim.groupBy("VENDOR_ID")
+        .agg(F.sum("IS_CURRENT").alias("_cur"))
+        .agg(F.count_if(F.col("_cur") == 0))
+        .first()[0]
+    )
+    levels = (
+        per_level.join(silver_level, "_loaded_at", "full_outer")
+        .join(dup_level, "_loaded_at", "full_outer")
+        .na.fill(0)
+    )
+    measures = [c.name for c in row_checks] + ["_fact_rows", "_silver_rows", "fact_trips_no_duplicates"]
+    # Cumulative values at each batch's load time: a range join of batches (few)
+    # to load levels (few); both sides are aggregates, not trips.
+    at_batch = batches.join(
+        levels.withColumnRenamed("_loaded_at", "_level"), F.col("_level") <= F.col("_loaded_at"), "left"
+    ).groupBy("_batch_id", "_loaded_at").agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
+    at_batch = at_batch.withColumns(
+        {
+            "dim_vendor_scd2_has_current": F.lit(no_current).cast("bigint"),
+            "fact_trips_row_count_matches_silver": F.abs(F.col("_fact_rows") - F.col("_silver_rows")),
+        }
+    )
+    names = [c.name for c in checks]
+    return at_batch.unpivot(["_batch_id", "_loaded_at"], names, "test_name", "result_value").select(
+        F.col("_batch_id").alias("batch_id"),
+        F.col("_loaded_at").alias("run_timestamp"),
+        "test_name",
+        F.col("result_value").cast("bigint").alias("result_value"),
+        Q.status_of(F.col("result_value")).alias("status"),
+    )
+
+
+def batch_stats(silver: DataFrame, batches: DataFrame, cutoff: dt.date = Q.FUTURE_CUTOFF) -> DataFrame:
+    """Total, bad and good silver rows and the bad share for every batch in ``batches``.
+
+    Batches without silver rows report zeros and a NULL share.
+    """
+    per_batch = flagged(silver, cutoff).groupBy("_batch_id").agg(
+        F.count(F.lit(1)).alias("_total"), F.count_if("_bad").alias("_bad_rows")
+    )
+    rows = batches.select("_batch_id").join(per_batch, "_batch_id", "left").na.fill(0, ["_total", "_bad_rows"])
+    return rows.select(
+        F.col("_batch_id").alias("batch_id"),
+        F.col("_total").cast("bigint").alias("total_rows"),
+        F.col("_bad_rows").cast("bigint").alias("bad_rows"),
+        (F.col("_total") - F.col("_bad_rows")).cast("bigint").alias("good_rows"),
+        C.ratio_half_up(F.col("_bad_rows") * 100, F.col("_total"), 2).alias("bad_pct"),
+    )
