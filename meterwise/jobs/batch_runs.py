@@ -177,3 +177,57 @@ def reload_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = X.export_tables(_gold(spark, data_dir).as_dict(), dest)
     serving = X.ServingStore(spark, fresh_dir(spark, "serving"))
     return serving.reload(paths)
+
+
+def _silver_rows(raw_batch: DataFrame) -> DataFrame:
+    """Conformed, typed and derived rows of one delivery (not yet deduplicated)."""
+    from meterwise.operators.trips import derive_trip_attributes
+    from meterwise.plans.silver import typed_trips
+
+    return derive_trip_attributes(typed_trips(raw_batch))
+
+
+def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every batch, in load order, into a month-partitioned silver table by trip key."""
+    from meterwise.plans import incremental as I
+
+    root = fresh_dir(spark, "silver-merge")
+    silver_path, staging = f"{root}/silver_trips", f"{root}/_staging"
+    raw = RawTables.load(spark, data_dir)
+    for batch_id, _ in P.load_order(raw.trips):
+        I.merge_into_silver(spark, silver_path, _silver_rows(_rows_of(raw, batch_id)), staging)
+    return I.read_partitioned(spark, silver_path)
+
+
+def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the published fact current batch by batch, rewriting only the trip months a batch touches.
+
+    Silver is merged per batch; the fact months holding the batch's rows are
+    rebuilt from the good silver rows of those months.  If the set of
+    observed time blocks changes (which renumbers their keys), every month
+    is rebuilt.
+    """
+    from meterwise.plans import incremental as I
+
+    root = fresh_dir(spark, "fact-refresh")
+    silver_path, fact_path, staging = f"{root}/silver_trips", f"{root}/fact_trips", f"{root}/_staging"
+    raw = RawTables.load(spark, data_dir)
+    lookups = SilverTables.build(raw)
+    vendor = G.dim_vendor(lookups)
+    zone = G.dim_taxi_zone(lookups.zones)
+    rate = G.dim_rate_code(lookups.rate_codes)
+    payment = G.dim_payment_type(lookups.payment_types)
+    seen_blocks: list | None = None
+    for batch_id, _ in P.load_order(raw.trips):
+        months = I.merge_into_silver(spark, silver_path, _silver_rows(_rows_of(raw, batch_id)), staging)
+        silver = I.read_partitioned(spark, silver_path)
+        good = QP.good_trips(silver)
+        blocks = G.dim_time_block(good)
+        current = sorted(tuple(r) for r in blocks.collect())
+        if current != seen_blocks:
+            months = I.touched_months(silver)
+            seen_blocks = current
+        in_months = good.filter(I.trip_month().isin(months))
+        facts = G.fact_trips(in_months, vendor, zone, rate, payment, blocks)
+        I.refresh_fact_months(spark, fact_path, facts, months, staging)
+    return I.read_partitioned(spark, fact_path)
