@@ -231,3 +231,22 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         facts = G.fact_trips(in_months, vendor, zone, rate, payment, blocks)
         I.refresh_fact_months(spark, fact_path, facts, months, staging)
     return I.read_partitioned(spark, fact_path)
+
+
+def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write all eight gold tables in one run; report each written table's row count.
+
+    Silver is staged first, dimensions and facts are written from it in the
+    same run folder, so fact keys always point into the dimensions written
+    alongside them.
+    """
+    store = P.WarehouseStore(spark, fresh_dir(spark, "gold-build"))
+    raw = RawTables.load(spark, data_dir)
+    run_dir = store.run_dir("build")
+    silver = P._stage_silver(store, SilverTables.build(raw), run_dir)
+    gold = P._stage_gold(store, G.GoldTables.build(silver), run_dir)
+    out = None
+    for name, df in gold.as_dict().items():
+        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out

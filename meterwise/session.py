@@ -8,6 +8,7 @@ known, skewed shuffle partitions are split, and small ones are coalesced.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,10 +60,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or stage intermediate tables write below this
     folder, which every executor can reach.  It is read from the session
-    (``spark.checkpoint.dir`` or the context's checkpoint directory); a job
-    refuses to run without one rather than fall back to a machine-local path.
+    (``spark.checkpoint.dir`` or the context's checkpoint directory).  Only a
+    local-mode session, whose tasks all share one disk, gets a folder of its
+    own when none is set; on a cluster a job refuses to run without one
+    rather than fall back to a machine-local path.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is shared by every task.
+        path = tempfile.mkdtemp(prefix="meterwise-")
     if not path:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir on the session to a path all executors can reach"
