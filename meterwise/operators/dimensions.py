@@ -27,13 +27,21 @@ def dense_key(dim: DataFrame, order: Sequence[str | Column], name: str) -> DataF
     return dim.withColumn(name, F.row_number().over(w))
 
 
+_checked_rows: dict[int, int] = {}
+
+
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``dim`` after checking its row count; larger sides stay shuffle-joined.
 
-    The count runs the (small) dimension plan once; callers should pass a
-    dimension that was written or cached, not a lazy plan over the facts.
+    The count runs the (small) dimension plan once per distinct plan in the
+    process (plans are keyed by their semantic hash, which includes the files
+    they read); callers pass dimensions built from lookups or written tables,
+    not lazy plans over the facts.
     """
-    if dim.count() <= max_rows:
+    key = dim.semanticHash()
+    if key not in _checked_rows:
+        _checked_rows[key] = dim.count()
+    if _checked_rows[key] <= max_rows:
         return F.broadcast(dim)
     return dim
 
