@@ -5,6 +5,16 @@ Each constant states in plain SQL what the matching query in
 them.  They share the silver definition below.
 """
 
+def _avg_half_up(col: str) -> str:
+    """Mean of a two-decimal column rounded half up to 2 decimals, in exact integer arithmetic."""
+    cents = f"CAST(round({col} * 100) AS BIGINT)"
+    total, n = f"sum({cents})", f"count({col})"
+    return (
+        f"(CASE WHEN {n} = 0 THEN NULL WHEN {total} >= 0 THEN (2 * {total} + {n}) // (2 * {n}) "
+        f"ELSE -((-2 * {total} + {n}) // (2 * {n})) END) / 100.0"
+    )
+
+
 SILVER_CTES = r"""
 WITH conformed AS (
     SELECT VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PASSENGER_COUNT, TRIP_DISTANCE,
@@ -69,6 +79,67 @@ WITH conformed AS (
                row_number() OVER (PARTITION BY LOCATION_ID
                                   ORDER BY trim(ZONE_NAME, ' ') NULLS FIRST, trim(BOROUGH, ' ') NULLS FIRST) AS rn
         FROM taxi_zones WHERE LOCATION_ID IS NOT NULL) WHERE rn = 1
+), dim_zone AS (
+    SELECT CAST(row_number() OVER (ORDER BY LOCATION_ID) AS INTEGER) AS ZONE_SK, LOCATION_ID, BOROUGH, ZONE
+    FROM zones
+), rates AS (
+    SELECT CAST(row_number() OVER (ORDER BY RATE_CODE_ID) AS INTEGER) AS RATE_CODE_SK, RATE_CODE_ID, RATE_CODE_NAME
+    FROM (SELECT RATE_CODE_ID, trim(RATE_CODE_NAME, ' ') AS RATE_CODE_NAME,
+                 row_number() OVER (PARTITION BY RATE_CODE_ID ORDER BY trim(RATE_CODE_NAME, ' ') NULLS FIRST) AS rn
+          FROM rate_codes WHERE RATE_CODE_ID IS NOT NULL) WHERE rn = 1
+), payments AS (
+    SELECT CAST(row_number() OVER (ORDER BY PAYMENT_TYPE_ID) AS INTEGER) AS PAYMENT_TYPE_SK, PAYMENT_TYPE_ID,
+           PAYMENT_TYPE_NAME
+    FROM (SELECT PAYMENT_TYPE_ID, trim(PAYMENT_TYPE_NAME, ' ') AS PAYMENT_TYPE_NAME,
+                 row_number() OVER (PARTITION BY PAYMENT_TYPE_ID
+                                    ORDER BY trim(PAYMENT_TYPE_NAME, ' ') NULLS FIRST) AS rn
+          FROM payment_types WHERE PAYMENT_TYPE_ID IS NOT NULL) WHERE rn = 1
+), vendors AS (
+    SELECT VENDOR_ID, VENDOR_NAME, VENDOR_CODE
+    FROM (SELECT VENDOR_ID, trim(VENDOR_NAME, ' ') AS VENDOR_NAME, trim(VENDOR_CODE, ' ') AS VENDOR_CODE,
+                 row_number() OVER (PARTITION BY VENDOR_ID
+                                    ORDER BY trim(VENDOR_NAME, ' ') NULLS FIRST, trim(VENDOR_CODE, ' ') NULLS FIRST) AS rn
+          FROM taxi_vendors WHERE VENDOR_ID IS NOT NULL) WHERE rn = 1
+), changes AS (
+    SELECT VENDOR_ID, OLD_NAME, NEW_NAME, CHANGE_DATE, CHANGE_REASON
+    FROM (SELECT VENDOR_ID, trim(OLD_NAME, ' ') AS OLD_NAME, trim(NEW_NAME, ' ') AS NEW_NAME,
+                 CASE WHEN regexp_full_match(CHANGE_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      THEN TRY_CAST(CHANGE_DATE AS DATE) END AS CHANGE_DATE,
+                 trim(CHANGE_REASON, ' ') AS CHANGE_REASON
+          FROM vendor_name_changes WHERE VENDOR_ID IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY VENDOR_ID, CHANGE_DATE
+                               ORDER BY OLD_NAME NULLS FIRST, NEW_NAME NULLS FIRST, CHANGE_REASON NULLS FIRST) = 1
+), usable AS (
+    SELECT *, row_number() OVER (PARTITION BY VENDOR_ID ORDER BY CHANGE_DATE) AS k,
+           lead(CHANGE_DATE) OVER (PARTITION BY VENDOR_ID ORDER BY CHANGE_DATE) AS nxt
+    FROM changes WHERE CHANGE_DATE IS NOT NULL AND VENDOR_ID IN (SELECT VENDOR_ID FROM vendors)
+), versions AS (
+    SELECT VENDOR_ID, OLD_NAME AS VENDOR_NAME, DATE '1900-01-01' AS EFFECTIVE_DATE,
+           CAST(CHANGE_DATE - INTERVAL 1 DAY AS DATE) AS END_DATE FROM usable WHERE k = 1
+    UNION ALL
+    SELECT VENDOR_ID, NEW_NAME, CHANGE_DATE, COALESCE(CAST(nxt - INTERVAL 1 DAY AS DATE), DATE '9999-12-31')
+    FROM usable
+    UNION ALL
+    SELECT VENDOR_ID, VENDOR_NAME, DATE '1900-01-01', DATE '9999-12-31'
+    FROM vendors WHERE VENDOR_ID NOT IN (SELECT VENDOR_ID FROM usable)
+), dim_vendor AS (
+    SELECT VENDOR_ID, VENDOR_NAME, EFFECTIVE_DATE, END_DATE,
+           CASE WHEN lead(EFFECTIVE_DATE) OVER w IS NULL THEN 1 ELSE 0 END AS IS_CURRENT,
+           CAST(row_number() OVER w AS INTEGER) AS VERSION_NO,
+           CAST(row_number() OVER (ORDER BY VENDOR_ID, EFFECTIVE_DATE) AS INTEGER) AS VENDOR_SK
+    FROM versions
+    WINDOW w AS (PARTITION BY VENDOR_ID ORDER BY EFFECTIVE_DATE)
+), all_fact AS (
+    SELECT s.*, CAST(strftime(s.TRIP_DATE, '%Y%m%d') AS INTEGER) AS DATE_KEY, v.VENDOR_SK, z.ZONE_SK AS PICKUP_ZONE_SK
+    FROM flagged s
+    LEFT JOIN dim_vendor v ON s.VENDOR_ID = v.VENDOR_ID AND s.TRIP_DATE BETWEEN v.EFFECTIVE_DATE AND v.END_DATE
+    LEFT JOIN dim_zone z ON s.PICKUP_LOCATION_ID = z.LOCATION_ID
+), published AS (
+    SELECT g.*, v.VENDOR_SK, v.VENDOR_NAME AS VERSION_NAME, v.VERSION_NO, v.VENDOR_ID AS VERSION_VENDOR_ID,
+           z.ZONE_SK AS PICKUP_ZONE_SK
+    FROM good g
+    LEFT JOIN dim_vendor v ON g.VENDOR_ID = v.VENDOR_ID AND g.TRIP_DATE BETWEEN v.EFFECTIVE_DATE AND v.END_DATE
+    LEFT JOIN dim_zone z ON g.PICKUP_LOCATION_ID = z.LOCATION_ID
 )
 """
 
@@ -86,12 +157,12 @@ GROUP BY z.BOROUGH
 ORDER BY TRIP_COUNT DESC, z.BOROUGH ASC NULLS LAST
 """
 
-DASHBOARD_KPIS_SQL = SILVER_CTES + """
+DASHBOARD_KPIS_SQL = SILVER_CTES + f"""
 SELECT count(*)::BIGINT AS TOTAL_TRIPS,
        sum(PASSENGER_COUNT)::BIGINT AS TOTAL_PASSENGERS,
-       round(avg(FARE_AMOUNT::DECIMAL(18, 2)), 2)::DOUBLE AS AVG_FARE,
-       round(avg(TRIP_DISTANCE::DECIMAL(18, 2)), 2)::DOUBLE AS AVG_DISTANCE,
-       round(avg(TIP_AMOUNT::DECIMAL(18, 2)), 2)::DOUBLE AS AVG_TIP,
+       {_avg_half_up("FARE_AMOUNT")} AS AVG_FARE,
+       {_avg_half_up("TRIP_DISTANCE")} AS AVG_DISTANCE,
+       {_avg_half_up("TIP_AMOUNT")} AS AVG_TIP,
        round(sum(TOTAL_AMOUNT::DECIMAL(18, 2)), 0)::DOUBLE AS TOTAL_REVENUE
 FROM good
 """
@@ -118,7 +189,203 @@ SELECT _batch_id, rule_name, violations FROM (
 ) WHERE violations > 0
 """
 
+DIM_DATE_SQL = SILVER_CTES + """
+SELECT DISTINCT TRIP_DATE AS DATE_ACTUAL, CAST(strftime(TRIP_DATE, '%Y%m%d') AS INTEGER) AS DATE_KEY,
+       CAST(year(TRIP_DATE) AS INTEGER) AS YEAR, CAST(month(TRIP_DATE) AS INTEGER) AS MONTH,
+       CAST(day(TRIP_DATE) AS INTEGER) AS DAY
+FROM silver
+"""
+
+DIM_DATE_CALENDAR_SQL = SILVER_CTES + """
+SELECT DISTINCT TRIP_DATE AS DATE_ACTUAL, CAST(strftime(TRIP_DATE, '%Y%m%d') AS INTEGER) AS DATE_KEY,
+       CAST(year(TRIP_DATE) AS INTEGER) AS YEAR, CAST(month(TRIP_DATE) AS INTEGER) AS MONTH,
+       CAST(day(TRIP_DATE) AS INTEGER) AS DAY, dayname(TRIP_DATE) AS DAY_NAME,
+       CAST(week(TRIP_DATE) AS INTEGER) AS WEEK_OF_YEAR
+FROM silver
+"""
+
+DIM_VENDOR_SCD2_SQL = SILVER_CTES + "SELECT * FROM dim_vendor"
+
+DIM_TAXI_ZONE_SQL = SILVER_CTES + "SELECT * FROM dim_zone"
+
+DIM_RATE_CODE_SQL = SILVER_CTES + "SELECT * FROM rates"
+
+DIM_PAYMENT_TYPE_SQL = SILVER_CTES + "SELECT * FROM payments"
+
+DIM_TIME_BLOCK_SQL = SILVER_CTES + """
+SELECT TIME_BLOCK, CAST(row_number() OVER (ORDER BY TIME_BLOCK) AS INTEGER) AS TIME_BLOCK_SK
+FROM (SELECT DISTINCT TIME_BLOCK FROM silver WHERE TIME_BLOCK IS NOT NULL)
+"""
+
+SILVER_VENDORS_SQL = SILVER_CTES + "SELECT * FROM vendors"
+
+SILVER_VENDOR_CHANGES_SQL = SILVER_CTES + "SELECT * FROM changes"
+
+VENDOR_HISTORY_REPORT_SQL = SILVER_CTES + """
+SELECT VENDOR_ID, VENDOR_NAME, EFFECTIVE_DATE, END_DATE,
+       CASE WHEN IS_CURRENT = 1 THEN 'Active' ELSE 'Historical' END AS STATUS
+FROM dim_vendor ORDER BY VENDOR_ID, EFFECTIVE_DATE
+"""
+
+POINT_IN_TIME_VENDOR_LOOKUP_SQL = SILVER_CTES + """
+SELECT s.VENDOR_ID, s.PICKUP_DATETIME, s.DROPOFF_DATETIME, s.PICKUP_LOCATION_ID, s.DROPOFF_LOCATION_ID,
+       s.TRIP_DATE, v.VENDOR_NAME AS VENDOR_NAME_AT_TRIP, v.VERSION_NO
+FROM silver s
+LEFT JOIN dim_vendor v ON s.VENDOR_ID = v.VENDOR_ID AND s.TRIP_DATE BETWEEN v.EFFECTIVE_DATE AND v.END_DATE
+"""
+
+DQ_CHECKS_SQL = SILVER_CTES + """
+SELECT test_name, result_value, CASE WHEN result_value = 0 THEN 'PASS' ELSE 'FAIL' END AS status FROM (
+    SELECT 'fact_trips_no_null_date_key' AS test_name, count_if(DATE_KEY IS NULL)::BIGINT AS result_value FROM all_fact
+    UNION ALL SELECT 'fact_trips_no_null_vendor_sk', count_if(VENDOR_SK IS NULL)::BIGINT FROM all_fact
+    UNION ALL SELECT 'fact_trips_row_count_matches_silver',
+                     abs((SELECT count(*) FROM all_fact) - (SELECT count(*) FROM silver))::BIGINT
+    UNION ALL SELECT 'fact_trips_no_duplicates', count(*)::BIGINT FROM (
+        SELECT DATE_KEY, VENDOR_SK, PICKUP_ZONE_SK FROM all_fact
+        GROUP BY DATE_KEY, VENDOR_SK, PICKUP_ZONE_SK HAVING count(*) > 1)
+    UNION ALL SELECT 'fact_trips_no_zero_fares', count_if(no_zero_fares)::BIGINT FROM all_fact
+    UNION ALL SELECT 'fact_trips_no_impossible_distance', count_if(no_impossible_distance)::BIGINT FROM all_fact
+    UNION ALL SELECT 'fact_trips_no_zero_passengers', count_if(no_zero_passengers)::BIGINT FROM all_fact
+    UNION ALL SELECT 'fact_trips_no_future_dates', count_if(no_future_dates)::BIGINT FROM all_fact
+    UNION ALL SELECT 'fact_trips_no_negative_fares', count_if(no_negative_fares)::BIGINT FROM all_fact
+    UNION ALL SELECT 'dim_vendor_scd2_has_current', count(*)::BIGINT FROM (
+        SELECT VENDOR_ID FROM dim_vendor GROUP BY VENDOR_ID HAVING sum(IS_CURRENT) = 0)
+)
+"""
+
+DAILY_REVENUE_SQL = SILVER_CTES + """
+SELECT TRIP_DATE, round(sum(TOTAL_AMOUNT::DECIMAL(18, 2)), 2)::DOUBLE AS REVENUE
+FROM good GROUP BY TRIP_DATE ORDER BY TRIP_DATE NULLS LAST
+"""
+
+TRIPS_BY_PAYMENT_TYPE_SQL = SILVER_CTES + """
+SELECT p.PAYMENT_TYPE_NAME, count(*)::BIGINT AS CNT
+FROM good g JOIN payments p ON g.PAYMENT_TYPE = p.PAYMENT_TYPE_ID
+GROUP BY p.PAYMENT_TYPE_NAME ORDER BY CNT DESC, p.PAYMENT_TYPE_NAME
+"""
+
+TRIPS_BY_TIME_BLOCK_SQL = SILVER_CTES + """
+SELECT CASE TIME_BLOCK WHEN 'EARLY_MORNING' THEN 'Early M' WHEN 'LATE_NIGHT' THEN 'Late Night'
+            WHEN 'MORNING' THEN 'Morning' WHEN 'AFTERNOON' THEN 'Afternoon' WHEN 'EVENING' THEN 'Evening'
+            ELSE TIME_BLOCK END AS TIME_BLOCK,
+       count(*)::BIGINT AS TRIP_COUNT
+FROM good GROUP BY 1 ORDER BY TRIP_COUNT DESC, 1
+"""
+
+TRIPS_BY_FARE_CATEGORY_SQL = SILVER_CTES + """
+SELECT CASE WHEN FARE_AMOUNT <= 0 THEN 'Zero/Neg' WHEN FARE_AMOUNT <= 10 THEN 'Low'
+            WHEN FARE_AMOUNT <= 30 THEN 'Medium' WHEN FARE_AMOUNT <= 60 THEN 'High' ELSE 'Premium' END
+           AS FARE_CATEGORY,
+       count(*)::BIGINT AS TRIP_COUNT
+FROM good GROUP BY 1 ORDER BY TRIP_COUNT DESC, 1
+"""
+
+TOP_PICKUP_ZONES_SQL = SILVER_CTES + """
+SELECT z.ZONE, count(*)::BIGINT AS TRIP_COUNT
+FROM good g JOIN zones z ON g.PICKUP_LOCATION_ID = z.LOCATION_ID
+GROUP BY z.ZONE ORDER BY TRIP_COUNT DESC, z.ZONE NULLS LAST LIMIT 10
+"""
+
+MONTHLY_REVENUE_BY_BOROUGH_SQL = SILVER_CTES + f"""
+SELECT strftime(g.TRIP_DATE, '%Y-%m') AS TRIP_MONTH, z.BOROUGH, count(*)::BIGINT AS TRIPS,
+       round(sum(g.TOTAL_AMOUNT::DECIMAL(18, 2)), 2)::DOUBLE AS REVENUE,
+       {_avg_half_up("g.FARE_AMOUNT")} AS AVG_FARE
+FROM good g LEFT JOIN zones z ON g.PICKUP_LOCATION_ID = z.LOCATION_ID
+GROUP BY 1, 2
+"""
+
+VENDOR_REVENUE_BY_VERSION_SQL = SILVER_CTES + """
+SELECT VENDOR_SK, VERSION_VENDOR_ID AS VENDOR_ID, VERSION_NAME AS VENDOR_NAME, VERSION_NO,
+       count(*)::BIGINT AS TRIPS, round(sum(TOTAL_AMOUNT::DECIMAL(18, 2)), 2)::DOUBLE AS REVENUE
+FROM published GROUP BY 1, 2, 3, 4
+"""
+
+HOURLY_ZONE_DEMAND_SQL = SILVER_CTES + f"""
+SELECT PICKUP_LOCATION_ID, PICKUP_HOUR, count(*)::BIGINT AS TRIPS,
+       {_avg_half_up("TRIP_DURATION_MIN")} AS AVG_DURATION_MIN,
+       round(count(*)::DECIMAL(38, 10) / sum(count(*)) OVER (PARTITION BY PICKUP_LOCATION_ID), 4)::DOUBLE
+           AS ZONE_SHARE
+FROM good GROUP BY 1, 2
+"""
+
+ZONE_PAIR_FLOWS_SQL = SILVER_CTES + f"""
+SELECT PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID, count(*)::BIGINT AS TRIPS,
+       round(sum(TOTAL_AMOUNT::DECIMAL(18, 2)), 2)::DOUBLE AS REVENUE,
+       {_avg_half_up("TRIP_DISTANCE")} AS AVG_DISTANCE
+FROM good GROUP BY 1, 2
+"""
+
+TIP_RATE_BY_PAYMENT_TYPE_SQL = SILVER_CTES + """
+SELECT PAYMENT_TYPE, TIME_BLOCK, count(*)::BIGINT AS TRIPS,
+       round(sum(TIP_AMOUNT::DECIMAL(18, 2))::DECIMAL(38, 10) / sum(FARE_AMOUNT::DECIMAL(18, 2)), 4)::DOUBLE
+           AS TIP_RATE
+FROM good WHERE FARE_AMOUNT > 0 AND TIP_AMOUNT IS NOT NULL GROUP BY 1, 2
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+SELECT _batch_id, column_name, NON_NULL_ROWS, TOTAL_ROWS FROM (UNPIVOT (
+    SELECT _batch_id, count(*)::BIGINT AS TOTAL_ROWS,
+           count(PICKUP_LOCATION_ID)::BIGINT AS PICKUP_LOCATION_ID, count(PU_LOCATION_ID)::BIGINT AS PU_LOCATION_ID,
+           count(DROPOFF_LOCATION_ID)::BIGINT AS DROPOFF_LOCATION_ID, count(DO_LOCATION_ID)::BIGINT AS DO_LOCATION_ID,
+           count(EXTRA)::BIGINT AS EXTRA, count(SURCHARGE)::BIGINT AS SURCHARGE, count(MTA_TAX)::BIGINT AS MTA_TAX,
+           count(CONGESTION_SURCHARGE)::BIGINT AS CONGESTION_SURCHARGE
+    FROM trip_records GROUP BY _batch_id
+) ON PICKUP_LOCATION_ID, PU_LOCATION_ID, DROPOFF_LOCATION_ID, DO_LOCATION_ID, EXTRA, SURCHARGE, MTA_TAX,
+     CONGESTION_SURCHARGE
+INTO NAME column_name VALUE NON_NULL_ROWS)
+"""
+
+QUARANTINE_STATS_SQL = SILVER_CTES + """
+SELECT batch_id, total_rows, bad_rows, total_rows - bad_rows AS good_rows,
+       CASE WHEN total_rows > 0 THEN (200 * bad_rows * 100 + total_rows) // (2 * total_rows) / 100.0 END AS bad_pct
+FROM (
+    SELECT b._batch_id AS batch_id, count(f._batch_id)::BIGINT AS total_rows,
+           coalesce(sum(CASE WHEN no_zero_fares OR no_impossible_distance OR no_zero_passengers
+                                  OR no_future_dates OR no_negative_fares THEN 1 ELSE 0 END), 0)::BIGINT AS bad_rows
+    FROM (SELECT DISTINCT _batch_id FROM trip_records) b LEFT JOIN flagged f ON f._batch_id = b._batch_id
+    GROUP BY b._batch_id
+)
+"""
+
+TRIP_ANOMALY_PROFILE_SQL = SILVER_CTES + """
+SELECT s._batch_id, count(*)::BIGINT AS ROWS,
+       count_if(TRIP_DURATION_MIN < 0)::BIGINT AS NEGATIVE_DURATION,
+       count_if(TRIP_DISTANCE = 0)::BIGINT AS ZERO_DISTANCE,
+       count_if(s.VENDOR_ID IS NOT NULL AND v.VENDOR_ID IS NULL)::BIGINT AS UNKNOWN_VENDOR,
+       count_if(s.PICKUP_LOCATION_ID IS NOT NULL AND z.LOCATION_ID IS NULL)::BIGINT AS UNKNOWN_PICKUP_ZONE,
+       count_if(s.VENDOR_ID IS NULL OR PICKUP_DATETIME IS NULL OR DROPOFF_DATETIME IS NULL
+                OR s.PICKUP_LOCATION_ID IS NULL OR DROPOFF_LOCATION_ID IS NULL)::BIGINT AS NULL_KEY_PART
+FROM silver s LEFT JOIN vendors v ON s.VENDOR_ID = v.VENDOR_ID
+LEFT JOIN zones z ON s.PICKUP_LOCATION_ID = z.LOCATION_ID
+GROUP BY s._batch_id
+"""
+
 REFERENCE_SQL = {
+    "dim_date": DIM_DATE_SQL,
+    "dim_date_calendar": DIM_DATE_CALENDAR_SQL,
+    "dim_vendor_scd2": DIM_VENDOR_SCD2_SQL,
+    "dim_taxi_zone": DIM_TAXI_ZONE_SQL,
+    "dim_rate_code": DIM_RATE_CODE_SQL,
+    "dim_payment_type": DIM_PAYMENT_TYPE_SQL,
+    "dim_time_block": DIM_TIME_BLOCK_SQL,
+    "silver_vendors": SILVER_VENDORS_SQL,
+    "silver_vendor_changes": SILVER_VENDOR_CHANGES_SQL,
+    "vendor_history_report": VENDOR_HISTORY_REPORT_SQL,
+    "point_in_time_vendor_lookup": POINT_IN_TIME_VENDOR_LOOKUP_SQL,
+    "dq_checks": DQ_CHECKS_SQL,
+    "daily_revenue": DAILY_REVENUE_SQL,
+    "trips_by_payment_type": TRIPS_BY_PAYMENT_TYPE_SQL,
+    "trips_by_time_block": TRIPS_BY_TIME_BLOCK_SQL,
+    "trips_by_fare_category": TRIPS_BY_FARE_CATEGORY_SQL,
+    "top_pickup_zones": TOP_PICKUP_ZONES_SQL,
+    "monthly_revenue_by_borough": MONTHLY_REVENUE_BY_BOROUGH_SQL,
+    "vendor_revenue_by_version": VENDOR_REVENUE_BY_VERSION_SQL,
+    "hourly_zone_demand": HOURLY_ZONE_DEMAND_SQL,
+    "zone_pair_flows": ZONE_PAIR_FLOWS_SQL,
+    "tip_rate_by_payment_type": TIP_RATE_BY_PAYMENT_TYPE_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+    "quarantine_stats": QUARANTINE_STATS_SQL,
+    "trip_anomaly_profile": TRIP_ANOMALY_PROFILE_SQL,
     "silver_trips": SILVER_TRIPS_SQL,
     "trips_by_borough": TRIPS_BY_BOROUGH_SQL,
     "dashboard_kpis": DASHBOARD_KPIS_SQL,
