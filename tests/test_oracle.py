@@ -5,7 +5,15 @@ from meterwise.jobs.warehouse_sql import REFERENCE_SQL
 
 from .oracle import duck_rows, norm
 
-ORDERED = {"trips_by_borough"}
+ORDERED = {
+    "trips_by_borough",
+    "daily_revenue",
+    "trips_by_payment_type",
+    "trips_by_time_block",
+    "trips_by_fare_category",
+    "top_pickup_zones",
+    "vendor_history_report",
+}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
