@@ -35,6 +35,7 @@ from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
 from meterwise.plans import quality as QP
 from meterwise.plans.silver import SilverTables
+from meterwise.session import run_concurrently
 from meterwise.sources import export as X
 from meterwise.sources import landing as L
 from meterwise.sources.tables import LOOKUP_TABLES, RawTables
@@ -130,8 +131,15 @@ class WarehouseStore:
         return self.spark.read.parquet(path)
 
 
+def _stage_all(store: WarehouseStore, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent jobs and read them back."""
+    return run_concurrently(
+        {name: (lambda name=name, df=df: store.stage(df, f"{folder}/{name}")) for name, df in tables.items()}
+    )
+
+
 def _stage_silver(store: WarehouseStore, silver: SilverTables, run_dir: str) -> SilverTables:
-    staged = {name: store.stage(df, f"{run_dir}/silver/{name}") for name, df in silver.as_dict().items()}
+    staged = _stage_all(store, silver.as_dict(), f"{run_dir}/silver")
     return SilverTables(
         trips=staged["silver_trips"],
         vendors=staged["silver_vendors"],
@@ -143,8 +151,7 @@ def _stage_silver(store: WarehouseStore, silver: SilverTables, run_dir: str) ->
 
 
 def _stage_gold(store: WarehouseStore, gold: G.GoldTables, run_dir: str) -> G.GoldTables:
-    # Dimensions first, then facts built against the written dimensions.
-    return G.GoldTables(**{n: store.stage(df, f"{run_dir}/gold/{n}") for n, df in gold.as_dict().items()})
+    return G.GoldTables(**_stage_all(store, gold.as_dict(), f"{run_dir}/gold"))
 
 
 def _checks(store: WarehouseStore, silver: SilverTables, gold: G.GoldTables) -> DataFrame:

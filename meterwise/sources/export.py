@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterwise.session import run_concurrently
+
 
 class MissingTable(RuntimeError):
     """An export or reload source that does not exist."""
@@ -39,11 +41,10 @@ def export_tables(tables: dict[str, DataFrame | None], dest: str) -> dict[str, s
             missing.append(name)
     if missing:
         raise MissingTable(f"cannot export, missing tables: {', '.join(sorted(missing))}")
-    paths = {}
-    for name, df in tables.items():
-        path = f"{dest.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {name: f"{dest.rstrip('/')}/{name}" for name in tables}
+    run_concurrently(
+        {name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(paths[name])) for name, df in tables.items()}
+    )
     return paths
 
 
@@ -140,10 +141,16 @@ class ServingStore:
                 raise MissingTable(f"serving source for {name} not found at {path}") from exc
         previous = self.current_version()
         version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        targets = {}
         for name, df in resolved.items():
             old = self.table(name, previous) if previous else None
-            target = conform_to(df, old.schema) if old is not None else df
-            target.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
+            targets[name] = conform_to(df, old.schema) if old is not None else df
+        run_concurrently(
+            {
+                name: (lambda name=name, df=df: df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}"))
+                for name, df in targets.items()
+            }
+        )
         stamp = publish_time or dt.datetime.now(dt.timezone.utc)
         self.spark.createDataFrame(
             [(version, stamp)], "version string, published_at timestamp"
@@ -151,9 +158,10 @@ class ServingStore:
         return self.publish_views(list(sources))
 
     def publish_views(self, names: list[str]) -> DataFrame:
+        version = self.current_version()
         out = None
         for name in names:
-            df = self.table(name)
+            df = self.table(name, version)
             df.createOrReplaceTempView(name)
             part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
             out = part if out is None else out.unionByName(part)
