@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import quality as Q
+from meterwise.operators.dimensions import bounded_broadcast
 from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
 from meterwise.plans import quality as QP
@@ -162,18 +163,23 @@ def _checks(store: WarehouseStore, silver: SilverTables, gold: G.GoldTables) ->
 def publishable_trips(store: WarehouseStore, silver_trips: DataFrame) -> DataFrame:
     """Good silver trips that no processed batch has quarantined.
 
-    The anti join is null-safe on the trip key and the batch id, so a trip
-    with NULL key parts is matched like any other.
+    A quarantined row broke a rule when its batch was processed, so it can
+    only reappear among good trips if the row rules changed since; only
+    quarantined rows that pass today's rules (normally none) take part in
+    the anti join.  That side is size-checked before it is broadcast, so the
+    trips are never shuffled for it.  The join is null-safe on the trip key
+    and the batch id.
     """
     good = QP.good_trips(silver_trips, store.cutoff)
     quarantined = store.quarantine()
     if quarantined is None or not quarantined.columns:
         return good
-    q = quarantined.select(*[F.col(k).alias(f"_q_{k}") for k in TRIP_KEY], F.col("_batch_id").alias("_q_batch"))
+    passing_now = QP.good_trips(quarantined, store.cutoff)
+    q = passing_now.select(*[F.col(k).alias(f"_q_{k}") for k in TRIP_KEY], F.col("_batch_id").alias("_q_batch"))
     cond = F.col("_batch_id").eqNullSafe(F.col("_q_batch"))
     for k in TRIP_KEY:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_q_{k}"))
-    return good.join(q, cond, "left_anti")
+    return good.join(bounded_broadcast(q), cond, "left_anti")
 
 
 def _publish(store: WarehouseStore, gold: G.GoldTables, run_id: str) -> None:
