@@ -397,3 +397,41 @@ def quarantine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, bad and good silver rows and bad share of every delivered batch."""
     wh = _wh(spark, data_dir)
     return QP.batch_stats(wh.silver.trips, QP.load_levels(wh.raw.trips), wh.cutoff)
+
+
+# Extra operational checks.
+
+
+def trip_fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys shared by more than one trip key (the 64-bit key is a hash, so this must stay empty).
+
+    One aggregate with map-side partial counts; a run can gate on it being empty.
+    """
+    from meterwise.operators.dimensions import row_key
+
+    keys = _wh(spark, data_dir).silver.trips.select(row_key(TRIP_KEY).alias("TRIP_FACT_SK"))
+    return (
+        keys.groupBy("TRIP_FACT_SK")
+        .agg(F.count(F.lit(1)).alias("TRIP_KEYS"))
+        .filter(F.col("TRIP_KEYS") > 1)
+    )
+
+
+def dq_check_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each check's value after every delivered batch, and its change from the batch before.
+
+    Built on the one-pass load-order history; the trend window runs over one
+    row per (check, batch).
+    """
+    from pyspark.sql import Window
+
+    history = _history(_wh(spark, data_dir))
+    w = Window.partitionBy("test_name").orderBy("run_timestamp", "batch_id")
+    return history.select(
+        "test_name",
+        "batch_id",
+        "run_timestamp",
+        "result_value",
+        (F.col("result_value") - F.lag("result_value").over(w)).alias("CHANGE"),
+        "status",
+    )

@@ -64,3 +64,28 @@ def test_unresolvable_check_is_error_and_others_run(spark):
 @pytest.mark.parametrize("value,status", [(0, "PASS"), (3, "FAIL"), (-1, "ERROR")])
 def test_status(spark, value, status):
     assert spark.range(1).select(Q.status_of(F.lit(value))).first()[0] == status
+
+
+def test_load_order_history_equals_checks_rerun_per_batch(spark, small_dir):
+    from meterwise.jobs import warehouse as W
+    from meterwise.plans import pipeline as P
+    from meterwise.sources.tables import RawTables
+
+    raw = RawTables.load(spark, small_dir)
+    history = {(r.batch_id, r.test_name): (r.result_value, r.status)
+               for r in W.dq_history(spark, small_dir).collect()}
+    order = P.load_order(raw.trips)
+    for batch_id, loaded_at in [order[0], order[5], order[-1]]:
+        prefix = W.TripWarehouse(raw.with_trips(raw.trips.filter(F.col("_loaded_at") <= loaded_at)))
+        for name, value, status in prefix.checks().collect():
+            assert history[(batch_id, name)] == (value, status)
+
+
+def test_fact_keys_do_not_collide_and_trend_is_a_difference(spark, small_dir):
+    from meterwise.jobs import warehouse as W
+
+    assert W.trip_fact_key_collisions(spark, small_dir).isEmpty()
+    trend = W.dq_check_trend(spark, small_dir).filter(F.col("test_name") == "fact_trips_no_zero_passengers")
+    rows = trend.orderBy("run_timestamp", "batch_id").collect()
+    assert rows[0].CHANGE is None
+    assert all(b.CHANGE == b.result_value - a.result_value for a, b in zip(rows, rows[1:]))
