@@ -11,7 +11,6 @@ without a join.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from meterwise.functions import columns as C
 from meterwise.operators import dimensions as D
 from meterwise.operators.trips import TRIP_KEY
+from meterwise.plans.lazy import LazyTables
 from meterwise.plans.silver import SilverTables
 
 FACT_COLUMNS = [
@@ -169,36 +169,34 @@ def fact_daily_zone_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class GoldTables:
-    dim_date: DataFrame
-    dim_vendor: DataFrame
-    dim_taxi_zone: DataFrame
-    dim_rate_code: DataFrame
-    dim_payment_type: DataFrame
-    dim_time_block: DataFrame
-    fact_trips: DataFrame
-    fact_daily_zone_summary: DataFrame
+class GoldTables(LazyTables):
+    """The eight gold tables, each built on first use (shared dimensions are built once)."""
+
+    names = tuple(GOLD_TABLES)
 
     @classmethod
     def build(cls, silver: SilverTables, trips: DataFrame | None = None) -> "GoldTables":
         """Build all eight tables; ``trips`` (default: silver trips) feeds the trip-derived ones."""
-        rows = silver.trips if trips is None else trips
-        vendor = dim_vendor(silver)
-        zone = dim_taxi_zone(silver.zones)
-        rate = dim_rate_code(silver.rate_codes)
-        payment = dim_payment_type(silver.payment_types)
-        blocks = dim_time_block(rows)
-        return cls(
-            dim_date=dim_date(rows),
-            dim_vendor=vendor,
-            dim_taxi_zone=zone,
-            dim_rate_code=rate,
-            dim_payment_type=payment,
-            dim_time_block=blocks,
-            fact_trips=fact_trips(rows, vendor, zone, rate, payment, blocks),
-            fact_daily_zone_summary=fact_daily_zone_summary(rows),
-        )
 
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in GOLD_TABLES}
+        def rows() -> DataFrame:
+            return silver.trips if trips is None else trips
+
+        gold: GoldTables
+
+        def fact() -> DataFrame:
+            return fact_trips(
+                rows(), gold.dim_vendor, gold.dim_taxi_zone, gold.dim_rate_code, gold.dim_payment_type,
+                gold.dim_time_block,
+            )
+
+        gold = cls(
+            dim_date=lambda: dim_date(rows()),
+            dim_vendor=lambda: dim_vendor(silver),
+            dim_taxi_zone=lambda: dim_taxi_zone(silver.zones),
+            dim_rate_code=lambda: dim_rate_code(silver.rate_codes),
+            dim_payment_type=lambda: dim_payment_type(silver.payment_types),
+            dim_time_block=lambda: dim_time_block(rows()),
+            fact_trips=fact,
+            fact_daily_zone_summary=lambda: fact_daily_zone_summary(rows()),
+        )
+        return gold

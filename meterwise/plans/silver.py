@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from meterwise.operators import lookups as L
 from meterwise.operators import trips as T
+from meterwise.plans.lazy import LazyTables
 from meterwise.sources.tables import RawTables
 
 
@@ -24,28 +23,24 @@ def silver_trips(raw: DataFrame) -> DataFrame:
     return T.derive_trip_attributes(T.dedup_trips(typed_trips(raw))).select(T.SILVER_COLUMNS)
 
 
-@dataclass
-class SilverTables:
-    trips: DataFrame
-    vendors: DataFrame
-    vendor_changes: DataFrame
-    zones: DataFrame
-    rate_codes: DataFrame
-    payment_types: DataFrame
+class SilverTables(LazyTables):
+    """Cleaned trips and lookups, each built on first use."""
+
+    names = ("trips", "vendors", "vendor_changes", "zones", "rate_codes", "payment_types")
 
     @classmethod
     def build(cls, raw: RawTables) -> "SilverTables":
         return cls(
-            trips=silver_trips(raw.trips),
-            vendors=L.silver_vendors(raw.vendors),
-            vendor_changes=L.silver_vendor_changes(raw.vendor_changes),
-            zones=L.silver_zones(raw.zones),
-            rate_codes=L.silver_rate_codes(raw.rate_codes),
-            payment_types=L.silver_payment_types(raw.payment_types),
+            trips=lambda: silver_trips(raw.trips),
+            vendors=lambda: L.silver_vendors(raw.vendors),
+            vendor_changes=lambda: L.silver_vendor_changes(raw.vendor_changes),
+            zones=lambda: L.silver_zones(raw.zones),
+            rate_codes=lambda: L.silver_rate_codes(raw.rate_codes),
+            payment_types=lambda: L.silver_payment_types(raw.payment_types),
         )
 
     def with_trips(self, trips: DataFrame) -> "SilverTables":
-        return SilverTables(trips, self.vendors, self.vendor_changes, self.zones, self.rate_codes, self.payment_types)
+        return self.replaced(trips=trips)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
+from meterwise.plans.lazy import LazyTables
+
 LOOKUP_TABLES = ["taxi_vendors", "vendor_name_changes", "taxi_zones", "rate_codes", "payment_types"]
 TRIP_TABLE = "trip_records"
 
@@ -15,30 +15,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-@dataclass
-class RawTables:
-    """The raw trip rows and the five delivered lookups."""
+class RawTables(LazyTables):
+    """The raw trip rows and the five delivered lookups (each read on first use)."""
 
-    trips: DataFrame
-    vendors: DataFrame
-    vendor_changes: DataFrame
-    zones: DataFrame
-    rate_codes: DataFrame
-    payment_types: DataFrame
+    names = ("trips", "vendors", "vendor_changes", "zones", "rate_codes", "payment_types")
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "RawTables":
-        def read(name: str) -> DataFrame:
-            return read_table(spark, data_dir, name)
+        def reader(name: str):
+            return lambda: read_table(spark, data_dir, name)
 
         return cls(
-            trips=read(TRIP_TABLE),
-            vendors=read("taxi_vendors"),
-            vendor_changes=read("vendor_name_changes"),
-            zones=read("taxi_zones"),
-            rate_codes=read("rate_codes"),
-            payment_types=read("payment_types"),
+            trips=reader(TRIP_TABLE),
+            vendors=reader("taxi_vendors"),
+            vendor_changes=reader("vendor_name_changes"),
+            zones=reader("taxi_zones"),
+            rate_codes=reader("rate_codes"),
+            payment_types=reader("payment_types"),
         )
 
     def with_trips(self, trips: DataFrame) -> "RawTables":
-        return RawTables(trips, self.vendors, self.vendor_changes, self.zones, self.rate_codes, self.payment_types)
+        return self.replaced(trips=trips)
