@@ -243,8 +243,8 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     store = P.WarehouseStore(spark, fresh_dir(spark, "gold-build"))
     raw = RawTables.load(spark, data_dir)
     run_dir = store.run_dir("build")
-    silver = P._stage_silver(store, SilverTables.build(raw), run_dir)
-    gold = P._stage_gold(store, G.GoldTables.build(silver), run_dir)
+    silver = P.stage_silver(store, SilverTables.build(raw), run_dir)
+    gold = P.stage_gold(store, G.GoldTables.build(silver), run_dir)
     out = None
     for name, df in gold.as_dict().items():
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -132,15 +132,15 @@ class WarehouseStore:
         return self.spark.read.parquet(path)
 
 
-def _stage_all(store: WarehouseStore, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def stage_all(store: WarehouseStore, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write independent tables as concurrent jobs and read them back."""
     return run_concurrently(
         {name: (lambda name=name, df=df: store.stage(df, f"{folder}/{name}")) for name, df in tables.items()}
     )
 
 
-def _stage_silver(store: WarehouseStore, silver: SilverTables, run_dir: str) -> SilverTables:
-    staged = _stage_all(store, silver.as_dict(), f"{run_dir}/silver")
+def stage_silver(store: WarehouseStore, silver: SilverTables, run_dir: str) -> SilverTables:
+    staged = stage_all(store, silver.as_dict(), f"{run_dir}/silver")
     return SilverTables(
         trips=staged["silver_trips"],
         vendors=staged["silver_vendors"],
@@ -151,8 +151,8 @@ def _stage_silver(store: WarehouseStore, silver: SilverTables, run_dir: str) ->
     )
 
 
-def _stage_gold(store: WarehouseStore, gold: G.GoldTables, run_dir: str) -> G.GoldTables:
-    return G.GoldTables(**_stage_all(store, gold.as_dict(), f"{run_dir}/gold"))
+def stage_gold(store: WarehouseStore, gold: G.GoldTables, run_dir: str) -> G.GoldTables:
+    return G.GoldTables(**stage_all(store, gold.as_dict(), f"{run_dir}/gold"))
 
 
 def _checks(store: WarehouseStore, silver: SilverTables, gold: G.GoldTables) -> DataFrame:
@@ -211,7 +211,7 @@ def process_batch(
     L.land_trip_batch(delivery, store.raw_trips_path, batch_id, loaded_at)
     stop("land")
 
-    silver = _stage_silver(store, SilverTables.build(store.raw_tables()), run_dir)
+    silver = stage_silver(store, SilverTables.build(store.raw_tables()), run_dir)
     stop("silver")
 
     checks = _checks(store, silver, G.GoldTables.build(silver))
@@ -231,7 +231,7 @@ def process_batch(
     good.write.mode("overwrite").parquet(f"{run_dir}/clean/trips_clean_{batch_id}")
     stop("clean")
 
-    gold = _stage_gold(store, G.GoldTables.build(silver, trips=publishable_trips(store, silver.trips)), run_dir)
+    gold = stage_gold(store, G.GoldTables.build(silver, trips=publishable_trips(store, silver.trips)), run_dir)
     report.rechecks = [
         tuple(r) for r in _checks(store, silver.with_trips(publishable_trips(store, silver.trips)), gold).collect()
     ]
@@ -271,7 +271,7 @@ def bulk_load(
     raw = store.raw_tables()
     run_id = f"bulk-{uuid.uuid4().hex[:12]}"
     run_dir = store.run_dir(run_id)
-    silver = _stage_silver(store, SilverTables.build(raw), run_dir)
+    silver = stage_silver(store, SilverTables.build(raw), run_dir)
     gold_all = G.GoldTables.build(silver)
     fact = G.fact_trips(
         silver.trips,
@@ -298,7 +298,7 @@ def bulk_load(
         store.quarantine_path
     )
     published = publishable_trips(store, silver.trips)
-    gold = _stage_gold(store, G.GoldTables.build(silver, trips=published), run_dir)
+    gold = stage_gold(store, G.GoldTables.build(silver, trips=published), run_dir)
     _publish(store, gold, run_id)
 
 
