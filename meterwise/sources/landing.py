@@ -28,18 +28,26 @@ class EmptyDelivery(ValueError):
     """A delivered file with no data rows."""
 
 
+# Never found in delivered text; set as the reader's NULL marker so that only a
+# missing (unquoted empty) field reads as NULL and a quoted empty text stays "".
+NO_NULL_MARKER = "\u0000"
+
+CSV_TEXT_OPTIONS = {
+    "header": True,
+    "inferSchema": False,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": NO_NULL_MARKER,
+}
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file with a header row, every column as text, plus its full path as ``_source_file``.
 
-    Padding spaces and tabs are kept; empty fields read as NULL.
+    Padding spaces and tabs are kept; an empty field reads as NULL and a
+    quoted empty text as an empty string.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df = spark.read.options(**CSV_TEXT_OPTIONS).csv(path)
     return df.withColumn("_source_file", F.col("_metadata.file_path"))
 
 

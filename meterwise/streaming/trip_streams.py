@@ -22,6 +22,7 @@ from meterwise.operators import quality as Q
 from meterwise.operators.trips import RAW_TRIP_COLUMNS, derive_trip_attributes
 from meterwise.plans import incremental as I
 from meterwise.plans.silver import typed_trips
+from meterwise.sources.landing import CSV_TEXT_OPTIONS
 
 RAW_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_TRIP_COLUMNS])
 
@@ -47,7 +48,7 @@ def raw_delivery_stream(spark: SparkSession, landing: str, loaded_at_by_batch: d
     stamps = F.create_map(*[x for b, t in loaded_at_by_batch.items() for x in (F.lit(b), F.lit(t).cast("timestamp"))])
     files = (
         spark.readStream.schema(RAW_TEXT_SCHEMA)
-        .option("header", True)
+        .options(**{k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "inferSchema"})
         .option("maxFilesPerTrigger", 1)
         .csv(f"{landing.rstrip('/')}/*/")
     )
