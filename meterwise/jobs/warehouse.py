@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import quality as Q
+from meterwise.operators.dimensions import small_local_table
 from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
 from meterwise.plans import quality as QP
@@ -374,7 +375,7 @@ def _quarantine_every_batch(wh: TripWarehouse) -> DataFrame:
     )
     stamps = QP.load_levels(wh.raw.trips).join(failing, F.col("_batch_id") == F.col("batch_id"), "left_semi")
     silver = wh.silver.trips.join(
-        F.broadcast(stamps.select("_batch_id", F.col("_loaded_at").alias("_stamp"))), "_batch_id", "inner"
+        small_local_table(stamps.select("_batch_id", F.col("_loaded_at").alias("_stamp"))), "_batch_id", "inner"
     )
     return QP.quarantine_rows(silver, None, F.col("_stamp"), wh.cutoff)
 

@@ -46,6 +46,21 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return dim
 
 
+def small_local_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Compute a small derived table once and broadcast the result.
+
+    For tables with one row per delivery or per calendar day, whose plans may
+    be expensive (so counting first and joining later would run them twice):
+    at most ``max_rows`` + 1 rows reach the driver; within the bound the rows
+    become a local, broadcast table, beyond it the plan is returned as is
+    for a shuffle join.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
 def row_key(columns: Sequence[str]) -> Column:
     """Stable 64-bit key of a row's natural key, NULL-aware.
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import quality as Q
-from meterwise.operators.dimensions import bounded_broadcast
+from meterwise.operators.dimensions import bounded_broadcast, small_local_table
 from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
 from meterwise.plans import quality as QP
@@ -293,7 +293,7 @@ def bulk_load(
     stamps = batches.join(failing, F.col("_batch_id") == F.col("batch_id"), "left_semi").select(
         "_batch_id", F.col("_loaded_at").alias("_stamp")
     )
-    bad = QP.quarantine_rows(silver.trips.join(F.broadcast(stamps), "_batch_id"), None, F.col("_stamp"), store.cutoff)
+    bad = QP.quarantine_rows(silver.trips.join(small_local_table(stamps), "_batch_id"), None, F.col("_stamp"), store.cutoff)
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
         store.quarantine_path
     )

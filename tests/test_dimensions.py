@@ -61,3 +61,26 @@ def test_dense_key_and_row_key(spark):
     a = spark.createDataFrame([(None, 1), (1, None)], "a int, b int").select(D.row_key(["a", "b"])).collect()
     assert a[0][0] != a[1][0]
     assert F is not None
+
+
+def test_vendor_versions_tile_time_with_one_current_row(spark, small_dir):
+    from meterwise.jobs import warehouse as W
+
+    versions = W.dim_vendor_scd2(spark, small_dir).orderBy("VENDOR_ID", "EFFECTIVE_DATE").collect()
+    by_vendor = {}
+    for v in versions:
+        by_vendor.setdefault(v.VENDOR_ID, []).append(v)
+    for rows in by_vendor.values():
+        assert rows[0].EFFECTIVE_DATE == D0 and rows[-1].END_DATE == D9
+        assert [r.IS_CURRENT for r in rows] == [0] * (len(rows) - 1) + [1]
+        for a, b in zip(rows, rows[1:]):
+            assert (b.EFFECTIVE_DATE - a.END_DATE).days == 1
+    assert sorted(v.VENDOR_SK for v in versions) == list(range(1, len(versions) + 1))
+
+
+def test_daily_summary_reconciles_with_fact(spark, small_dir):
+    from meterwise.jobs import warehouse as W
+
+    rows = W.daily_summary_reconciliation(spark, small_dir).collect()
+    assert rows and all(r.MATCHES for r in rows)
+    assert sum(r.SUMMARY_TRIPS for r in rows) == W.silver_trips(spark, small_dir).count()
