@@ -130,12 +130,19 @@ def replay_batch(store: P.WarehouseStore, corrected: DataFrame, batch_id: str, l
 
 
 def clean_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table of the first delivered batch, as its pipeline run writes it."""
-    store, raw, order = _setup(spark, data_dir, "gate")
-    batch_id, loaded_at = order[0]
-    _prepare(store, raw, loaded_at, inclusive=False)
-    report = P.process_batch(store, _rows_of(raw, batch_id), batch_id, loaded_at, loaded_at)
-    return spark.read.parquet(f"{store.run_dir(report.run_id)}/clean/trips_clean_{batch_id}")
+    """The clean tables of every delivered batch, written in one partitioned job.
+
+    Each batch's clean table holds its good silver trips; a batch without a
+    good trip gets no clean table (``process_batch`` raises for it after
+    writing its quarantine).
+    """
+    from meterwise.operators.trips import SILVER_COLUMNS
+
+    store = P.WarehouseStore(spark, fresh_dir(spark, "gate"))
+    run_dir = store.run_dir("clean")
+    silver = P.stage_silver(store, SilverTables.build(RawTables.load(spark, data_dir)), run_dir)
+    P.write_clean_tables(store, silver.trips, f"{run_dir}/clean")
+    return spark.read.parquet(f"{run_dir}/clean").select(SILVER_COLUMNS)
 
 
 def dq_log_append(spark: SparkSession, data_dir: str) -> DataFrame:

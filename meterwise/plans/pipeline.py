@@ -243,6 +243,11 @@ def process_batch(
     return report
 
 
+def write_clean_tables(store: WarehouseStore, silver_trips: DataFrame, path: str) -> None:
+    """Every batch's clean table (its good silver trips), one partition per batch, in one job."""
+    QP.good_trips(silver_trips, store.cutoff).write.mode("overwrite").partitionBy("_batch_id").parquet(path)
+
+
 def land_lookups(store: WarehouseStore, lookups: dict[str, DataFrame]) -> None:
     """Replace the five raw lookups (values kept as delivered text)."""
     L.land_lookup_tables(lookups, store.raw_lookups_path)

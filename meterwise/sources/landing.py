@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators.trips import RAW_TRIP_COLUMNS, unique_columns
+from meterwise.session import run_concurrently
 
 LOOKUP_COLUMNS = {
     "taxi_vendors": ["VENDOR_ID", "VENDOR_NAME", "VENDOR_CODE"],
@@ -157,9 +158,14 @@ def ingest_lookups(spark: SparkSession, csv_paths: dict[str, str], raw_root: str
 
 
 def land_lookup_tables(lookups: dict[str, DataFrame], raw_root: str) -> None:
-    """Replace the raw lookups from already-read tables (values stored as text)."""
-    for name, df in lookups.items():
-        lookup_text(df, name).write.mode("overwrite").parquet(f"{raw_root.rstrip('/')}/{name}")
+    """Replace the raw lookups from already-read tables (values stored as text), as concurrent jobs."""
+    run_concurrently(
+        {
+            name: (lambda name=name, df=df: lookup_text(df, name).write.mode("overwrite").parquet(
+                f"{raw_root.rstrip('/')}/{name}"))
+            for name, df in lookups.items()
+        }
+    )
 
 
 def read_raw_lookup(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
