@@ -360,6 +360,164 @@ LEFT JOIN zones z ON s.PICKUP_LOCATION_ID = z.LOCATION_ID
 GROUP BY s._batch_id
 """
 
+CONFORM_TRIP_COLUMNS_SQL = SILVER_CTES + "SELECT * FROM conformed"
+
+ENFORCE_TRIP_TYPES_SQL = SILVER_CTES + "SELECT * FROM typed"
+
+DEDUP_TRIPS_SQL = SILVER_CTES + "SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1"
+
+REDELIVERY_CHANGES_SQL = SILVER_CTES + """
+, complete AS (
+    SELECT * FROM typed
+    WHERE VENDOR_ID IS NOT NULL AND PICKUP_DATETIME IS NOT NULL AND DROPOFF_DATETIME IS NOT NULL
+      AND PICKUP_LOCATION_ID IS NOT NULL AND DROPOFF_LOCATION_ID IS NOT NULL
+), per_batch AS (
+    SELECT VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID, _batch_id, min(_loaded_at) AS loaded, count(*) AS copies, min(FARE_AMOUNT) AS min_fare
+    FROM complete GROUP BY VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID, _batch_id
+), fares AS (
+    SELECT VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID, count(DISTINCT FARE_AMOUNT) + max(CASE WHEN FARE_AMOUNT IS NULL THEN 1 ELSE 0 END) AS n_values
+    FROM complete GROUP BY VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID
+), ranked_batches AS (
+    SELECT *, row_number() OVER (PARTITION BY VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID ORDER BY loaded, _batch_id) AS first_rank,
+           row_number() OVER (PARTITION BY VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID ORDER BY loaded DESC, _batch_id DESC) AS last_rank,
+           count(*) OVER (PARTITION BY VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID) AS deliveries,
+           sum(copies) OVER (PARTITION BY VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID) AS all_copies
+    FROM per_batch
+)
+SELECT f.VENDOR_ID, f.PICKUP_DATETIME, f.DROPOFF_DATETIME, f.PICKUP_LOCATION_ID, f.DROPOFF_LOCATION_ID,
+       f._batch_id AS FIRST_BATCH, l._batch_id AS LAST_BATCH, f.deliveries::BIGINT AS DELIVERIES,
+       f.all_copies::BIGINT AS COPIES, f.min_fare AS FIRST_FARE, l.min_fare AS LAST_FARE,
+       x.n_values > 1 AS FARE_RESTATED
+FROM ranked_batches f
+JOIN ranked_batches l USING (VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID)
+JOIN fares x USING (VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID)
+WHERE f.first_rank = 1 AND l.last_rank = 1 AND f.deliveries >= 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = SILVER_CTES + """
+SELECT _batch_id, bm AS BATCH_MONTH, count(*)::BIGINT AS ROWS,
+       CASE WHEN bm IS NOT NULL THEN count_if(pm < bm)::BIGINT END AS LATE_ROWS,
+       CASE WHEN bm IS NOT NULL THEN count_if(pm = bm)::BIGINT END AS ON_TIME_ROWS,
+       CASE WHEN bm IS NOT NULL THEN count_if(pm > bm)::BIGINT END AS AHEAD_ROWS,
+       count_if(pm IS NULL)::BIGINT AS NO_PICKUP_ROWS
+FROM (SELECT _batch_id, strftime(PICKUP_DATETIME, '%Y-%m') AS pm,
+             CASE WHEN regexp_full_match(_batch_id, 'batch_[0-9]{4}_[0-9]{2}_[0-9]+')
+                  THEN substr(_batch_id, 7, 4) || '-' || substr(_batch_id, 12, 2) END AS bm
+      FROM typed)
+GROUP BY _batch_id, bm
+"""
+
+BATCH_LOAD_AUDIT_SQL = SILVER_CTES + """
+, base AS (
+    SELECT _batch_id, min(_loaded_at) AS _loaded_at, min(_source_file) AS _source_file, count(*) AS RAW_ROWS
+    FROM trip_records GROUP BY _batch_id
+), distinct_rows AS (
+    SELECT _batch_id, count(*) AS n FROM (SELECT DISTINCT * FROM trip_records) GROUP BY _batch_id
+), distinct_keys AS (
+    SELECT _batch_id, count(*) AS n FROM (SELECT DISTINCT _batch_id, VENDOR_ID, PICKUP_DATETIME, DROPOFF_DATETIME, PICKUP_LOCATION_ID, DROPOFF_LOCATION_ID FROM typed) GROUP BY _batch_id
+), kept AS (
+    SELECT _batch_id, count(*) AS n FROM silver GROUP BY _batch_id
+)
+SELECT b._batch_id, b._loaded_at, b._source_file, b.RAW_ROWS::BIGINT AS RAW_ROWS,
+       (b.RAW_ROWS - r.n)::BIGINT AS EXACT_REPEATS, k.n::BIGINT AS DISTINCT_TRIP_KEYS,
+       coalesce(s.n, 0)::BIGINT AS KEPT_IN_SILVER, (k.n - coalesce(s.n, 0))::BIGINT AS SUPERSEDED
+FROM base b JOIN distinct_rows r USING (_batch_id) JOIN distinct_keys k USING (_batch_id)
+LEFT JOIN kept s USING (_batch_id)
+"""
+
+LOOKUP_KEY_CONFLICTS_SQL = """
+SELECT 'taxi_vendors' AS table_name, CAST(VENDOR_ID AS VARCHAR) AS key_text, count(*)::BIGINT AS ROWS,
+       count(DISTINCT (VENDOR_ID, trim(VENDOR_NAME, ' '), trim(VENDOR_CODE, ' ')))::BIGINT AS VARIANTS
+FROM taxi_vendors GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'vendor_name_changes', coalesce(CAST(VENDOR_ID AS VARCHAR), '') || '|' || coalesce(CHANGE_DATE, ''),
+       count(*)::BIGINT,
+       count(DISTINCT (VENDOR_ID, trim(OLD_NAME, ' '), trim(NEW_NAME, ' '), trim(CHANGE_DATE, ' '),
+                       trim(CHANGE_REASON, ' ')))::BIGINT
+FROM vendor_name_changes GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'taxi_zones', CAST(LOCATION_ID AS VARCHAR), count(*)::BIGINT,
+       count(DISTINCT (LOCATION_ID, trim(ZONE_NAME, ' '), trim(BOROUGH, ' ')))::BIGINT
+FROM taxi_zones GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'rate_codes', CAST(RATE_CODE_ID AS VARCHAR), count(*)::BIGINT,
+       count(DISTINCT (RATE_CODE_ID, trim(RATE_CODE_NAME, ' ')))::BIGINT
+FROM rate_codes GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'payment_types', CAST(PAYMENT_TYPE_ID AS VARCHAR), count(*)::BIGINT,
+       count(DISTINCT (PAYMENT_TYPE_ID, trim(PAYMENT_TYPE_NAME, ' ')))::BIGINT
+FROM payment_types GROUP BY 2 HAVING count(*) > 1
+"""
+
+_TS_TEXT = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?'"
+
+UNPARSABLE_VALUES_REPORT_SQL = f"""
+SELECT _batch_id, count(*)::BIGINT AS ROWS,
+       count_if(PICKUP_DATETIME IS NOT NULL AND NOT coalesce(regexp_full_match(PICKUP_DATETIME, {_TS_TEXT})
+                AND TRY_CAST(replace(PICKUP_DATETIME, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false))::BIGINT
+           AS BAD_PICKUP_TEXT,
+       count_if(DROPOFF_DATETIME IS NOT NULL AND NOT coalesce(regexp_full_match(DROPOFF_DATETIME, {_TS_TEXT})
+                AND TRY_CAST(replace(DROPOFF_DATETIME, 'T', ' ') AS TIMESTAMP) IS NOT NULL, false))::BIGINT
+           AS BAD_DROPOFF_TEXT,
+       count_if(PASSENGER_COUNT IS NOT NULL AND NOT coalesce(
+                regexp_full_match(trim(PASSENGER_COUNT, ' '), '-?[0-9]+(\\.[0-9]+)?')
+                AND TRY_CAST(regexp_extract(trim(PASSENGER_COUNT, ' '), '^(-?[0-9]+)', 1) AS INTEGER) IS NOT NULL,
+                false))::BIGINT AS BAD_PASSENGER_TEXT,
+       count_if(PICKUP_DATETIME IS NULL)::BIGINT AS NULL_PICKUP,
+       count_if(DROPOFF_DATETIME IS NULL)::BIGINT AS NULL_DROPOFF,
+       count_if(PASSENGER_COUNT IS NULL)::BIGINT AS NULL_PASSENGER
+FROM trip_records GROUP BY _batch_id
+"""
+
+DAILY_SUMMARY_RECONCILIATION_SQL = SILVER_CTES + """
+, s AS (
+    SELECT TRIP_DATE, sum(n)::BIGINT AS SUMMARY_TRIPS, sum(rev) AS rev FROM (
+        SELECT TRIP_DATE, PICKUP_LOCATION_ID, count(*) AS n, sum(TOTAL_AMOUNT::DECIMAL(18, 2)) AS rev
+        FROM silver GROUP BY 1, 2) GROUP BY 1
+), f AS (
+    SELECT TRIP_DATE, count(*)::BIGINT AS FACT_TRIPS, sum(TOTAL_AMOUNT::DECIMAL(18, 2)) AS rev
+    FROM all_fact GROUP BY 1
+)
+SELECT coalesce(s.TRIP_DATE, f.TRIP_DATE) AS TRIP_DATE, coalesce(SUMMARY_TRIPS, 0) AS SUMMARY_TRIPS,
+       coalesce(FACT_TRIPS, 0) AS FACT_TRIPS, s.rev::DOUBLE AS SUMMARY_REVENUE, f.rev::DOUBLE AS FACT_REVENUE,
+       coalesce(SUMMARY_TRIPS, 0) = coalesce(FACT_TRIPS, 0) AND s.rev IS NOT DISTINCT FROM f.rev AS MATCHES
+FROM s FULL OUTER JOIN f ON s.TRIP_DATE IS NOT DISTINCT FROM f.TRIP_DATE
+"""
+
+BATCH_SCOPED_DQ_CHECKS_SQL = SILVER_CTES + """
+SELECT _batch_id, test_name, result_value, CASE WHEN result_value = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM (UNPIVOT (
+    SELECT _batch_id,
+           count_if(DATE_KEY IS NULL)::BIGINT AS fact_trips_no_null_date_key,
+           count_if(VENDOR_SK IS NULL)::BIGINT AS fact_trips_no_null_vendor_sk,
+           count_if(no_zero_fares)::BIGINT AS fact_trips_no_zero_fares,
+           count_if(no_impossible_distance)::BIGINT AS fact_trips_no_impossible_distance,
+           count_if(no_zero_passengers)::BIGINT AS fact_trips_no_zero_passengers,
+           count_if(no_future_dates)::BIGINT AS fact_trips_no_future_dates,
+           count_if(no_negative_fares)::BIGINT AS fact_trips_no_negative_fares
+    FROM all_fact GROUP BY _batch_id
+) ON COLUMNS(* EXCLUDE (_batch_id)) INTO NAME test_name VALUE result_value)
+"""
+
+TABLE_ROW_COUNTS_SQL = SILVER_CTES + """
+SELECT 'silver' AS layer, 'silver_trips' AS table_name, (SELECT count(*) FROM silver)::BIGINT AS row_count
+UNION ALL SELECT 'silver', 'silver_vendors', (SELECT count(*) FROM vendors)
+UNION ALL SELECT 'silver', 'silver_zones', (SELECT count(*) FROM zones)
+UNION ALL SELECT 'silver', 'silver_rate_codes', (SELECT count(*) FROM rates)
+UNION ALL SELECT 'silver', 'silver_payment_types', (SELECT count(*) FROM payments)
+UNION ALL SELECT 'silver', 'silver_vendor_changes', (SELECT count(*) FROM changes)
+UNION ALL SELECT 'gold', 'dim_date', (SELECT count(DISTINCT TRIP_DATE) + max(CASE WHEN TRIP_DATE IS NULL THEN 1 ELSE 0 END)
+                                      FROM silver)
+UNION ALL SELECT 'gold', 'dim_vendor_scd2', (SELECT count(*) FROM dim_vendor)
+UNION ALL SELECT 'gold', 'dim_taxi_zone', (SELECT count(*) FROM dim_zone)
+UNION ALL SELECT 'gold', 'dim_rate_code', (SELECT count(*) FROM rates)
+UNION ALL SELECT 'gold', 'dim_payment_type', (SELECT count(*) FROM payments)
+UNION ALL SELECT 'gold', 'dim_time_block', (SELECT count(DISTINCT TIME_BLOCK) FROM silver)
+UNION ALL SELECT 'gold', 'fact_trips', (SELECT count(*) FROM all_fact)
+UNION ALL SELECT 'gold', 'fact_daily_zone_summary',
+          (SELECT count(*) FROM (SELECT DISTINCT TRIP_DATE, PICKUP_LOCATION_ID FROM silver))
+"""
+
 REFERENCE_SQL = {
     "dim_date": DIM_DATE_SQL,
     "dim_date_calendar": DIM_DATE_CALENDAR_SQL,
@@ -386,6 +544,17 @@ REFERENCE_SQL = {
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "quarantine_stats": QUARANTINE_STATS_SQL,
     "trip_anomaly_profile": TRIP_ANOMALY_PROFILE_SQL,
+    "conform_trip_columns": CONFORM_TRIP_COLUMNS_SQL,
+    "enforce_trip_types": ENFORCE_TRIP_TYPES_SQL,
+    "dedup_trips": DEDUP_TRIPS_SQL,
+    "redelivery_changes": REDELIVERY_CHANGES_SQL,
+    "late_arrival_report": LATE_ARRIVAL_REPORT_SQL,
+    "batch_load_audit": BATCH_LOAD_AUDIT_SQL,
+    "lookup_key_conflicts": LOOKUP_KEY_CONFLICTS_SQL,
+    "unparsable_values_report": UNPARSABLE_VALUES_REPORT_SQL,
+    "daily_summary_reconciliation": DAILY_SUMMARY_RECONCILIATION_SQL,
+    "batch_scoped_dq_checks": BATCH_SCOPED_DQ_CHECKS_SQL,
+    "table_row_counts": TABLE_ROW_COUNTS_SQL,
     "silver_trips": SILVER_TRIPS_SQL,
     "trips_by_borough": TRIPS_BY_BOROUGH_SQL,
     "dashboard_kpis": DASHBOARD_KPIS_SQL,
