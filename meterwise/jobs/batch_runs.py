@@ -28,7 +28,7 @@ from meterwise.sources.tables import RawTables
 ACCEPTANCE_PREFIX = "batch_acceptance_test_"
 
 
-def _lookups(raw: RawTables) -> dict[str, DataFrame]:
+def lookup_tables(raw: RawTables) -> dict[str, DataFrame]:
     return {
         "taxi_vendors": raw.vendors,
         "vendor_name_changes": raw.vendor_changes,
@@ -38,83 +38,83 @@ def _lookups(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
-def _setup(spark: SparkSession, data_dir: str, label: str) -> tuple[P.WarehouseStore, RawTables, list]:
+def new_warehouse(spark: SparkSession, data_dir: str, label: str) -> tuple[P.WarehouseStore, RawTables, list]:
     store = P.WarehouseStore(spark, fresh_dir(spark, label))
     raw = RawTables.load(spark, data_dir)
     return store, raw, P.load_order(raw.trips)
 
 
-def _last_regular_batch(order: list) -> tuple[str, dt.datetime]:
+def latest_monthly_batch(order: list) -> tuple[str, dt.datetime]:
     """The latest delivered monthly batch (batch_YYYY_MM_NNN)."""
     regular = [b for b in order if re.match(MONTHLY_BATCH, b[0])]
     return regular[-1]
 
 
-def _prepare(store: P.WarehouseStore, raw: RawTables, upto: dt.datetime, inclusive: bool) -> None:
+def preload(store: P.WarehouseStore, raw: RawTables, upto: dt.datetime, inclusive: bool) -> None:
     """Bulk-load every batch loaded before (or up to) ``upto``; lookups always."""
     before = raw.trips.filter(F.col("_loaded_at") <= upto if inclusive else F.col("_loaded_at") < upto)
     if before.isEmpty():
-        P.land_lookups(store, _lookups(raw))
+        P.land_lookups(store, lookup_tables(raw))
     else:
-        P.bulk_load(store, before, _lookups(raw))
+        P.bulk_load(store, before, lookup_tables(raw))
 
 
-def _rows_of(raw: RawTables, batch_id: str) -> DataFrame:
+def batch_rows(raw: RawTables, batch_id: str) -> DataFrame:
     return raw.trips.filter(F.col("_batch_id") == batch_id)
 
 
 def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the latest monthly batch on a warehouse holding every earlier batch."""
-    store, raw, order = _setup(spark, data_dir, "process-batch")
-    batch_id, loaded_at = _last_regular_batch(order)
-    _prepare(store, raw, loaded_at, inclusive=False)
-    P.process_batch(store, _rows_of(raw, batch_id), batch_id, loaded_at, loaded_at)
+    store, raw, order = new_warehouse(spark, data_dir, "process-batch")
+    batch_id, loaded_at = latest_monthly_batch(order)
+    preload(store, raw, loaded_at, inclusive=False)
+    P.process_batch(store, batch_rows(raw, batch_id), batch_id, loaded_at, loaded_at)
     return store.published_fact()
 
 
 def backfill_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every delivered batch one by one in load order from an empty warehouse."""
-    store, raw, _ = _setup(spark, data_dir, "backfill")
-    P.backfill(store, raw.trips, _lookups(raw))
+    store, raw, _ = new_warehouse(spark, data_dir, "backfill")
+    P.backfill(store, raw.trips, lookup_tables(raw))
     return store.published_fact()
 
 
 def rerun_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the latest monthly batch again after it was processed; the published fact is unchanged."""
-    store, raw, order = _setup(spark, data_dir, "rerun")
-    batch_id, loaded_at = _last_regular_batch(order)
-    _prepare(store, raw, loaded_at, inclusive=False)
-    P.process_batch(store, _rows_of(raw, batch_id), batch_id, loaded_at, loaded_at)
-    P.process_batch(store, _rows_of(raw, batch_id), batch_id, loaded_at, loaded_at + dt.timedelta(hours=1))
+    store, raw, order = new_warehouse(spark, data_dir, "rerun")
+    batch_id, loaded_at = latest_monthly_batch(order)
+    preload(store, raw, loaded_at, inclusive=False)
+    P.process_batch(store, batch_rows(raw, batch_id), batch_id, loaded_at, loaded_at)
+    P.process_batch(store, batch_rows(raw, batch_id), batch_id, loaded_at, loaded_at + dt.timedelta(hours=1))
     return store.published_fact()
 
 
 def restart_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run after its quarantine write, then start it again from the beginning."""
-    store, raw, order = _setup(spark, data_dir, "restart")
-    batch_id, loaded_at = _last_regular_batch(order)
-    _prepare(store, raw, loaded_at, inclusive=False)
+    store, raw, order = new_warehouse(spark, data_dir, "restart")
+    batch_id, loaded_at = latest_monthly_batch(order)
+    preload(store, raw, loaded_at, inclusive=False)
 
     def stop_after_quarantine(step: str) -> None:
         if step == "quarantine":
             raise P.RunStopped(step)
 
     try:
-        P.process_batch(store, _rows_of(raw, batch_id), batch_id, loaded_at, loaded_at, stop_after_quarantine)
+        P.process_batch(store, batch_rows(raw, batch_id), batch_id, loaded_at, loaded_at, stop_after_quarantine)
     except P.RunStopped:
         pass
-    P.process_batch(store, _rows_of(raw, batch_id), batch_id, loaded_at, loaded_at)
+    P.process_batch(store, batch_rows(raw, batch_id), batch_id, loaded_at, loaded_at)
     return store.published_fact()
 
 
 def reject_all_bad_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process the acceptance-test batch: it is quarantined whole, rejected, and publishes nothing."""
-    store, raw, order = _setup(spark, data_dir, "reject")
+    store, raw, order = new_warehouse(spark, data_dir, "reject")
     tests = [b for b in order if b[0].startswith(ACCEPTANCE_PREFIX)]
     batch_id, loaded_at = tests[0]
-    _prepare(store, raw, loaded_at, inclusive=False)
+    preload(store, raw, loaded_at, inclusive=False)
     try:
-        P.process_batch(store, _rows_of(raw, batch_id), batch_id, loaded_at, loaded_at)
+        P.process_batch(store, batch_rows(raw, batch_id), batch_id, loaded_at, loaded_at)
     except P.BatchRejected:
         pass
     else:
@@ -149,7 +149,7 @@ def dq_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks over all delivered rows and append them, stamped with the latest batch and its load time."""
     from meterwise.jobs.warehouse import TripWarehouse
 
-    store, raw, order = _setup(spark, data_dir, "dq-log")
+    store, raw, order = new_warehouse(spark, data_dir, "dq-log")
     batch_id, loaded_at = order[-1]
     results = TripWarehouse(raw).checks().collect()
     store.append_dq_log(spark.createDataFrame(results, Q.RESULT_SCHEMA), batch_id, loaded_at)
@@ -186,7 +186,7 @@ def reload_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.reload(paths)
 
 
-def _silver_rows(raw_batch: DataFrame) -> DataFrame:
+def derived_rows(raw_batch: DataFrame) -> DataFrame:
     """Conformed, typed and derived rows of one delivery (not yet deduplicated)."""
     from meterwise.operators.trips import derive_trip_attributes
     from meterwise.plans.silver import typed_trips
@@ -202,7 +202,7 @@ def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     silver_path, staging = f"{root}/silver_trips", f"{root}/_staging"
     raw = RawTables.load(spark, data_dir)
     for batch_id, _ in P.load_order(raw.trips):
-        I.merge_into_silver(spark, silver_path, _silver_rows(_rows_of(raw, batch_id)), staging)
+        I.merge_into_silver(spark, silver_path, derived_rows(batch_rows(raw, batch_id)), staging)
     return I.read_partitioned(spark, silver_path)
 
 
@@ -226,7 +226,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     payment = G.dim_payment_type(lookups.payment_types)
     seen_blocks: list | None = None
     for batch_id, _ in P.load_order(raw.trips):
-        months = I.merge_into_silver(spark, silver_path, _silver_rows(_rows_of(raw, batch_id)), staging)
+        months = I.merge_into_silver(spark, silver_path, derived_rows(batch_rows(raw, batch_id)), staging)
         silver = I.read_partitioned(spark, silver_path)
         good = QP.good_trips(silver)
         blocks = G.dim_time_block(good)

@@ -139,7 +139,7 @@ def checks_in_load_order(
         F.count(F.lit(1)).alias("_fact_rows"),
         *[F.count_if(Q.violation(c.predicate())).alias(c.name) for c in row_checks],
     )
-    silver_level = silver.groupBy("_loaded_at").agg(F.count(F.lit(1)).alias("_silver_rows"))
+    silver_level = silver.groupBy("_loaded_at").agg(F.count(F.lit(1)).alias("derived_rows"))
     group = ["DATE_KEY", "VENDOR_SK", "PICKUP_ZONE_SK"]
     by_group_level = fact.groupBy(*group, "_loaded_at").agg(F.count(F.lit(1)).alias("_n"))
     running = by_group_level.withColumn(
@@ -164,7 +164,7 @@ def checks_in_load_order(
         .join(dup_level, "_loaded_at", "full_outer")
         .na.fill(0)
     )
-    measures = [c.name for c in row_checks] + ["_fact_rows", "_silver_rows", "fact_trips_no_duplicates"]
+    measures = [c.name for c in row_checks] + ["_fact_rows", "derived_rows", "fact_trips_no_duplicates"]
     # Cumulative values at each batch's load time: a range join of batches (few)
     # to load levels (few); both sides are aggregates, not trips.
     at_batch = batches.join(
@@ -173,7 +173,7 @@ def checks_in_load_order(
     at_batch = at_batch.withColumns(
         {
             "dim_vendor_scd2_has_current": F.lit(no_current).cast("bigint"),
-            "fact_trips_row_count_matches_silver": F.abs(F.col("_fact_rows") - F.col("_silver_rows")),
+            "fact_trips_row_count_matches_silver": F.abs(F.col("_fact_rows") - F.col("derived_rows")),
         }
     )
     names = [c.name for c in checks]

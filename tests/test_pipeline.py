@@ -20,10 +20,10 @@ def test_bulk_load_then_batch_equals_full_rebuild(spark, small_dir):
 
 
 def test_rerun_and_restart_change_nothing(spark, small_dir):
-    store, raw, order = BR._setup(spark, small_dir, "scenario")
-    batch_id, loaded_at = BR._last_regular_batch(order)
-    BR._prepare(store, raw, loaded_at, inclusive=False)
-    rows = BR._rows_of(raw, batch_id)
+    store, raw, order = BR.new_warehouse(spark, small_dir, "scenario")
+    batch_id, loaded_at = BR.latest_monthly_batch(order)
+    BR.preload(store, raw, loaded_at, inclusive=False)
+    rows = BR.batch_rows(raw, batch_id)
     P.process_batch(store, rows, batch_id, loaded_at, loaded_at)
     first = store.published_fact().cache()
     log_rows = store.dq_log().count()

@@ -61,7 +61,7 @@ def test_silver_merge_is_idempotent_and_equals_rebuild(spark, small_dir):
     root = f"{shared_dir(spark)}/merge-{uuid.uuid4().hex[:8]}"
     raw = RawTables.load(spark, small_dir)
     for batch_id, _ in P.load_order(raw.trips):
-        rows = BR._silver_rows(BR._rows_of(raw, batch_id))
+        rows = BR.derived_rows(BR.batch_rows(raw, batch_id))
         I.merge_into_silver(spark, f"{root}/silver", rows, f"{root}/_stage")
         I.merge_into_silver(spark, f"{root}/silver", rows, f"{root}/_stage")
     assert _same(I.read_partitioned(spark, f"{root}/silver"), W.silver_trips(spark, small_dir))
