@@ -118,8 +118,8 @@ def _lookup(
     for dimensions whose size is bounded by construction."""
     side = dim.select(F.col(dim_col).alias(f"_{alias}_id"), F.col(sk).alias(alias))
     small = F.broadcast(side) if size_known else D.bounded_broadcast(side)
-    joined = facts.join(small, facts[fact_col] == side[f"_{alias}_id"], "left")
-    return joined.drop(f"_{alias}_id")
+    # The helper id column is dropped by the fact's final projection.
+    return facts.join(small, facts[fact_col] == side[f"_{alias}_id"], "left")
 
 
 def fact_trips(
