@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm import bpe, packing
+from meterwise.llm.quality import fit_quality, quality
+from meterwise.llm.sampling import in_fold
+from meterwise.llm.simhash import near_duplicates
+from meterwise.llm.toxicity import fit_toxicity, toxicity
 from meterwise.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+GOOD_QUALITY = 0.3
 
 
 def rank_lines(folder: str | None = None) -> bytes:
@@ -34,3 +39,24 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside the held-out fifth."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", in_fold("doc_id", 5).alias("held_out"), toxicity(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from labels outside the held-out fifth."""
+    documents = read_table(spark, data_dir, "documents")
+    model = fit_quality(documents, read_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", in_fold("doc_id", 5).alias("held_out"), quality(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by fingerprints of four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
