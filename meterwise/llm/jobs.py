@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm import bpe, packing
+from meterwise.llm.lattice import near_duplicate_vectors
 from meterwise.llm.quality import fit_quality, quality
 from meterwise.llm.sampling import in_fold
 from meterwise.llm.simhash import near_duplicates
+from meterwise.llm.topk import nearest_vectors
 from meterwise.llm.toxicity import fit_toxicity, toxicity
 from meterwise.sources.tables import read_table
 
@@ -60,3 +62,14 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, by fingerprints of four-word shingles."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def search_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, among all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
