@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.llm import bpe, packing
+from meterwise.llm.language_id import declared_language, fit_languages, identify_languages, visible_text
+from meterwise.llm.language_model import score_texts
 from meterwise.llm.lattice import near_duplicate_vectors
 from meterwise.llm.quality import fit_quality, quality
 from meterwise.llm.sampling import in_fold
+from meterwise.llm.secret_scan import fit_random_strings, secret_spans
 from meterwise.llm.simhash import near_duplicates
 from meterwise.llm.topk import nearest_vectors
 from meterwise.llm.toxicity import fit_toxicity, toxicity
@@ -73,3 +76,48 @@ def search_nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of near-duplicate embeddings."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def find_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and web page of the corpus.
+
+    Documents declare a language and name their source; pages declare one in
+    their markup and have an address.
+    """
+    documents, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    model = fit_languages(documents)
+    nothing = F.lit(None).cast("long")
+    records = documents.select(
+        "doc_id", nothing.alias("page_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
+    ).unionByName(
+        pages.select(
+            nothing.alias("doc_id"), "page_id", visible_text("html").alias("text"),
+            declared_language("html").alias("declared"), F.try_parse_url("url", F.lit("HOST")).alias("host"),
+        )
+    )
+    return identify_languages(records, model, F.col("text"), F.col("declared"), F.col("host")).drop("text")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and digest of the known forms, and all spans."""
+    documents = read_table(spark, data_dir, "documents")
+    found = documents.select("doc_id", secret_spans(fit_random_strings(documents)).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("found", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learnt from nine tenths of them."""
+    return score_texts(read_table(spark, data_dir, "documents"))
