@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.pretokens import PreTokens, cut, gather_ranges, read_ranks, word_encoder
-from meterwise.llm.text import span_hashes, text_slices
+from meterwise.llm.text import short_batches, span_hashes, text_slices
 
 CHUNK_WORDS = 400_000
 
@@ -170,22 +170,32 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def encode_documents(documents: DataFrame, rank_lines: bytes) -> DataFrame:
+def encode_documents(documents: DataFrame, rank_lines: bytes, decoded: bool = False) -> DataFrame:
     """The token ids of every text: ``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers).
 
+    With ``decoded``, the ids are decoded again in the same task, as ``decode_ids`` does.
+
     A NULL or empty text has no ids.  Repeated rows and NULL keys each keep a
     row of their own.  The corpus is read twice and must be the same both
     times, as a stored table is.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select("doc_id", "text")
+    texts = short_batches(documents).select("doc_id", "text")
     key = documents.schema["doc_id"].dataType.simpleString()
     words = texts.mapInArrow(_word_rows(buckets), "bucket int, chunk long, numbers binary, sizes binary, body binary")
     ids = words.repartition(buckets, "bucket").mapInArrow(_encode_words(rank_lines), _SHARED)
     positions = texts.mapInArrow(_position_rows, f"{_SHARED}, keys array<{key}>")
     rows = positions.unionByName(ids, allowMissingColumns=True).repartition(buckets, "chunk")
-    return rows.sortWithinPartitions("chunk", "kind").mapInArrow(_reassemble, f"doc_id {key}, ids binary")
+    rows = rows.sortWithinPartitions("chunk", "kind")
+    if not decoded:
+        return rows.mapInArrow(_reassemble, f"doc_id {key}, ids binary")
+
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _reassemble(batches):
+            yield batch.append_column("decoded", _decode(batch.column("ids"), rank_lines))
+
+    return rows.mapInArrow(round_trip, f"doc_id {key}, ids binary, decoded binary")
 
 
 @lru_cache(2)
@@ -199,18 +209,19 @@ def _token_bytes(rank_lines: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
 
 
+def _decode(ids: pa.Array, rank_lines: bytes) -> pa.Array:
+    """The bytes of every row's ids, looked up in the token-byte table."""
+    body, starts, sizes = _token_bytes(rank_lines)
+    out = []
+    for one in ids:
+        own = np.frombuffer(one.as_py() or b"", "<u4")
+        out.append(gather_ranges(body, starts[own], sizes[own]).tobytes())
+    return pa.array(out, pa.binary())
+
+
 def decode_ids(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, by joining the token-byte table.
 
     NULL ids give no bytes.  Ids outside the vocabulary raise an error.
     """
-
-    def decode(ids: pa.Array) -> pa.Array:
-        body, starts, sizes = _token_bytes(rank_lines)
-        out = []
-        for one in ids:
-            own = np.frombuffer(one.as_py() or b"", "<u4")
-            out.append(gather_ranges(body, starts[own], sizes[own]).tobytes())
-        return pa.array(out, pa.binary())
-
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "binary")("ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(lambda ids: _decode(ids, rank_lines), "binary")("ids"))

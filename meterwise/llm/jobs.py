@@ -36,8 +36,7 @@ def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode all documents; digests of the ids and of the decoded bytes."""
-    ranks = rank_lines()
-    coded = bpe.decode_ids(bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks)
+    coded = bpe.encode_documents(read_table(spark, data_dir, "documents"), rank_lines(), decoded=True)
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterwise.llm.text import NON_LETTERS, WHITE_SPACE, range_sums, text_bytes, text_slices
+from meterwise.llm.text import NON_LETTERS, WHITE_SPACE, range_sums, short_batches, text_bytes, text_slices
 
 BUCKETS = 1 << 16
 MAX_LANGUAGES = 64
@@ -68,7 +68,8 @@ class LanguageModel:
         rows, seen = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
         for first, part in text_slices(texts):
             triples, borders = _triples(part)
-            rows[first : first + len(part)] = range_sums(self.table[triples], borders) / 3
+            for place, own in enumerate(self.table):
+                rows[first : first + len(part), place] = range_sums(own[triples], borders) / 3
             seen[first : first + len(part)] = _has_letters(part)
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(self.languages)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(rows.ravel()), mask=pa.array(~seen))
@@ -80,7 +81,7 @@ def fit_languages(documents: DataFrame, label: str = "lang") -> LanguageModel:
     Takes the ``MAX_LANGUAGES`` most frequent two- and three-letter codes and
     ``ROWS_PER_LANGUAGE`` documents of each, chosen by the hash of ``doc_id``.
     """
-    coded = documents.where(F.col(label).rlike("^[a-z]{2,3}$")).select("doc_id", F.col(label).alias("_language"))
+    coded = short_batches(documents).where(F.col(label).rlike("^[a-z]{2,3}$")).select("doc_id", F.col(label).alias("_language"))
     counts = coded.groupBy("_language").count().orderBy(F.desc("count"), "_language").limit(MAX_LANGUAGES)
     languages = sorted(r[0] for r in counts.collect())
     order = Window.partitionBy("_language").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -106,7 +107,7 @@ def fit_languages(documents: DataFrame, label: str = "lang") -> LanguageModel:
     for place, counts in sample.repartition(1).mapInArrow(count, "place long, counts binary").collect():
         totals[place] += np.frombuffer(bytes(counts), np.int64)
     totals += 0.5
-    return LanguageModel(languages, np.log(totals / totals.sum(axis=1, keepdims=True)).T.copy())
+    return LanguageModel(languages, np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
 def _normalised(logs: Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.elias_fano import EliasFano
 from meterwise.llm.sampling import in_fold
-from meterwise.llm.text import find_words, range_sums, text_slices
+from meterwise.llm.text import find_words, range_sums, short_batches, text_slices
 from meterwise.session import fresh_dir
 
 ORDER = 3
@@ -301,7 +301,7 @@ def score_texts(documents: DataFrame, folds: int = FOLDS) -> DataFrame:
     n-gram model).  Words are told apart by 64-bit hashes.
     """
     spark = documents.sparkSession
-    counts, totals, saved = fit_language_model(documents.where(~in_fold("doc_id", folds)))
+    counts, totals, saved = fit_language_model(short_batches(documents).where(~in_fold("doc_id", folds)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = _loaded(saved)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.pretokens import word_encoder
-from meterwise.llm.text import text_slices
+from meterwise.llm.text import short_batches, text_slices
 from meterwise.session import fresh_dir
 
 SEQUENCE_TOKENS = 2048
@@ -65,7 +65,7 @@ def token_pieces(documents: DataFrame, rank_lines: bytes, capacity: int = SEQUEN
                 )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, {PIECE_COLUMNS}")
+    return short_batches(documents).select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, {PIECE_COLUMNS}")
 
 
 def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:

@@ -21,7 +21,7 @@ import regex
 from meterwise.llm.text import span_hashes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 SPACE, LETTER, NUMBER, MARK = range(4)
 
@@ -29,8 +29,8 @@ SPACE, LETTER, NUMBER, MARK = range(4)
 @lru_cache(1)
 def _kinds() -> np.ndarray:
     """The class of every Unicode code point, as the split pattern tells them apart."""
-    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    every = "".join(map(chr, points))
+    points = np.delete(np.arange(0x110000, dtype="<u4"), slice(0xD800, 0xE000))
+    every = points.tobytes().decode("utf-32-le")
     table = np.full(0x110000, MARK, np.uint8)
     for kind, name in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\p{White_Space}")):
         for run in regex.finditer(f"{name}+", every):

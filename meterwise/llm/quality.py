@@ -19,7 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.sampling import labelled_sample
-from meterwise.llm.text import NON_LETTERS, PUNCTUATION, WHITE_SPACE, find_words, mix, range_sums, text_bytes, text_slices
+from meterwise.llm.text import (
+    NON_LETTERS,
+    PUNCTUATION,
+    WHITE_SPACE,
+    find_words,
+    mix,
+    range_sums,
+    short_batches,
+    text_bytes,
+    text_slices,
+)
 
 BITS = 17
 FACTORS = 8
@@ -139,7 +149,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality")
 
     Without labels every text scores one half.
     """
-    sample, share = labelled_sample(documents, labels, label)
+    sample, share = labelled_sample(short_batches(documents), labels, label)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

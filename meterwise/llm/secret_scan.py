@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.text import no_nulls
+from meterwise.llm.text import no_nulls, short_batches
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -109,7 +109,7 @@ def fit_random_strings(documents: DataFrame, text: str = "text") -> RandomString
         at = np.flatnonzero(totals.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals[0, at]), pa.array(totals[1, at])], ["pair", "secret", "ordinary"])
 
-    counted = documents.select(text).mapInArrow(count, "pair long, secret long, ordinary long")
+    counted = short_batches(documents).select(text).mapInArrow(count, "pair long, secret long, ordinary long")
     sums = counted.groupBy("pair").agg(F.sum("secret").alias("secret"), F.sum("ordinary").alias("ordinary")).toPandas()
     models = np.zeros((2, _SIZE * _SIZE))
     models[:, sums["pair"].to_numpy(np.int64)] = sums[["secret", "ordinary"]].to_numpy(np.float64).T

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components, merge_labels
 from meterwise.llm.meetings import grouped_tables, meetings
-from meterwise.llm.text import no_nulls
+from meterwise.llm.text import no_nulls, short_batches
 from meterwise.session import fresh_dir
 
 SHINGLE_WORDS = 4
@@ -158,7 +158,7 @@ def near_duplicates(
     """
     spark = documents.sparkSession
     path = fresh_dir(spark, "fingerprints")
-    documents.select("doc_id", fingerprint("text", words).alias("print")).write.parquet(path)
+    short_batches(documents).select("doc_id", fingerprint("text", words).alias("print")).write.parquet(path)
     prints = spark.read.parquet(path)
     groups = fingerprint_groups(prints, distance, equal_blocks)
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))

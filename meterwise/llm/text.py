@@ -1,6 +1,6 @@
 """Vectorised word splitting and hashing over Arrow text columns.
 
-Texts are handled in slices of a few megabytes, so a task's memory does not
+Texts are handled in slices of a megabyte, so a task's memory does not
 depend on how many rows Arrow puts into a batch.  Words are found and hashed
 with array operations over the UTF-8 bytes: a word's hash is a polynomial in
 its bytes, read off one running sum per slice, and then mixed.
@@ -14,8 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
+BATCH_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -46,6 +48,16 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(symbols) + 1)[starts])
 
 
+def short_batches(documents: DataFrame) -> DataFrame:
+    """The same documents, with the session's Arrow batches set to ``BATCH_ROWS`` rows at most.
+
+    Texts are long, so batches of the usual ten thousand rows take much memory
+    in every task, on both sides.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    return documents
+
+
 def no_nulls(texts: pa.Array) -> pa.Array:
     """The column as plain strings, with NULL read as the empty text."""
     if isinstance(texts, pa.ChunkedArray):

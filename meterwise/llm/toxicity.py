@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.sampling import labelled_sample
-from meterwise.llm.text import NON_LETTERS, find_words, mix, span_hashes, text_slices
+from meterwise.llm.text import NON_LETTERS, find_words, mix, short_batches, span_hashes, text_slices
 
 BITS = 22
 STEM_BYTES = (5, 8)
@@ -94,7 +94,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic")
 
     Without labels every text scores one half.
     """
-    sample, _ = labelled_sample(documents, labels, label)
+    sample, _ = labelled_sample(short_batches(documents), labels, label)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
