@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Delivered datetime text: date, a space or 'T', time, optional fraction.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # Delivered passenger text after trimming spaces: ASCII digits, optional sign and decimals.
-PASSENGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+PASSENGER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # Inclusive pickup-hour bounds of the time-of-day blocks; other hours and NULL are LATE_NIGHT.
 TIME_BLOCKS = [

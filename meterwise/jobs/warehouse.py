@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators import quality as Q
-from meterwise.operators.dimensions import small_local_table
 from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
 from meterwise.plans import quality as QP
@@ -57,6 +56,11 @@ class TripWarehouse:
         """Star schema rebuilt from good trips only: what the dashboard reads."""
         return G.GoldTables.build(self.silver, trips=self.good_trips)
 
+    def published_fact(self, **dimensions: str) -> DataFrame:
+        """The published fact with the keys of the given dimensions only (parameter: gold table)."""
+        tables = {name: getattr(self.published, table) for name, table in dimensions.items()}
+        return G.fact_trips(self.good_trips, **tables)
+
     def checks(self, gold: G.GoldTables | None = None, silver_trips: DataFrame | None = None) -> DataFrame:
         g = gold or self.gold
         tables = {
@@ -198,35 +202,35 @@ def batch_scoped_dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.dashboard_kpis(_wh(spark, data_dir).published.fact_trips)
+    return R.dashboard_kpis(_wh(spark, data_dir).published_fact())
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_revenue(_wh(spark, data_dir).published.fact_trips)
+    return R.daily_revenue(_wh(spark, data_dir).published_fact())
 
 
 def trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _wh(spark, data_dir).published
-    return R.trips_by_borough(p.fact_trips, p.dim_taxi_zone)
+    wh = _wh(spark, data_dir)
+    return R.trips_by_borough(wh.published_fact(zone="dim_taxi_zone"), wh.published.dim_taxi_zone)
 
 
 def trips_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _wh(spark, data_dir).published
-    return R.trips_by_payment_type(p.fact_trips, p.dim_payment_type)
+    wh = _wh(spark, data_dir)
+    return R.trips_by_payment_type(wh.published_fact(payment="dim_payment_type"), wh.published.dim_payment_type)
 
 
 def trips_by_time_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _wh(spark, data_dir).published
-    return R.trips_by_time_block(p.fact_trips, p.dim_time_block)
+    wh = _wh(spark, data_dir)
+    return R.trips_by_time_block(wh.published_fact(time_block="dim_time_block"), wh.published.dim_time_block)
 
 
 def trips_by_fare_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.trips_by_fare_category(_wh(spark, data_dir).published.fact_trips)
+    return R.trips_by_fare_category(_wh(spark, data_dir).published_fact())
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _wh(spark, data_dir).published
-    return R.top_pickup_zones(p.fact_trips, p.dim_taxi_zone)
+    wh = _wh(spark, data_dir)
+    return R.top_pickup_zones(wh.published_fact(zone="dim_taxi_zone"), wh.published.dim_taxi_zone)
 
 
 def vendor_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,18 +238,19 @@ def vendor_history_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _wh(spark, data_dir).published
-    return R.latest_trips(p.fact_trips, p.dim_vendor, p.dim_taxi_zone)
+    wh = _wh(spark, data_dir)
+    fact = wh.published_fact(vendor="dim_vendor", zone="dim_taxi_zone")
+    return R.latest_trips(fact, wh.published.dim_vendor, wh.published.dim_taxi_zone)
 
 
 def monthly_revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _wh(spark, data_dir).published
-    return R.monthly_revenue_by_borough(p.fact_trips, p.dim_taxi_zone)
+    wh = _wh(spark, data_dir)
+    return R.monthly_revenue_by_borough(wh.published_fact(zone="dim_taxi_zone"), wh.published.dim_taxi_zone)
 
 
 def vendor_revenue_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = _wh(spark, data_dir).published
-    return R.vendor_revenue_by_version(p.fact_trips, p.dim_vendor)
+    wh = _wh(spark, data_dir)
+    return R.vendor_revenue_by_version(wh.published_fact(vendor="dim_vendor"), wh.published.dim_vendor)
 
 
 def daily_summary_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,19 +370,12 @@ def dq_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quarantine_every_batch(wh: TripWarehouse) -> DataFrame:
-    """Quarantine of every batch as its own run would write it: stamped with the
-    batch's load time, and empty for a batch whose checks all passed."""
-    failing = (
-        _history(wh)
-        .groupBy("batch_id")
-        .agg(F.count_if(F.col("status") != "PASS").alias("_failing"))
-        .filter(F.col("_failing") > 0)
-    )
-    stamps = QP.load_levels(wh.raw.trips).join(failing, F.col("_batch_id") == F.col("batch_id"), "left_semi")
-    silver = wh.silver.trips.join(
-        small_local_table(stamps.select("_batch_id", F.col("_loaded_at").alias("_stamp"))), "_batch_id", "inner"
-    )
-    return QP.quarantine_rows(silver, None, F.col("_stamp"), wh.cutoff)
+    """Quarantine of every batch, stamped with the batch's load time.
+
+    A row that breaks a rule also fails the matching check, so every batch with
+    such a row is one whose run writes a quarantine.
+    """
+    return QP.quarantine_rows(wh.silver.trips, None, F.col("_loaded_at"), wh.cutoff)
 
 
 def quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Dimension building blocks: dense keys, type-2 versions, size-checked broadcasts.
+"""Dimension building blocks: dense keys, type-2 versions, point-in-time lookups.
 
 Dense keys use a global window, which runs in one task, so they are only
 applied to tables whose size is bounded independently of the trip volume
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 OPEN_START = dt.date(1900, 1, 1)
 OPEN_END = dt.date(9999, 12, 31)
 
-# Largest dimension broadcast to every task; beyond it a shuffle join is planned.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def dense_key(dim: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Add ``name`` = 1..n in ``order``; only for tables of bounded size."""
@@ -27,40 +24,6 @@ def dense_key(dim: DataFrame, order: Sequence[str | Column], name: str) -> DataF
     return dim.withColumn(name, F.row_number().over(w))
 
 
-_checked_rows: dict[int, int] = {}
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``dim`` after checking its row count; larger sides stay shuffle-joined.
-
-    The count runs the (small) dimension plan once per distinct plan in the
-    process (plans are keyed by their semantic hash, which includes the files
-    they read); callers pass dimensions built from lookups or written tables,
-    not lazy plans over the facts.
-    """
-    key = dim.semanticHash()
-    if key not in _checked_rows:
-        _checked_rows[key] = dim.count()
-    if _checked_rows[key] <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def small_local_table(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Compute a small derived table once and broadcast the result.
-
-    For tables with one row per delivery or per calendar day, whose plans may
-    be expensive (so counting first and joining later would run them twice):
-    at most ``max_rows`` + 1 rows reach the driver; within the bound the rows
-    become a local, broadcast table, beyond it the plan is returned as is
-    for a shuffle join.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def row_key(columns: Sequence[str]) -> Column:
     """Stable 64-bit key of a row's natural key, NULL-aware.
 
@@ -133,7 +96,7 @@ def point_in_time_join(
     """Left join each fact to the version of its member valid on ``at``.
 
     The equality on ``key`` keeps this a hash join (the date range is a
-    residual filter); versions are small and size-checked before broadcast.
+    residual filter); Spark broadcasts the versions while their size allows it.
     Facts with no matching version, or a NULL key or date, keep NULLs.
     """
     v = versions.select(
@@ -143,5 +106,5 @@ def point_in_time_join(
         *[F.col(c).alias(f"_v_{c}") for c in take],
     )
     cond = (F.col(key) == F.col("_v_key")) & (F.col(at) >= F.col("_v_from")) & (F.col(at) <= F.col("_v_to"))
-    joined = facts.join(bounded_broadcast(v), cond, "left")
+    joined = facts.join(v, cond, "left")
     return joined.select(*facts.columns, *[F.col(f"_v_{c}").alias(c) for c in take])

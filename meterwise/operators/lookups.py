@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterwise.functions.columns import col_of
 from meterwise.operators.trips import keep_earliest
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

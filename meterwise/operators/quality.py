@@ -149,7 +149,7 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequen
             counts = (
                 tables[check.left].select(F.lit(1).alias("_l"), F.lit(0).alias("_r"))
                 .unionByName(tables[check.right].select(F.lit(0).alias("_l"), F.lit(1).alias("_r")))
-                .agg(F.abs(F.sum("_l") - F.sum("_r")).alias("result_value"))
+                .agg(F.coalesce(F.abs(F.sum("_l") - F.sum("_r")), F.lit(0)).alias("result_value"))
             )
             parts.append(counts.select(F.lit(check.name).alias("test_name"), "result_value"))
     if errors:

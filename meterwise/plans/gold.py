@@ -1,7 +1,7 @@
 """Gold layer: six dimensions, the trip fact and the daily zone summary.
 
 The fact keeps one row per silver trip: every dimension lookup is a left
-join against a small, size-checked broadcast side, so the fact is never
+join against a small side that Spark broadcasts, so the fact is never
 shuffled and no trip is lost or repeated.  ``DATE_KEY`` is the date
 dimension's key function (yyyymmdd) applied directly; the date dimension
 holds exactly the trip dates of the same input, so this equals a lookup
@@ -112,26 +112,26 @@ def _lookup(
     dim_col: str,
     sk: str,
     alias: str,
-    size_known: bool = False,
 ) -> DataFrame:
-    """Left lookup of one surrogate key; ``size_known`` skips the row-count check
-    for dimensions whose size is bounded by construction."""
+    """Left lookup of one surrogate key; Spark picks the join by the dimension's size."""
     side = dim.select(F.col(dim_col).alias(f"_{alias}_id"), F.col(sk).alias(alias))
-    small = F.broadcast(side) if size_known else D.bounded_broadcast(side)
     # The helper id column is dropped by the fact's final projection.
-    return facts.join(small, facts[fact_col] == side[f"_{alias}_id"], "left")
+    return facts.join(side, facts[fact_col] == side[f"_{alias}_id"], "left")
 
 
 def fact_trips(
     trips: DataFrame,
-    vendor: DataFrame,
-    zone: DataFrame,
-    rate: DataFrame,
-    payment: DataFrame,
-    time_block: DataFrame,
+    vendor: DataFrame | None = None,
+    zone: DataFrame | None = None,
+    rate: DataFrame | None = None,
+    payment: DataFrame | None = None,
+    time_block: DataFrame | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each silver trip with its six dimension keys and seven measures (plus ``keep`` columns)."""
+    """Each silver trip with its dimension keys and seven measures (plus ``keep`` columns).
+
+    A dimension that is not given is not joined, and its keys are left out.
+    """
     base = trips.select(
         *keep,
         *TRIP_KEY,
@@ -147,14 +147,20 @@ def fact_trips(
         "TOLLS_AMOUNT",
         "TOTAL_AMOUNT",
     ).withColumns({"TRIP_FACT_SK": D.row_key(TRIP_KEY), "DATE_KEY": C.yyyymmdd("TRIP_DATE")})
-    f = D.point_in_time_join(base, vendor, "VENDOR_ID", "TRIP_DATE", ["VENDOR_SK"])
-    f = _lookup(f, zone, "PICKUP_LOCATION_ID", "LOCATION_ID", "ZONE_SK", "PICKUP_ZONE_SK")
-    f = _lookup(f, zone, "DROPOFF_LOCATION_ID", "LOCATION_ID", "ZONE_SK", "DROPOFF_ZONE_SK")
-    f = _lookup(f, rate, "RATE_CODE_ID", "RATE_CODE_ID", "RATE_CODE_SK", "RATE_CODE_SK")
-    f = _lookup(f, payment, "PAYMENT_TYPE", "PAYMENT_TYPE_ID", "PAYMENT_TYPE_SK", "PAYMENT_TYPE_SK")
-    # At most six rows: the labels time_block() can produce.
-    f = _lookup(f, time_block, "TIME_BLOCK", "TIME_BLOCK", "TIME_BLOCK_SK", "TIME_BLOCK_SK", size_known=True)
-    return f.select(*FACT_COLUMNS, *keep)
+    f = base
+    if vendor is not None:
+        f = D.point_in_time_join(f, vendor, "VENDOR_ID", "TRIP_DATE", ["VENDOR_SK"])
+    if zone is not None:
+        f = _lookup(f, zone, "PICKUP_LOCATION_ID", "LOCATION_ID", "ZONE_SK", "PICKUP_ZONE_SK")
+        f = _lookup(f, zone, "DROPOFF_LOCATION_ID", "LOCATION_ID", "ZONE_SK", "DROPOFF_ZONE_SK")
+    if rate is not None:
+        f = _lookup(f, rate, "RATE_CODE_ID", "RATE_CODE_ID", "RATE_CODE_SK", "RATE_CODE_SK")
+    if payment is not None:
+        f = _lookup(f, payment, "PAYMENT_TYPE", "PAYMENT_TYPE_ID", "PAYMENT_TYPE_SK", "PAYMENT_TYPE_SK")
+    if time_block is not None:
+        # At most six rows: the labels time_block() can produce.
+        f = _lookup(f, F.broadcast(time_block), "TIME_BLOCK", "TIME_BLOCK", "TIME_BLOCK_SK", "TIME_BLOCK_SK")
+    return f.select(*[c for c in FACT_COLUMNS if c in f.columns], *keep)
 
 
 def fact_daily_zone_summary(trips: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ from dataclasses import dataclass, field
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterwise.operators import quality as Q
-from meterwise.operators.dimensions import bounded_broadcast, small_local_table
 from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
 from meterwise.plans import quality as QP
@@ -98,7 +98,10 @@ class WarehouseStore:
             reader = self.spark.read.option("basePath", path)
             if merge:
                 reader = reader.option("mergeSchema", True)
-            return reader.parquet(path)
+            # Batch ids are text: a partition named 007 must not read as the number 7.
+            found = reader.parquet(path).schema
+            text_ids = [StructField(f.name, StringType()) if f.name == "batch_id" else f for f in found]
+            return self.spark.read.schema(StructType(text_ids)).option("basePath", path).parquet(path)
         except AnalysisException:
             return None
 
@@ -119,7 +122,9 @@ class WarehouseStore:
                 "batch_id": F.lit(batch_id) if batch_id is not None else F.col("batch_id"),
                 "run_timestamp": run_ts if isinstance(run_ts, F.Column) else F.lit(run_ts).cast("timestamp"),
             }
-        ).select("test_name", "result_value", "status", "batch_id", "run_timestamp")
+        )
+        named = ["test_name", "result_value", "status", "batch_id", "run_timestamp"]
+        stamped = stamped.select(*named, *[c for c in stamped.columns if c not in named])
         stamped.write.mode("append").parquet(self.dq_log_path)
         return stamped
 
@@ -166,9 +171,8 @@ def publishable_trips(store: WarehouseStore, silver_trips: DataFrame) -> DataFra
     A quarantined row broke a rule when its batch was processed, so it can
     only reappear among good trips if the row rules changed since; only
     quarantined rows that pass today's rules (normally none) take part in
-    the anti join.  That side is size-checked before it is broadcast, so the
-    trips are never shuffled for it.  The join is null-safe on the trip key
-    and the batch id.
+    the anti join.  It is null-safe on the trip key and the batch id, and Spark
+    picks the join by the quarantine's size.
     """
     good = QP.good_trips(silver_trips, store.cutoff)
     quarantined = store.quarantine()
@@ -179,7 +183,7 @@ def publishable_trips(store: WarehouseStore, silver_trips: DataFrame) -> DataFra
     cond = F.col("_batch_id").eqNullSafe(F.col("_q_batch"))
     for k in TRIP_KEY:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_q_{k}"))
-    return good.join(bounded_broadcast(q), cond, "left_anti")
+    return good.join(q, cond, "left_anti")
 
 
 def _publish(store: WarehouseStore, gold: G.GoldTables, run_id: str) -> None:
@@ -294,11 +298,8 @@ def bulk_load(
     )
     store.append_dq_log(history.select("test_name", "result_value", "status", "batch_id", "run_timestamp"), None,
                         F.col("run_timestamp"))
-    failing = history.groupBy("batch_id").agg(F.count_if(F.col("status") != "PASS").alias("_f")).filter("_f > 0")
-    stamps = batches.join(failing, F.col("_batch_id") == F.col("batch_id"), "left_semi").select(
-        "_batch_id", F.col("_loaded_at").alias("_stamp")
-    )
-    bad = QP.quarantine_rows(silver.trips.join(small_local_table(stamps), "_batch_id"), None, F.col("_stamp"), store.cutoff)
+    # Each failing batch's quarantine: a row that breaks a rule also fails the matching check.
+    bad = QP.quarantine_rows(silver.trips, None, F.col("_loaded_at"), store.cutoff)
     bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
         store.quarantine_path
     )

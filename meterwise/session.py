@@ -30,7 +30,7 @@ WAREHOUSE_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "meterwise",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
@@ -38,10 +38,11 @@ def build_session(
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**WAREHOUSE_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     if checkpoint_dir:

@@ -105,12 +105,10 @@ def land_trip_batch(
 
 
 def read_raw_trips(spark: SparkSession, raw_root: str) -> DataFrame:
-    """All landed batches; ``_batch_id`` comes from the partition folders."""
-    return (
-        spark.read.option("basePath", raw_root)
-        .parquet(raw_root)
-        .select(*RAW_TRIP_COLUMNS, F.col("_batch_id").cast("string"), "_loaded_at", "_source_file")
-    )
+    """All landed batches; ``_batch_id`` comes from the partition folders, as text."""
+    texts = ", ".join(f"{c} string" for c in [*RAW_TRIP_COLUMNS, "_source_file", "_batch_id"])
+    rows = spark.read.schema(f"{texts}, _loaded_at timestamp").option("basePath", raw_root).parquet(raw_root)
+    return rows.select(*RAW_TRIP_COLUMNS, "_batch_id", "_loaded_at", "_source_file")
 
 
 def ingest_trip_csv(

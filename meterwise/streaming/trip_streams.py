@@ -142,9 +142,10 @@ def run_watermarked_counts(
     Repeated deliveries of a trip within the watermark count once; trips
     whose pickup is older than the watermark when they arrive are dropped,
     and a window's state is freed (and the window emitted) once the watermark
-    passes its end.
+    passes its end.  A pickup later than its own load time is a wrong date; it is
+    left out, or it would move the watermark past all trips still to come.
     """
-    typed = typed_trips(raw_row_stream(spark, source, schema)).filter(F.col("PICKUP_DATETIME").isNotNull())
+    typed = typed_trips(raw_row_stream(spark, source, schema)).filter(F.col("PICKUP_DATETIME") <= F.col("_loaded_at"))
     counted = (
         typed.withWatermark("PICKUP_DATETIME", lateness)
         .dropDuplicatesWithinWatermark(

@@ -86,3 +86,8 @@ def test_money_sums_in_hundredths(spark):
     df = spark.createDataFrame([(0.1,), (0.2,), (None,)], "x double")
     assert df.agg(C.money(C.sum_money("x"))).first()[0] == 0.3
     assert df.filter(F.col("x").isNull()).agg(C.sum_money("x")).first()[0] is None
+
+
+def test_text_with_a_line_break_at_its_end_is_unreadable(spark):
+    row = spark.createDataFrame([("1\n", "2019-03-01 10:00:00\n")], "p string, t string")
+    assert tuple(row.select(C.parse_passenger_count("p"), C.parse_trip_timestamp("t")).first()) == (None, None)

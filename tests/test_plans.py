@@ -51,3 +51,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_of(W.schema_drift_report(spark, small_dir))
     read = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "FARE_AMOUNT" not in read and "_source_file" not in read
+
+
+@pytest.mark.parametrize("name", ["dashboard_kpis", "daily_revenue", "trips_by_fare_category"])
+def test_dashboard_totals_join_no_dimension(spark, small_dir, name):
+    assert "Join" not in plan_of(getattr(W, name)(spark, small_dir))

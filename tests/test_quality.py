@@ -89,3 +89,9 @@ def test_fact_keys_do_not_collide_and_trend_is_a_difference(spark, small_dir):
     rows = trend.orderBy("run_timestamp", "batch_id").collect()
     assert rows[0].CHANGE is None
     assert all(b.CHANGE == b.result_value - a.result_value for a, b in zip(rows, rows[1:]))
+
+
+def test_two_empty_tables_have_equal_counts(spark):
+    empty = spark.range(0)
+    rows = Q.run_checks(spark, {"a": empty, "b": empty}, [Q.CountGapCheck("gap", "a", "b")]).collect()
+    assert [tuple(r) for r in rows] == [("gap", 0, "PASS")]

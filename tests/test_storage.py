@@ -38,8 +38,7 @@ def test_dq_log_accepts_new_columns(spark, tmp_path):
     first = spark.createDataFrame([("c1", 0, "PASS")], "test_name string, result_value bigint, status string")
     store.append_dq_log(first, "b1", T0)
     second = first.withColumn("severity", F.lit("high"))
-    stamped = second.withColumns({"batch_id": F.lit("b2"), "run_timestamp": F.lit(T0).cast("timestamp")})
-    stamped.write.mode("append").parquet(store.dq_log_path)
+    store.append_dq_log(second, "b2", T0)
     log = {r.batch_id: r for r in store.dq_log().collect()}
     assert log["b1"].severity is None and log["b2"].severity == "high"
 
@@ -61,7 +60,7 @@ def test_relanding_a_batch_replaces_it(spark, small_dir, tmp_path):
     root = str(tmp_path / "raw")
     L.land_trip_batch(rows, root, batch, T0)
     L.land_trip_batch(rows, root, batch, T0)
-    L.land_trip_batch(raw.filter(F.col("_batch_id") != batch).limit(5), root, "other", T0)
+    L.land_trip_batch(raw.filter(F.col("_batch_id") != batch).limit(5), root, "007", T0)
     landed = L.read_raw_trips(spark, root)
     assert landed.filter(F.col("_batch_id") == batch).count() == rows.count()
-    assert landed.filter(F.col("_batch_id") == "other").count() == 5
+    assert landed.filter(F.col("_batch_id") == "007").count() == 5
