@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.text import NON_LETTERS, WHITE_SPACE, range_sums, short_batches, text_bytes, text_slices
+from meterwise.session import fresh_dir
 
 BUCKETS = 1 << 16
 MAX_LANGUAGES = 64
@@ -82,11 +83,16 @@ def fit_languages(documents: DataFrame, label: str = "lang") -> LanguageModel:
     ``ROWS_PER_LANGUAGE`` documents of each, chosen by the hash of ``doc_id``.
     """
     coded = short_batches(documents).where(F.col(label).rlike("^[a-z]{2,3}$")).select("doc_id", F.col(label).alias("_language"))
-    counts = coded.groupBy("_language").count().orderBy(F.desc("count"), "_language").limit(MAX_LANGUAGES)
-    languages = sorted(r[0] for r in counts.collect())
+    counts = coded.groupBy("_language").count().orderBy(F.desc("count"), "_language").limit(MAX_LANGUAGES).collect()
+    languages = sorted(name for name, _ in counts)
+    if not languages:
+        return LanguageModel([], np.zeros((0, BUCKETS), np.float32))
+    # About twice the rows needed go on to the exact choice, however many documents a language has.
+    twice = F.create_map(*[F.lit(x) for name, n in counts for x in (name, 2 * ROWS_PER_LANGUAGE / n)])
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     order = Window.partitionBy("_language").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        coded.where(F.col("_language").isin(languages))
+        coded.where(F.col("_language").isin(languages) & (drawn < twice[F.col("_language")]))
         .withColumn("_turn", F.row_number().over(order))
         .where(F.col("_turn") <= ROWS_PER_LANGUAGE)
         .drop("_turn")
@@ -155,6 +161,9 @@ def identify_languages(records: DataFrame, model: LanguageModel, text: Column, d
         .agg(_summed("_share", places).alias("_counts"))
         .withColumn("_suffix", F.substring_index("_host", ".", -1))
     )
+    path = fresh_dir(records.sparkSession, "hosts")
+    hosts.write.parquet(path)  # read three times below; the texts are not
+    hosts = records.sparkSession.read.parquet(path)
     suffixes = hosts.groupBy("_suffix").agg(_summed("_counts", places).alias("_suffix_counts"))
     everywhere = suffixes.agg(_summed("_suffix_counts", places)).first()[0]
     even = np.full(places, 1 / places)
