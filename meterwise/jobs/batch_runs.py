@@ -15,7 +15,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.operators import quality as Q
 from meterwise.plans import gold as G
 from meterwise.plans import pipeline as P
 from meterwise.plans import quality as QP
@@ -130,19 +129,14 @@ def replay_batch(store: P.WarehouseStore, corrected: DataFrame, batch_id: str, l
 
 
 def clean_batch_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean tables of every delivered batch, written in one partitioned job.
+    """Gate the latest monthly batch: its quarantine is written, then its clean table, which is returned.
 
-    Each batch's clean table holds its good silver trips; a batch without a
-    good trip gets no clean table (``process_batch`` raises for it after
-    writing its quarantine).
+    A batch without a good trip stops the run with an error that names it.
     """
-    from meterwise.operators.trips import SILVER_COLUMNS
-
-    store = P.WarehouseStore(spark, fresh_dir(spark, "gate"))
-    run_dir = store.run_dir("clean")
-    silver = P.stage_silver(store, SilverTables.build(RawTables.load(spark, data_dir)), run_dir)
-    P.write_clean_tables(store, silver.trips, f"{run_dir}/clean")
-    return spark.read.parquet(f"{run_dir}/clean").select(SILVER_COLUMNS)
+    store, raw, order = new_warehouse(spark, data_dir, "gate")
+    batch_id, loaded_at = latest_monthly_batch(order)
+    silver = store.stage(SilverTables.build(raw).trips, f"{store.run_dir('gate')}/silver_trips")
+    return P.gate_batch(store, silver, batch_id, loaded_at, store.run_dir("gate"))
 
 
 def dq_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,8 +145,7 @@ def dq_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store, raw, order = new_warehouse(spark, data_dir, "dq-log")
     batch_id, loaded_at = order[-1]
-    results = TripWarehouse(raw).checks().collect()
-    store.append_dq_log(spark.createDataFrame(results, Q.RESULT_SCHEMA), batch_id, loaded_at)
+    store.append_dq_log(TripWarehouse(raw).check_results(), batch_id, loaded_at)
     log = store.dq_log()
     return log.filter((F.col("batch_id") == batch_id) & (F.col("run_timestamp") == F.lit(loaded_at))).select(
         "test_name", "result_value", "status", "batch_id", "run_timestamp"
@@ -160,9 +153,9 @@ def dq_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gold(spark: SparkSession, data_dir: str) -> G.GoldTables:
-    from meterwise.jobs.warehouse import TripWarehouse
-
-    return TripWarehouse(RawTables.load(spark, data_dir)).gold
+    """The gold tables over silver staged once, so that writing them does not deduplicate trips again for each."""
+    store = P.WarehouseStore(spark, fresh_dir(spark, "gold"))
+    return G.GoldTables.build(P.stage_silver(store, SilverTables.build(RawTables.load(spark, data_dir)), store.root))
 
 
 def export_gold_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,14 +220,14 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     seen_blocks: list | None = None
     for batch_id, _ in P.load_order(raw.trips):
         months = I.merge_into_silver(spark, silver_path, derived_rows(batch_rows(raw, batch_id)), staging)
-        silver = I.read_partitioned(spark, silver_path)
+        silver = spark.read.parquet(silver_path)
         good = QP.good_trips(silver)
         blocks = G.dim_time_block(good)
         current = sorted(tuple(r) for r in blocks.collect())
         if current != seen_blocks:
             months = I.touched_months(silver)
             seen_blocks = current
-        in_months = good.filter(I.trip_month().isin(months))
+        in_months = good.filter(F.col(I.MONTH_PART).isin(months)).drop(I.MONTH_PART)
         facts = G.fact_trips(in_months, vendor, zone, rate, payment, blocks)
         I.refresh_fact_months(spark, fact_path, facts, months, staging)
     return I.read_partitioned(spark, fact_path)

@@ -1,7 +1,8 @@
 """Warehouse queries over a folder of delivered tables.
 
 Each public function takes a session and the folder holding the delivered
-Parquet tables and returns the result as a lazy DataFrame.  They all share
+Parquet tables and returns the result.  Queries named after a silver or gold
+table write that table anew and return what was stored.  They all share
 one definition of the layers (``TripWarehouse``): raw -> silver -> gold,
 the rule flags, and the published star schema rebuilt from good trips only.
 """
@@ -9,6 +10,7 @@ the rule flags, and the published star schema rebuilt from good trips only.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,15 @@ from pyspark.sql import functions as F
 from meterwise.operators import quality as Q
 from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
+from meterwise.plans import pipeline as P
 from meterwise.plans import quality as QP
 from meterwise.plans import reports as R
 from meterwise.plans import silver as S
+from meterwise.session import fresh_dir, run_concurrently, staged
 from meterwise.sources.tables import RawTables
 
+log = logging.getLogger(__name__)
+
 
 class TripWarehouse:
     """The layers of the warehouse defined over one set of raw tables."""
@@ -61,14 +67,15 @@ class TripWarehouse:
         tables = {name: getattr(self.published, table) for name, table in dimensions.items()}
         return G.fact_trips(self.good_trips, **tables)
 
-    def checks(self, gold: G.GoldTables | None = None, silver_trips: DataFrame | None = None) -> DataFrame:
+    def check_results(self, gold: G.GoldTables | None = None, silver_trips: DataFrame | None = None) -> DataFrame:
+        """The ten checks, run now, over all trips or over the tables given."""
         g = gold or self.gold
         tables = {
             "fact_trips": g.fact_trips,
             "silver_trips": self.silver.trips if silver_trips is None else silver_trips,
             "dim_vendor": g.dim_vendor,
         }
-        return Q.run_checks(self.spark, tables, Q.fact_checks(self.cutoff))
+        return Q.check_results(self.spark, tables, Q.fact_checks(self.cutoff))
 
 
 def _wh(spark: SparkSession, data_dir: str) -> TripWarehouse:
@@ -95,34 +102,36 @@ def dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).silver.trips
+    stored = staged(_wh(spark, data_dir).silver.trips, "silver_trips")
+    log.info("silver_trips: %d rows", stored.count())
+    return stored
 
 
 def silver_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).silver.vendors
+    return staged(_wh(spark, data_dir).silver.vendors, "silver_vendors")
 
 
 def silver_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).silver.zones
+    return staged(_wh(spark, data_dir).silver.zones, "silver_zones")
 
 
 def silver_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).silver.rate_codes
+    return staged(_wh(spark, data_dir).silver.rate_codes, "silver_rate_codes")
 
 
 def silver_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).silver.payment_types
+    return staged(_wh(spark, data_dir).silver.payment_types, "silver_payment_types")
 
 
 def silver_vendor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).silver.vendor_changes
+    return staged(_wh(spark, data_dir).silver.vendor_changes, "silver_vendor_changes")
 
 
 # Gold layer.
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.dim_date
+    return staged(_wh(spark, data_dir).gold.dim_date, "dim_date")
 
 
 def dim_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,31 +139,31 @@ def dim_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_vendor_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.dim_vendor
+    return staged(_wh(spark, data_dir).gold.dim_vendor, "dim_vendor_scd2")
 
 
 def dim_taxi_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.dim_taxi_zone
+    return staged(_wh(spark, data_dir).gold.dim_taxi_zone, "dim_taxi_zone")
 
 
 def dim_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.dim_rate_code
+    return staged(_wh(spark, data_dir).gold.dim_rate_code, "dim_rate_code")
 
 
 def dim_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.dim_payment_type
+    return staged(_wh(spark, data_dir).gold.dim_payment_type, "dim_payment_type")
 
 
 def dim_time_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.dim_time_block
+    return staged(_wh(spark, data_dir).gold.dim_time_block, "dim_time_block")
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.fact_trips
+    return staged(_wh(spark, data_dir).gold.fact_trips, "fact_trips")
 
 
 def fact_daily_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).gold.fact_daily_zone_summary
+    return staged(_wh(spark, data_dir).gold.fact_daily_zone_summary, "fact_daily_zone_summary")
 
 
 def point_in_time_vendor_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,15 +180,24 @@ def point_in_time_vendor_lookup(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).checks()
+    return _wh(spark, data_dir).check_results()
 
 
 def dq_check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.check_summary(_wh(spark, data_dir).checks())
+    return Q.check_summary(_wh(spark, data_dir).check_results())
 
 
 def rebuild_gold_from_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).published.fact_trips
+    """Write the tables that depend on trips from good trips only, rerun the checks and return the fact."""
+    wh = _wh(spark, data_dir)
+    good = staged(wh.good_trips, "trips_clean")
+    gold = G.GoldTables.build(wh.silver, trips=good)
+    names = ["fact_trips", "fact_daily_zone_summary", "dim_date", "dim_time_block"]
+    stored = run_concurrently({n: (lambda n=n: staged(getattr(gold, n), n)) for n in names})
+    gold = gold.replaced(**stored)
+    for result in wh.check_results(gold, good).collect():
+        log.info("%s: %s (%d)", *(result[c] for c in ("test_name", "status", "result_value")))
+    return gold.fact_trips
 
 
 def quarantine_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,8 +397,12 @@ def _quarantine_every_batch(wh: TripWarehouse) -> DataFrame:
 
 
 def quarantine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined rows of every delivered batch (each run's own rows, reason and rules)."""
-    return _quarantine_every_batch(_wh(spark, data_dir)).select(QP.QUARANTINE_VIEW_COLUMNS)
+    """Write the quarantine of every delivered batch, a partition each, and return the stored rows."""
+    store = P.WarehouseStore(spark, fresh_dir(spark, "quarantine"))
+    rows = _quarantine_every_batch(_wh(spark, data_dir))
+    store.write_quarantines(rows)
+    stored = store.quarantine()
+    return rows if stored is None else stored
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,6 +174,25 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequen
     )
 
 
+def check_results(spark: SparkSession, tables: dict[str, DataFrame], checks: Sequence) -> DataFrame:
+    """Run the checks now and return their results.
+
+    All run together; only if that fails, each runs on its own, so that a
+    check that cannot run gives ERROR and -1 and the others keep their values.
+    """
+    failures = (PySparkException, Py4JJavaError)
+    try:
+        rows = run_checks(spark, tables, checks).collect()
+    except failures:
+        rows = []
+        for check in checks:
+            try:
+                rows += run_checks(spark, tables, [check]).collect()
+            except failures:
+                rows.append((check.name, -1, "ERROR"))
+    return spark.createDataFrame([tuple(r) for r in rows], RESULT_SCHEMA)
+
+
 def fact_checks(cutoff: dt.date = FUTURE_CUTOFF) -> list:
     """The ten named checks over the trip fact, silver trips and the vendor dimension."""
     return [

@@ -1,6 +1,7 @@
 """One-pass estimates over raw deliveries and good trips.
 
-Distinct trips are estimated with HyperLogLog++ (``approx_count_distinct``)
+Distinct trips are estimated with HyperLogLog sketches, which start small and
+grow with their group,
 over a 64-bit hash of the trip key, so repeats and redeliveries collapse
 without a deduplicating shuffle of whole rows; quantiles use Spark's
 Greenwald-Khanna sketch (``percentile_approx``).  Both sketches merge
@@ -16,15 +17,15 @@ from meterwise.functions.columns import utc_date
 from meterwise.operators.dimensions import row_key
 from meterwise.operators.trips import TRIP_KEY
 
-DISTINCT_RSD = 0.01
+DISTINCT_LG_REGISTERS = 14  # a standard error below 1%
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_trips_per_zone_day(typed: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_trips_per_zone_day(typed: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
     """Estimated distinct trip keys per pickup date and zone, from raw typed rows with a complete key."""
     complete = typed.filter(F.greatest(*[F.col(k).isNull() for k in TRIP_KEY]) == F.lit(False))
     return complete.groupBy(utc_date("PICKUP_DATETIME").alias("TRIP_DATE"), "PICKUP_LOCATION_ID").agg(
-        F.approx_count_distinct(row_key(TRIP_KEY), rsd).cast("double").alias("APPROX_TRIPS")
+        F.hll_sketch_estimate(F.hll_sketch_agg(row_key(TRIP_KEY), lg_registers)).cast("double").alias("APPROX_TRIPS")
     )
 
 

@@ -38,9 +38,10 @@ def _read_partitions(spark: SparkSession, path: str, months: list[str]) -> DataF
 
 def _replace_partitions(spark: SparkSession, rows: DataFrame, path: str, staging: str) -> None:
     stage = f"{staging.rstrip('/')}/{uuid.uuid4().hex}"
-    rows.write.partitionBy(MONTH_PART).parquet(stage)
+    rows.write.parquet(stage)
     (
         spark.read.parquet(stage)
+        .hint("rebalance", MONTH_PART)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH_PART)

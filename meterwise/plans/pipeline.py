@@ -115,6 +115,16 @@ class WarehouseStore:
         """Replace batch ``batch_id``'s quarantine (an empty frame empties it)."""
         rows.drop("batch_id").write.mode("overwrite").parquet(f"{self.quarantine_path}/batch_id={batch_id}")
 
+    def write_quarantines(self, rows: DataFrame) -> None:
+        """Replace the quarantine of every batch that has rows here."""
+        (
+            rows.hint("rebalance", "batch_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.quarantine_path)
+        )
+
     def append_dq_log(self, results: DataFrame, batch_id: str | None, run_ts) -> DataFrame:
         """Append stamped check results; earlier rows are never rewritten."""
         stamped = results.withColumns(
@@ -162,7 +172,7 @@ def stage_gold(store: WarehouseStore, gold: G.GoldTables, run_dir: str) -> G.Gol
 
 def _checks(store: WarehouseStore, silver: SilverTables, gold: G.GoldTables) -> DataFrame:
     tables = {"fact_trips": gold.fact_trips, "silver_trips": silver.trips, "dim_vendor": gold.dim_vendor}
-    return Q.run_checks(store.spark, tables, Q.fact_checks(store.cutoff))
+    return Q.check_results(store.spark, tables, Q.fact_checks(store.cutoff))
 
 
 def publishable_trips(store: WarehouseStore, silver_trips: DataFrame) -> DataFrame:
@@ -192,6 +202,29 @@ def _publish(store: WarehouseStore, gold: G.GoldTables, run_id: str) -> None:
     store.serving.reload(paths)
 
 
+def gate_batch(
+    store: WarehouseStore,
+    silver_trips: DataFrame,
+    batch_id: str,
+    run_ts: dt.datetime,
+    folder: str,
+    stop_after: Callable[[str], None] = lambda step: None,
+) -> DataFrame:
+    """Write the batch's quarantine, then its clean table, and return the latter.
+
+    Raises ``BatchRejected`` between the two when the batch has no good trip.
+    """
+    rows = silver_trips.filter(F.col("_batch_id") == batch_id)
+    store.write_quarantine(QP.quarantine_rows(rows, batch_id, run_ts, store.cutoff), batch_id)
+    stop_after("quarantine")
+    good = QP.good_trips(rows, store.cutoff)
+    if good.isEmpty():
+        raise BatchRejected(batch_id)
+    clean = store.stage(good, f"{folder}/trips_clean_{batch_id}")
+    stop_after("clean")
+    return clean
+
+
 def process_batch(
     store: WarehouseStore,
     delivery: DataFrame,
@@ -223,17 +256,7 @@ def process_batch(
     store.append_dq_log(store.spark.createDataFrame(report.checks, Q.RESULT_SCHEMA), batch_id, run_ts)
     stop("dq_log")
 
-    failed = any(status != "PASS" for _, _, status in report.checks)
-    batch_rows = silver.trips.filter(F.col("_batch_id") == batch_id)
-    bad = QP.quarantine_rows(batch_rows, batch_id, run_ts, store.cutoff)
-    store.write_quarantine(bad if failed else bad.limit(0), batch_id)
-    stop("quarantine")
-
-    good = QP.good_trips(batch_rows, store.cutoff)
-    if good.isEmpty():
-        raise BatchRejected(batch_id)
-    good.write.mode("overwrite").parquet(f"{run_dir}/clean/trips_clean_{batch_id}")
-    stop("clean")
+    gate_batch(store, silver.trips, batch_id, run_ts, f"{run_dir}/clean", stop)
 
     gold = stage_gold(store, G.GoldTables.build(silver, trips=publishable_trips(store, silver.trips)), run_dir)
     report.rechecks = [
@@ -247,11 +270,6 @@ def process_batch(
     return report
 
 
-def write_clean_tables(store: WarehouseStore, silver_trips: DataFrame, path: str) -> None:
-    """Every batch's clean table (its good silver trips), one partition per batch, in one job."""
-    QP.good_trips(silver_trips, store.cutoff).write.mode("overwrite").partitionBy("_batch_id").parquet(path)
-
-
 def land_lookups(store: WarehouseStore, lookups: dict[str, DataFrame]) -> None:
     """Replace the five raw lookups (values kept as delivered text)."""
     L.land_lookup_tables(lookups, store.raw_lookups_path)
@@ -274,8 +292,12 @@ def bulk_load(
     """
     land_lookups(store, lookups)
     rows = L.delivered_trip_text(deliveries)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch_id").parquet(
-        store.raw_trips_path
+    (
+        rows.hint("rebalance", "_batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_batch_id")
+        .parquet(store.raw_trips_path)
     )
     raw = store.raw_tables()
     run_id = f"bulk-{uuid.uuid4().hex[:12]}"
@@ -299,10 +321,7 @@ def bulk_load(
     store.append_dq_log(history.select("test_name", "result_value", "status", "batch_id", "run_timestamp"), None,
                         F.col("run_timestamp"))
     # Each failing batch's quarantine: a row that breaks a rule also fails the matching check.
-    bad = QP.quarantine_rows(silver.trips, None, F.col("_loaded_at"), store.cutoff)
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-        store.quarantine_path
-    )
+    store.write_quarantines(QP.quarantine_rows(silver.trips, None, F.col("_loaded_at"), store.cutoff))
     published = publishable_trips(store, silver.trips)
     gold = stage_gold(store, G.GoldTables.build(silver, trips=published), run_dir)
     _publish(store, gold, run_id)

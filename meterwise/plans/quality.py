@@ -16,20 +16,6 @@ from meterwise.functions import columns as C
 from meterwise.operators import quality as Q
 from meterwise.operators.trips import SILVER_COLUMNS, TRIP_KEY
 
-QUARANTINE_VIEW_COLUMNS = [
-    *TRIP_KEY,
-    "PASSENGER_COUNT",
-    "TRIP_DISTANCE",
-    "FARE_AMOUNT",
-    "TOTAL_AMOUNT",
-    "TRIP_DATE",
-    "_batch_id",
-    "quarantine_reason",
-    "failed_rules",
-    "quarantine_timestamp",
-    "batch_id",
-]
-
 
 def flagged(silver: DataFrame, cutoff: dt.date = Q.FUTURE_CUTOFF) -> DataFrame:
     """Silver rows with ``_bad`` and ``failed_rules``."""

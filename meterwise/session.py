@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -88,6 +88,17 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(table: DataFrame, label: str) -> DataFrame:
+    """``table`` written to a new folder of its own and read back.
+
+    Later steps start from the files instead of the plan behind them, and
+    Spark knows the table's size when it picks joins.
+    """
+    path = f"{fresh_dir(table.sparkSession, 'tables')}/{label}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
     """Run independent Spark actions (e.g. writes of separate tables) as concurrent jobs.
 

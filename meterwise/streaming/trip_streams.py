@@ -12,19 +12,21 @@ so a replayed micro-batch cannot double anything.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from meterwise.functions.columns import utc_date
 from meterwise.operators import quality as Q
-from meterwise.operators.trips import RAW_TRIP_COLUMNS, derive_trip_attributes
+from meterwise.operators.trips import derive_trip_attributes
 from meterwise.plans import incremental as I
 from meterwise.plans.silver import typed_trips
-from meterwise.sources.landing import CSV_TEXT_OPTIONS
+from meterwise.sources import landing as L
 
-RAW_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_TRIP_COLUMNS])
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+FILES_AT_ONCE = 16
 
 WINDOW = "15 minutes"
 
@@ -39,35 +41,32 @@ def _run(query_builder, checkpoint: str) -> None:
 # Landing folder -> raw layer.
 
 
-def raw_delivery_stream(spark: SparkSession, landing: str, loaded_at_by_batch: dict[str, dt.datetime]) -> DataFrame:
-    """Delivered CSV files (one folder per batch, canonical header layout) with lineage.
-
-    ``_batch_id`` is the delivery folder's name, ``_loaded_at`` the load time
-    passed in for that batch and ``_source_file`` the full path read.
-    """
-    stamps = F.create_map(*[x for b, t in loaded_at_by_batch.items() for x in (F.lit(b), F.lit(t).cast("timestamp"))])
-    files = (
-        spark.readStream.schema(RAW_TEXT_SCHEMA)
-        .options(**{k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "inferSchema"})
-        .option("maxFilesPerTrigger", 1)
-        .csv(f"{landing.rstrip('/')}/*/")
-    )
-    path = F.col("_metadata.file_path")
-    batch = F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1)
-    return files.select(
-        *RAW_TRIP_COLUMNS,
-        batch.alias("_batch_id"),
-        F.element_at(stamps, batch).alias("_loaded_at"),
-        path.alias("_source_file"),
-    )
+def batch_of_file(path: str) -> str:
+    """The batch id that a delivered file is named after: ``b1`` for ``.../b1.csv`` or ``.../b1.csv.gz``."""
+    return re.sub(r"\.csv(\.\w+)?$", "", path.rsplit("/", 1)[-1])
 
 
 def run_raw_ingest(
     spark: SparkSession, landing: str, raw_root: str, checkpoint: str, loaded_at_by_batch: dict[str, dt.datetime]
 ) -> None:
-    """Append every newly arrived delivery to the raw table (file sink: exactly once)."""
-    stream = raw_delivery_stream(spark, landing, loaded_at_by_batch)
-    _run(stream.writeStream.format("parquet").option("path", raw_root).partitionBy("_batch_id"), checkpoint)
+    """Land every newly arrived CSV file of ``landing`` in the raw table, as the batch it is named after.
+
+    The stream keeps track of the files; each is read by its own header, so
+    deliveries may order, lack or capitalise columns in their own way.  A file
+    replaces its batch's partition, so landing it again after a failure
+    doubles nothing.  Files without rows are passed over.
+    """
+
+    def land(arrived: DataFrame, epoch: int) -> None:
+        for (path,) in arrived.collect():
+            batch_id = batch_of_file(path)
+            try:
+                L.land_trip_batch(L.read_csv_text(spark, path), raw_root, batch_id, loaded_at_by_batch.get(batch_id))
+            except L.EmptyDelivery:
+                continue
+
+    files = spark.readStream.schema(FILE_SCHEMA).format("binaryFile").option("maxFilesPerTrigger", FILES_AT_ONCE)
+    _run(files.load(landing).select("path").writeStream.foreachBatch(land), checkpoint)
 
 
 # Raw rows -> silver upsert and 15-minute window counts.

@@ -49,6 +49,31 @@ def test_all_bad_batch_is_rejected_and_publishes_nothing(spark, small_dir):
     assert stats.bad_rows == stats.total_rows > 0 and stats.good_rows == 0 and stats.bad_pct == 100.0
 
 
+def test_gate_stores_the_good_trips_of_its_batch(spark, small_dir):
+    clean = BR.clean_batch_gate(spark, small_dir)
+    (batch_id,) = {r[0] for r in clean.select("_batch_id").distinct().collect()}
+    wh = W.TripWarehouse.load(spark, small_dir)
+    assert _same(clean, wh.good_trips.filter(F.col("_batch_id") == batch_id))
+
+
+def test_gate_quarantines_a_bad_batch_before_it_names_it(spark, small_dir):
+    store, raw, order = BR.new_warehouse(spark, small_dir, "bad-batch")
+    batch_id, loaded_at = next(b for b in order if b[0].startswith(BR.ACCEPTANCE_PREFIX))
+    silver = W.TripWarehouse(raw).silver.trips
+    with pytest.raises(P.BatchRejected, match=batch_id):
+        P.gate_batch(store, silver, batch_id, loaded_at, store.run_dir("gate"))
+    assert store.quarantine().count() == silver.filter(F.col("_batch_id") == batch_id).count() > 0
+
+
+def test_quarantine_and_clean_trips_make_up_silver(spark, small_dir):
+    wh = W.TripWarehouse.load(spark, small_dir)
+    bad = W.quarantine_batch(spark, small_dir)
+    stamps = ["quarantine_reason", "failed_rules", "quarantine_timestamp", "batch_id"]
+    assert bad.columns == [*wh.silver.trips.columns, *stamps]
+    assert bad.filter("size(failed_rules) = 0 OR batch_id != _batch_id").isEmpty()
+    assert _same(bad.drop(*stamps).unionByName(wh.good_trips), wh.silver.trips)
+
+
 def test_empty_delivery_is_refused(spark, small_dir, tmp_path):
     from meterwise.sources.landing import EmptyDelivery, land_trip_batch
 

@@ -15,11 +15,16 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+# How the stored trip tables are made.
+TABLES = {
+    "silver_trips": lambda wh: wh.silver.trips,
+    "fact_trips": lambda wh: wh.gold.fact_trips,
+    "fact_daily_zone_summary": lambda wh: wh.gold.fact_daily_zone_summary,
+    "published_fact": lambda wh: wh.published.fact_trips,
+}
+
 TRIP_QUERIES = [
-    "silver_trips",
-    "fact_trips",
-    "fact_daily_zone_summary",
-    "rebuild_gold_from_clean",
+    *TABLES,
     "dashboard_kpis",
     "trips_by_borough",
     "top_pickup_zones",
@@ -31,18 +36,19 @@ TRIP_QUERIES = [
 
 @pytest.mark.parametrize("name", TRIP_QUERIES)
 def test_no_nested_loops_or_python(spark, small_dir, name):
-    plan = plan_of(getattr(W, name)(spark, small_dir))
+    table = TABLES[name](W.TripWarehouse.load(spark, small_dir)) if name in TABLES else getattr(W, name)(spark, small_dir)
+    plan = plan_of(table)
     for forbidden in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
         assert forbidden not in plan
 
 
 def test_dedup_limits_before_the_shuffle(spark, small_dir):
-    plan = plan_of(W.silver_trips(spark, small_dir))
+    plan = plan_of(W.TripWarehouse.load(spark, small_dir).silver.trips)
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_fact_dimension_joins_are_broadcast(spark, small_dir):
-    plan = plan_of(W.fact_trips(spark, small_dir))
+    plan = plan_of(W.TripWarehouse.load(spark, small_dir).gold.fact_trips)
     assert plan.count("BroadcastHashJoin") >= 6
     assert "SortMergeJoin" not in plan
 

@@ -77,7 +77,7 @@ def test_load_order_history_equals_checks_rerun_per_batch(spark, small_dir):
     order = P.load_order(raw.trips)
     for batch_id, loaded_at in [order[0], order[5], order[-1]]:
         prefix = W.TripWarehouse(raw.with_trips(raw.trips.filter(F.col("_loaded_at") <= loaded_at)))
-        for name, value, status in prefix.checks().collect():
+        for name, value, status in prefix.check_results().collect():
             assert history[(batch_id, name)] == (value, status)
 
 
@@ -95,3 +95,13 @@ def test_two_empty_tables_have_equal_counts(spark):
     empty = spark.range(0)
     rows = Q.run_checks(spark, {"a": empty, "b": empty}, [Q.CountGapCheck("gap", "a", "b")]).collect()
     assert [tuple(r) for r in rows] == [("gap", 0, "PASS")]
+
+
+def test_a_check_that_fails_while_running_leaves_the_others(spark):
+    trips = spark.createDataFrame([(1,), (None,)], "VENDOR_SK int")
+    checks = [
+        Q.RowCheck("broken", "t", lambda: F.raise_error(F.lit("no value")).cast("boolean")),
+        Q.RowCheck("no_null", "t", lambda: F.col("VENDOR_SK").isNull()),
+    ]
+    results = [tuple(r) for r in Q.check_results(spark, {"t": trips}, checks).collect()]
+    assert results == [("broken", -1, "ERROR"), ("no_null", 1, "FAIL")]

@@ -1,5 +1,6 @@
 """Streaming and incremental jobs converge to the batch results, across restarts."""
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from meterwise.plans import incremental as I
 from meterwise.plans import pipeline as P
 from meterwise.plans.silver import silver_trips
 from meterwise.session import shared_dir
+from meterwise.sources import landing as L
 from meterwise.sources.tables import RawTables
 from meterwise.streaming import trip_streams as TS
 
@@ -65,3 +67,21 @@ def test_silver_merge_is_idempotent_and_equals_rebuild(spark, small_dir):
         I.merge_into_silver(spark, f"{root}/silver", rows, f"{root}/_stage")
         I.merge_into_silver(spark, f"{root}/silver", rows, f"{root}/_stage")
     assert _same(I.read_partitioned(spark, f"{root}/silver"), W.silver_trips(spark, small_dir))
+
+
+def test_raw_ingest_reads_each_file_by_its_header(spark, tmp_path):
+    # Made-up deliveries: columns in another order and case, columns missing, and a file without rows.
+    landing, raw, progress = tmp_path / "landing", str(tmp_path / "raw"), str(tmp_path / "progress")
+    landing.mkdir()
+    stamps = {"b1": dt.datetime(2020, 1, 1), "007": dt.datetime(2020, 1, 2)}
+    (landing / "b1.csv").write_text("fare_amount,VENDOR_ID\n7.5,1\n7.5,1\n")
+    TS.run_raw_ingest(spark, str(landing), raw, progress, stamps)
+    (landing / "007.csv").write_text("VENDOR_ID,EXTRA\n2, 0\n")
+    (landing / "none.csv").write_text("VENDOR_ID\n")
+    TS.run_raw_ingest(spark, str(landing), raw, progress, stamps)
+    TS.run_raw_ingest(spark, str(landing), raw, progress, stamps)
+    rows = L.read_raw_trips(spark, raw).select("VENDOR_ID", "FARE_AMOUNT", "EXTRA", "_batch_id", "_loaded_at").collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("1", "7.5", None, "b1", stamps["b1"]), ("1", "7.5", None, "b1", stamps["b1"]),
+        ("2", None, " 0", "007", stamps["007"]),
+    ]
