@@ -30,8 +30,9 @@ def rank_lines(folder: str | None = None) -> bytes:
 
 
 def pack_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokenise all documents and pack them into sequences of at most 2048 tokens."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"), rank_lines())
+    """Tokenise all documents and pack them into sequences of at most 2048 tokens; a digest of each piece's ids."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), rank_lines())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ between partitions and packed again.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,21 +27,23 @@ END_ID = 0
 PIECES_PER_TASK = 50_000
 ROUNDS = 6
 
-PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = "piece_key long, piece int, start long, length long, ids binary"
 
 
 def token_pieces(documents: DataFrame, rank_lines: bytes, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise ``text`` and cut each document's ids, closed by ``END_ID``, into pieces that fit a sequence.
 
-    Returns one row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (ids
-    of the document before it), ``length`` and ``ids_crc32`` (over its ids as
-    little-endian 32-bit integers).  Only a document longer than a sequence is
-    cut; its first piece takes the remainder, the others are full.  A NULL or
-    empty text is one piece with the end id alone.  A NULL ``doc_id`` stays.
+    Returns one row per piece: ``doc_id``, ``piece_key`` (unique in the table,
+    also among repeated rows), ``piece`` (from 0), ``start`` (ids of the document
+    before it), ``length`` and ``ids`` (little-endian 32-bit integers).  Only a
+    document longer than a sequence is cut; its first piece takes the remainder,
+    the others are full.  A NULL or empty text is one piece with the end id
+    alone.  A NULL ``doc_id`` stays.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(rank_lines)
+        key = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, texts in text_slices(batch.column("text")):
                 ids, at = encoder.text_ids(texts)
@@ -55,14 +56,15 @@ def token_pieces(documents: DataFrame, rank_lines: bytes, capacity: int = SEQUEN
                 head = (totals - (pieces - 1) * capacity)[row]
                 start = np.where(piece == 0, 0, head + (piece - 1) * capacity)
                 length = np.where(piece == 0, head, capacity)
-                body = memoryview(ids).cast("B")
-                begin = 4 * (at[row] + start)
-                sums = [zlib.crc32(body[a:b]) for a, b in zip(begin.tolist(), (begin + 4 * length).tolist(), strict=True)]
+                # The pieces follow each other without gaps, as their ids do.
+                borders = np.append(4 * (at[row] + start), ids.nbytes).astype(np.int32)
+                body = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(borders), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(first + row)), pa.array(piece, pa.int32()),
-                     pa.array(start), pa.array(length), pa.array(sums, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                    [batch.column("doc_id").take(pa.array(first + row)), pa.array(key + np.arange(len(row))),
+                     pa.array(piece, pa.int32()), pa.array(start), pa.array(length), body],
+                    ["doc_id", "piece_key", "piece", "start", "length", "ids"],
                 )
+                key += len(row)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return short_batches(documents).select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, {PIECE_COLUMNS}")
@@ -167,8 +169,13 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFr
 
 
 def pack_documents(documents: DataFrame, rank_lines: bytes, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenise and pack whole documents; one row per piece with its place in a sequence."""
+    """Tokenise and pack whole documents; one row per piece with its ``ids`` and its place in a sequence.
+
+    Packing moves lengths only; the ids join their places once, at the end.
+    """
     spark = documents.sparkSession
     path = fresh_dir(spark, "pieces")
-    token_pieces(documents, rank_lines, capacity).write.parquet(path)
-    return pack_sequences(spark.read.parquet(path), capacity)
+    token_pieces(documents, rank_lines, capacity).write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.parquet(path)
+    placed = pack_sequences(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("piece_key", "ids"), "piece_key").drop("piece_key")

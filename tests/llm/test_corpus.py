@@ -88,11 +88,13 @@ def test_packing_keeps_every_id_and_meets_the_bound(documents, nothing, rows, en
         ids = np.array([*encoding.encode_ordinary(text or ""), packing.END_ID], "<u4")
         own = pieces[pieces.doc_id == i]
         assert own.length.sum() == len(ids) and (own.start == own.length.cumsum() - own.length).all()
-        assert [zlib.crc32(ids[s : s + n].tobytes()) for s, n in zip(own.start, own.length, strict=True)] == own.ids_crc32.tolist()
+        assert [ids[s : s + n].tobytes() for s, n in zip(own.start, own.length, strict=True)] == [bytes(x) for x in own.ids]
     placed = pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id").length
     assert (placed.cumsum() - pieces.length).sort_index().eq(pieces.offset.sort_index()).all() and placed.sum().max() <= 2048
     assert placed.ngroups == packing.fewest_sequences(pieces.length.to_numpy(), 2048)
     assert packing.pack_documents(nothing, rank_lines()).count() == 0
+    twice = packing.pack_documents(documents.where("doc_id < 20").unionByName(documents.where("doc_id < 20")), rank_lines())
+    assert twice.count() == 2 * twice.select("doc_id", "piece").distinct().count()
 
 
 def test_simhash_groups_equal_brute_force(documents, nothing, rows):
