@@ -51,6 +51,14 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def _covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
+    """Whether the spans together hold every character from ``start`` to ``end``."""
+    for _, first, last in sorted(spans, key=lambda span: span[1]):
+        if first <= start:
+            start = max(start, last)
+    return start >= end
+
+
 def _transitions(strings: list[str]) -> np.ndarray:
     """How often each character follows each other one, borders included."""
     codes = _CLASS[np.frombuffer("\n".join(["", *strings, ""]).encode("latin-1", "replace"), np.uint8)]
@@ -69,12 +77,16 @@ class RandomStrings:
         return float(self.ratio[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
 
     def find(self, text: str) -> list[tuple[str, int, int]]:
-        """All spans by start, then kind.  Random strings inside a known secret are not reported again."""
+        """All spans by start, then kind.
+
+        Random strings that known secrets cover are not reported again; one
+        that goes on beyond them is, as a whole.
+        """
         known = known_secrets(text)
         more = [
             ("random", *m.span())
             for m in CANDIDATE.finditer(text)
-            if self.log_ratio(m[0]) >= MIN_LOG_RATIO and not any(s < m.end() and m.start() < e for _, s, e in known)
+            if self.log_ratio(m[0]) >= MIN_LOG_RATIO and not _covered(*m.span(), known)
         ]
         return sorted(known + more, key=lambda span: (span[1], KINDS.index(span[0])))
 

@@ -184,13 +184,14 @@ def test_languages_from_text_declaration_and_host(spark, nothing):
 def test_secrets_are_found_and_redacted(spark, nothing):
     # Made-up credentials; none of them opens anything.
     digest = hashlib.sha1(b"made up").hexdigest()
-    texts = [f'é token = "{digest}" end', "AKIA" + "Q7" * 8, "password: short", None, "", "configuration_loader transformations identifier_names " * 50, f"key {digest.upper()} end"]
+    texts = [f'é token = "{digest}" end', "AKIA" + "Q7" * 8, "password: short", None, "", "configuration_loader transformations identifier_names " * 50, f"key {digest.upper()} end", f"key {digest[:16]}-qZxKvWjTqXgPzRkB end"]
     documents = spark.createDataFrame([(i, t, "", "", 0, "", "") for i, t in enumerate(texts)], DOCUMENTS)
     model = fit_random_strings(documents)
     got = {r.doc_id: r for r in documents.select("doc_id", secret_spans(model).alias("found"), redacted(model).alias("clean")).collect()}
     spans = {i: [tuple(s) for s in r.found] for i, r in got.items()}
     assert spans[0] == [("assign", 2, 51), ("hex", 11, 51)] and spans[1] == [("access", 0, 20)]
     assert spans[2] == spans[3] == spans[4] == spans[5] == [] and spans[6] == [("random", 4, 44)]
+    assert spans[7] == [("hex", 4, 20), ("random", 4, 37)] and got[7].clean == "key [secret] end"
     assert got[0].clean == 'é [secret]" end' and got[3].clean is None and got[5].clean == texts[5]
     assert nothing.select(secret_spans(fit_random_strings(nothing))).count() == 0
 
