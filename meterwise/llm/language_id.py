@@ -4,6 +4,7 @@ The text gives likelihoods from its character triples.  The language that the
 record declares speaks for itself with a stated reliability.  The host it comes
 from has a prior: the languages found there, smoothed by those of its address
 suffix, which are smoothed by those of all records.  Bayes' rule joins them.
+One more candidate stands for every language that was never declared.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from meterwise.llm.text import NON_LETTERS, WHITE_SPACE, range_sums, short_batch
 from meterwise.session import fresh_dir
 
 BUCKETS = 1 << 16
-MAX_LANGUAGES = 64
 ROWS_PER_LANGUAGE = 500
 DECLARED_RIGHT = 0.95
 SMOOTHING = 20.0
 MIN_PROBABILITY = 0.5
+UNKNOWN = "und"
 
 
 _LETTERS = ~NON_LETTERS
@@ -49,6 +50,12 @@ def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return code[keep].astype(np.int64), kept[np.minimum(offsets, len(keep))]
 
 
+def language_code(declared: Column) -> Column:
+    """The lower-case language of a declared tag such as ``zh-CN`` or ``PT``; NULL if it names none."""
+    code = F.regexp_extract(F.lower(F.trim(declared)), "^([a-z]{2,3})(?:[-_].*)?$", 1)
+    return F.when(~code.isin("", UNKNOWN), code)
+
+
 def _has_letters(texts: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(texts)
     return range_sums(_LETTERS[data], offsets) > 0
@@ -56,7 +63,7 @@ def _has_letters(texts: pa.Array) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Log-probability of each triple in each language."""
+    """Log-probability of each triple in each language; the last one is ``UNKNOWN``."""
 
     languages: list[str]
     table: np.ndarray
@@ -79,41 +86,49 @@ class LanguageModel:
 def fit_languages(documents: DataFrame, label: str = "lang") -> LanguageModel:
     """Learn the triples of each declared language from a bounded sample of documents.
 
-    Takes the ``MAX_LANGUAGES`` most frequent two- and three-letter codes and
-    ``ROWS_PER_LANGUAGE`` documents of each, chosen by the hash of ``doc_id``.
+    Takes ``ROWS_PER_LANGUAGE`` documents of every language, chosen by the hash
+    of ``doc_id``.  The unknown language has half its triples from all languages
+    together and half evenly from everywhere.  It also smooths the others, so a
+    language beats it only by triples that were seen in that language.
     """
-    coded = short_batches(documents).where(F.col(label).rlike("^[a-z]{2,3}$")).select("doc_id", F.col(label).alias("_language"))
-    counts = coded.groupBy("_language").count().orderBy(F.desc("count"), "_language").limit(MAX_LANGUAGES).collect()
+    coded = short_batches(documents).select("doc_id", language_code(F.col(label)).alias("_language")).where("_language is not null")
+    counts = coded.groupBy("_language").count().collect()
     languages = sorted(name for name, _ in counts)
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS), np.float32))
+    places = {name: place for place, name in enumerate(languages)}
     # About twice the rows needed go on to the exact choice, however many documents a language has.
     twice = F.create_map(*[F.lit(x) for name, n in counts for x in (name, 2 * ROWS_PER_LANGUAGE / n)])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     order = Window.partitionBy("_language").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        coded.where(F.col("_language").isin(languages) & (drawn < twice[F.col("_language")]))
+        coded.where(drawn < twice[F.col("_language")])
         .withColumn("_turn", F.row_number().over(order))
         .where(F.col("_turn") <= ROWS_PER_LANGUAGE)
         .drop("_turn")
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), BUCKETS), np.int64)
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            place = np.array([languages.index(x) for x in batch.column("_language").to_pylist()], np.int64)
+            place = np.array([places[x] for x in batch.column("_language").to_pylist()], np.int64)
             for first, part in text_slices(batch.column("text")):
                 triples, borders = _triples(part)
                 own = np.repeat(place[first : first + len(part)], np.diff(borders))
-                totals += np.bincount(own * BUCKETS + triples, minlength=totals.size).reshape(totals.shape)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(languages))), pa.array([t.tobytes() for t in totals], pa.binary())], ["place", "counts"])
+                for one in np.unique(own).tolist():
+                    totals[one] = totals.get(one, 0) + np.bincount(triples[own == one], minlength=BUCKETS)
+        for one, counts in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([one]), pa.array([counts.tobytes()], pa.binary())], ["place", "counts"])
 
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("_language", "text")
-    totals = np.zeros((len(languages), BUCKETS))
+    totals = np.zeros((len(languages) + 1, BUCKETS))
     for place, counts in sample.repartition(1).mapInArrow(count, "place long, counts binary").collect():
         totals[place] += np.frombuffer(bytes(counts), np.int64)
-    totals += 0.5
-    return LanguageModel(languages, np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32))
+    together = totals.sum(axis=0)
+    unknown = (together / max(together.sum(), 1) + 1 / BUCKETS) / 2
+    # The more different triples a sample still shows, the more of the language is unseen.
+    totals += ((totals > 0).sum(axis=1, keepdims=True) + 1) * unknown
+    return LanguageModel([*languages, UNKNOWN], np.log(totals / totals.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
 def _normalised(logs: Column) -> Column:
@@ -136,21 +151,21 @@ def _smoothed(counts: str, prior: Column) -> Column:
 def identify_languages(records: DataFrame, model: LanguageModel, text: Column, declared: Column, host: Column) -> DataFrame:
     """Add ``language``, its ``probability`` and ``accepted`` to every record.
 
-    A record without letters has the language ``und`` and is not accepted, nor
-    is one whose best language stays under ``MIN_PROBABILITY``.  A declared
-    language that the model does not know, or none, is no evidence; a NULL host
-    has the prior of all records.  Columns of these names are replaced.
+    A record without letters, or in a language that the model does not know, has
+    the language ``und`` and is not accepted, nor is one whose best language
+    stays under ``MIN_PROBABILITY``.  A declared language that the model does not
+    know speaks for the unknown one; none is no evidence.  A NULL host has the
+    prior of all records.  Columns of these names are replaced.
     """
     places = len(model.languages)
     if not places:
-        return records.withColumns({"language": F.lit("und"), "probability": F.lit(0.0), "accepted": F.lit(False)})
+        return records.withColumns({"language": F.lit(UNKNOWN), "probability": F.lit(0.0), "accepted": F.lit(False)})
     names = F.array(*map(F.lit, model.languages))
     likely = F.arrow_udf(model.log_likelihoods, "array<double>")(text)
     wrong = (1 - DECLARED_RIGHT) / max(places - 1, 1)
-    code = F.lower(F.substring_index(declared, "-", 1))
-    speaks = F.transform(
-        names, lambda n: F.when(F.array_contains(names, code), F.when(n == code, np.log(DECLARED_RIGHT)).otherwise(np.log(wrong))).otherwise(0.0)
-    )
+    code = language_code(declared)
+    code = F.when(F.array_contains(names, code), code).when(code.isNotNull(), UNKNOWN)
+    speaks = F.transform(names, lambda n: F.when(code.isNull(), 0.0).when(n == code, np.log(DECLARED_RIGHT)).otherwise(np.log(wrong)))
     read = records.withColumns({"_host": host, "_likely": likely, "_speaks": speaks})
     read = read.withColumn("_logs", F.zip_with("_likely", "_speaks", lambda a, b: a + b)).drop("_likely", "_speaks")
 
@@ -175,10 +190,11 @@ def identify_languages(records: DataFrame, model: LanguageModel, text: Column, d
     fused = F.zip_with("_logs", F.coalesce("_prior", overall), lambda a, b: a + F.log(b))
     judged = read.join(priors, "_host", "left").withColumn("_share", _normalised(fused))
     best = F.array_max("_share")
+    found = F.coalesce(F.element_at(names, F.array_position("_share", best).cast("int")), F.lit(UNKNOWN))
     return judged.withColumns({
-        "language": F.when(best.isNull(), "und").otherwise(F.element_at(names, F.array_position("_share", best).cast("int"))),
+        "language": found,
         "probability": F.coalesce(best, F.lit(0.0)),
-        "accepted": F.coalesce(best >= MIN_PROBABILITY, F.lit(False)),
+        "accepted": F.coalesce((best >= MIN_PROBABILITY) & (found != UNKNOWN), F.lit(False)),
     }).drop("_host", "_logs", "_prior", "_share")
 
 

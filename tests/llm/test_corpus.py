@@ -181,6 +181,19 @@ def test_languages_from_text_declaration_and_host(spark, nothing):
     assert identify_languages(nothing, fit_languages(nothing), F.col("text"), F.col("lang"), F.col("source")).count() == 0
 
 
+def test_every_declared_language_is_learnt_and_others_stay_unknown(spark):
+    """Made-up languages, each with letters and words of its own."""
+    rng = random.Random(6)
+    names = [f"{a}{b}" for a in "abcdefg" for b in "hijklmnopqr"]
+    words = {n: ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(12)] for n in [*names, "zh", "pt", None]}
+    tags = {"zh": "zh-CN", "pt": "PT"}
+    rows = [(i, " ".join(rng.choice(words[n]) for _ in range(60)), tags.get(n, n), "h.org", 1, n, "") for i, n in enumerate([*words] * 6)]
+    documents = spark.createDataFrame(rows, DOCUMENTS)
+    model = fit_languages(documents)
+    found = identify_languages(documents, model, F.col("text"), F.lit(None).cast("string"), F.col("source")).collect()
+    assert len(words) > 65 and {(r.component or "und", r.language, r.accepted) for r in found} == {(n or "und", n or "und", n is not None) for n in words}
+
+
 def test_secrets_are_found_and_redacted(spark, nothing):
     # Made-up credentials; none of them opens anything.
     digest = hashlib.sha1(b"made up").hexdigest()
