@@ -18,9 +18,13 @@ from meterwise.llm.secret_scan import fit_random_strings, secret_spans
 from meterwise.llm.simhash import near_duplicates
 from meterwise.llm.topk import nearest_vectors
 from meterwise.llm.toxicity import fit_toxicity, toxicity
+from meterwise.llm.vectors import usable
+from meterwise.llm.whitening import fit_whitening, whitened_vectors
+from meterwise.llm.word_bpe import decode_by_piece, encode_by_word
 from meterwise.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 GOOD_QUALITY = 0.3
 
 
@@ -121,3 +125,22 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, learnt from nine tenths of them."""
     return score_texts(read_table(spark, data_dir, "documents"))
+
+
+def encode_and_decode_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode all documents with the word tokenizer; digests of the ids and of the decoded texts."""
+    definition = Path(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER).read_text()
+    coded = decode_by_piece(encode_by_word(read_table(spark, data_dir, "documents"), definition), definition)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings, counted in steps of 1/64, on their 32 strongest whitened components."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    steps = vectors.withColumn("embedding", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000))
+    return whitened_vectors(steps.where(usable("embedding")), fit_whitening(steps))
