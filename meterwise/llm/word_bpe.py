@@ -21,14 +21,16 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meterwise.llm.pretokens import gather_ranges
-from meterwise.llm.text import text_bytes, text_slices
+from meterwise.llm.text import span_hashes, text_bytes, text_slices
 
 #: Text bytes of a chunk (or one longer text): what a task holds at a time.
-CHUNK_BYTES = 16_000_000
+CHUNK_BYTES = 4_000_000
+#: Decoded texts are several times as long as their ids, so a task hands on this many at a time.
+DECODED_ROWS = 200
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.DictionaryArray, np.ndarray]]:
@@ -49,22 +51,44 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
             ordinal += 1
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk, _, words, _ in _chunks(batches):
-        count = len(words.dictionary)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(count, chunk)), pa.array(np.arange(count, dtype=np.int32)), words.dictionary],
-            ["chunk", "number", "word"],
-        )
+def _packed(values: np.ndarray) -> bytes:
+    """Integers below 2**32 as compressed byte planes."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
+def _distinct_words(shares: int):
+    """Per chunk and share of the corpus's words: the chunk's distinct words in it, with their numbers."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, _, words, _ in _chunks(batches):
+            data, at = text_bytes(words.dictionary)
+            share = (span_hashes(data, at[:-1], at[1:]) % np.uint64(shares)).astype(np.int32)
+            order = np.argsort(share, kind="stable")
+            sorted_words, cuts = words.dictionary.take(pa.array(order)), np.flatnonzero(np.diff(share[order])) + 1
+            rows = []
+            for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(order)], strict=True):
+                # Words hold no white space, so a space keeps them apart.
+                joined = " ".join(sorted_words.slice(start, stop - start).to_pylist())
+                numbers = _packed(np.diff(order[start:stop], prepend=0))
+                rows.append({"share": int(share[order[start]]), "chunk": chunk, "numbers": numbers,
+                             "words": zstandard.compress(joined.encode(), 3)})
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
+                [("share", pa.int32()), ("chunk", pa.int64()), ("numbers", pa.binary()), ("words", pa.binary())]))
+
+    return split
 
 
 def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per chunk: its documents, how many words each has, and the numbers of the words in order."""
     for chunk, keys, words, borders in _chunks(batches):
-        planes = words.indices.to_numpy().astype("<u4").view(np.uint8).reshape(-1, 4).T
         lists = [pa.ListArray.from_arrays(pa.array([0, len(keys)], pa.int32()), x) for x in (keys, pa.array(np.diff(borders)))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([chunk]), *lists, pa.array([zstandard.compress(planes.tobytes(), 3)])],
+            [pa.array([chunk]), *lists, pa.array([_packed(words.indices.to_numpy())])],
             ["chunk", "keys", "counts", "numbers"],
         )
 
@@ -82,22 +106,24 @@ def _tokenizer(definition: str):
 
 
 def _encode_words(definition: str):
-    """Replace words by their ids.  Rows come sorted by word, so that equal ones are encoded once."""
+    """Replace words by their ids.  Rows come by share, whose distinct words are kept and encoded once."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, last, last_ids = _tokenizer(definition), None, b""
+        tokenizer, share, known = _tokenizer(definition), None, {}
         for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            known = [last_ids] if distinct[:1] == [last] else []
-            encoded = tokenizer.encode_batch_fast(distinct[len(known) :], add_special_tokens=False)
-            ids = known + [np.array(e.ids, "<u4").tobytes() for e in encoded]
-            if distinct:
-                last, last_ids = distinct[-1], ids[-1]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("chunk"), batch.column("number"), pa.array(ids, pa.binary()).take(words.indices)],
-                ["chunk", "number", "ids"],
-            )
+            for row in batch.to_pylist():
+                if row["share"] != share:
+                    share, known = row["share"], {}
+                words = zstandard.decompress(row["words"]).decode().split(" ")
+                new = [word for word in words if word not in known]
+                for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+                    known[word] = np.array(found.ids, "<u4").tobytes()
+                ids = [known[word] for word in words]
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+                yield pa.RecordBatch.from_pylist([{
+                    "chunk": row["chunk"], "numbers": row["numbers"], "sizes": _packed(sizes),
+                    "ids": _packed(np.frombuffer(b"".join(ids), "<u4")),
+                }], schema=pa.schema([("chunk", pa.int64()), ("numbers", pa.binary()), ("sizes", pa.binary()), ("ids", pa.binary())]))
 
     return encode
 
@@ -106,16 +132,16 @@ def _in_place(key_type: pa.DataType):
     """Put a chunk's ids where its words stand."""
 
     def place(positions: pa.Table, words: pa.Table) -> pa.Table:
-        if not len(positions):
+        if not len(positions) or not len(words):
             raise RuntimeError("the corpus changed between two readings: write it to a table first")
-        ids = words.column("ids").combine_chunks()
-        body, at = text_bytes(ids)
-        body, at = body.view("<u4"), at // 4
-        order = np.argsort(words.column("number").to_numpy())
-        starts, sizes = at[:-1][order], np.diff(at)[order]
+        parts = words.select(["numbers", "sizes", "ids"]).to_pylist()
+        number = np.concatenate([np.cumsum(_unpacked(p["numbers"]), dtype=np.int64) for p in parts])
+        sizes = np.concatenate([_unpacked(p["sizes"]).astype(np.int64) for p in parts])
+        body = np.concatenate([_unpacked(p["ids"]) for p in parts])
+        order = np.argsort(number)
+        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
         row = positions.to_pylist()[0]
-        planes = np.frombuffer(zstandard.decompress(row["numbers"]), np.uint8).reshape(4, -1)
-        numbers = np.ascontiguousarray(planes.T).view("<u4").ravel()
+        numbers = _unpacked(row["numbers"])
         if len(numbers) and int(numbers.max()) >= len(order):
             raise RuntimeError("the corpus changed between two readings: write it to a table first")
         found = gather_ranges(body, starts[numbers], sizes[numbers])
@@ -138,10 +164,11 @@ def encode_by_word(documents: DataFrame, definition: str) -> DataFrame:
     their own.  The corpus is read twice and must be the same both times, as a
     stored table is.
     """
+    shares = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select("doc_id", "text")
-    words = texts.mapInArrow(_distinct_words, "chunk long, number int, word string")
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_words(definition), "chunk long, number int, ids binary"
+    words = texts.mapInArrow(_distinct_words(shares), "share int, chunk long, numbers binary, words binary")
+    ids = words.repartition(shares, "share").sortWithinPartitions("share").mapInArrow(
+        _encode_words(definition), "chunk long, numbers binary, sizes binary, ids binary"
     )
     key = documents.schema["doc_id"].dataType
     positions = texts.mapInArrow(
@@ -173,12 +200,14 @@ def decode_by_piece(encoded: DataFrame, definition: str) -> DataFrame:
     if json.loads(definition).get("decoder") is not None:
         raise ValueError("this tokenizer joins its pieces by rules of its own")
 
-    def decode(ids: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         body, starts, sizes = _pieces(definition)
-        out = []
-        for one in ids:
-            own = np.frombuffer(one.as_py() or b"", "<u4")
-            out.append(gather_ranges(body, starts[own], sizes[own])[1:].tobytes())
-        return pa.array(out, pa.binary()).cast(pa.string())
-
-    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
+        for batch in batches:
+            for first in range(0, len(batch), DECODED_ROWS):
+                rows, out = batch.slice(first, DECODED_ROWS), []
+                for one in rows.column("ids"):
+                    own = np.frombuffer(one.as_py() or b"", "<u4")
+                    out.append(gather_ranges(body, starts[own], sizes[own])[1:].tobytes())
+                yield rows.append_column("decoded", pa.array(out, pa.binary()).cast(pa.string()))
+
+    return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
