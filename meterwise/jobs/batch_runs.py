@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.operators import quality as Q
 from meterwise.plans import gold as G
+from meterwise.plans import months as M
 from meterwise.plans import pipeline as P
 from meterwise.plans import quality as QP
 from meterwise.plans.audits import MONTHLY_BATCH
-from meterwise.plans.silver import SilverTables
+from meterwise.plans.silver import SilverTables, delivered_trips
 from meterwise.session import fresh_dir
 from meterwise.sources import export as X
 from meterwise.sources.tables import RawTables
+from meterwise.sources.versions import TableVersions
 
+VERSIONS_KEPT = 3
 ACCEPTANCE_PREFIX = "batch_acceptance_test_"
 
 
@@ -71,13 +76,68 @@ def process_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.published_fact()
 
 
-def backfill_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process every delivered batch one by one in load order from an empty warehouse."""
-    store, raw, _ = new_warehouse(spark, data_dir, "backfill")
+def backfilled(spark: SparkSession, data_dir: str, label: str) -> tuple[P.WarehouseStore, RawTables]:
+    """A warehouse on which every delivered batch was processed one by one."""
+    store, raw, _ = new_warehouse(spark, data_dir, label)
     P.backfill(store, raw.trips, lookup_tables(raw))
+    return store, raw
+
+
+def loaded(spark: SparkSession, data_dir: str, label: str) -> tuple[P.WarehouseStore, RawTables, list]:
+    """A warehouse that holds every delivered batch, loaded in bulk: the same tables, published once."""
+    store, raw, order = new_warehouse(spark, data_dir, label)
+    P.bulk_load(store, raw.trips, lookup_tables(raw))
+    return store, raw, order
+
+
+def serving_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that processing all batches one by one has published."""
+    return backfilled(spark, data_dir, "history")[0].gold.history().drop("AVAILABLE")
+
+
+def expire_serving_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the three newest versions of the served tables and delete what only older ones use."""
+    store, _ = backfilled(spark, data_dir, "expire")
+    store.gold.expire(VERSIONS_KEPT)
+    return store.gold.history().select("VERSION", "BATCH_ID", "AVAILABLE")
+
+
+def restore_serving_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve again what the middle one of the published batches had published."""
+    store, _ = backfilled(spark, data_dir, "restore")
+    published = [r.BATCH_ID for r in store.gold.history().orderBy("VERSION").collect()]
+    batch_id = published[len(published) // 2]
+    at = dt.datetime.now(dt.timezone.utc)
+    store.gold.restore(batch_id, P.new_run_id(batch_id, at), at)
+    return store.published_fact()
+
+
+def incremental_gold_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact months that each batch exported, with their rows at that time."""
+    store, _ = backfilled(spark, data_dir, "export")
+    return X.exported_months(spark, store.export_path)
+
+
+def withdraw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the latest monthly batch back out of a warehouse that holds every batch."""
+    store, _, order = loaded(spark, data_dir, "withdraw")
+    batch_id, loaded_at = latest_monthly_batch(order)
+    P.withdraw_batch(store, batch_id, loaded_at)
     return store.published_fact()
 
 
+def requarantine_with_new_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every trip again after later dates were allowed and long distances were not."""
+    store, _, order = loaded(spark, data_dir, "limits")
+    changed = P.apply_limits(store, dt.date(2025, 12, 31), 50, order[-1][1])
+    return changed
+
+
+def backfill_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process every delivered batch one by one in load order from an empty warehouse."""
+    return backfilled(spark, data_dir, "backfill")[0].published_fact()
+
+
 def rerun_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the latest monthly batch again after it was processed; the published fact is unchanged."""
     store, raw, order = new_warehouse(spark, data_dir, "rerun")
@@ -119,7 +179,7 @@ def reject_all_bad_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         raise RuntimeError(f"acceptance batch {batch_id} was not rejected")
     silver = SilverTables.build(store.raw_tables()).trips
-    return QP.quarantine_stats(silver, batch_id, store.cutoff)
+    return QP.quarantine_stats(silver, batch_id)
 
 
 def replay_batch(store: P.WarehouseStore, corrected: DataFrame, batch_id: str, loaded_at: dt.datetime) -> DataFrame:
@@ -179,24 +239,39 @@ def reload_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.reload(paths)
 
 
-def derived_rows(raw_batch: DataFrame) -> DataFrame:
-    """Conformed, typed and derived rows of one delivery (not yet deduplicated)."""
-    from meterwise.operators.trips import derive_trip_attributes
-    from meterwise.plans.silver import typed_trips
-
-    return derive_trip_attributes(typed_trips(raw_batch))
-
-
 def silver_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every batch, in load order, into a month-partitioned silver table by trip key."""
-    from meterwise.plans import incremental as I
-
-    root = fresh_dir(spark, "silver-merge")
-    silver_path, staging = f"{root}/silver_trips", f"{root}/_staging"
+    """Merge every batch, in load order, into silver by trip key; only months where a trip is taken over are rewritten."""
+    silver = TableVersions(spark, f"{fresh_dir(spark, 'silver-merge')}/silver")
     raw = RawTables.load(spark, data_dir)
-    for batch_id, _ in P.load_order(raw.trips):
-        I.merge_into_silver(spark, silver_path, derived_rows(batch_rows(raw, batch_id)), staging)
-    return I.read_partitioned(spark, silver_path)
+    for batch_id, loaded_at in P.load_order(raw.trips):
+        change = M.merge_new_batch(silver, delivered_trips(batch_rows(raw, batch_id)))
+        silver.publish(change.parts, batch_id, batch_id, loaded_at)
+    return silver.table(M.TRIPS)
+
+
+def hold_publish_on_broken_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a batch while one check cannot run, then again with working checks; the logged results of both runs."""
+    store, raw, order = new_warehouse(spark, data_dir, "hold")
+    trips = SilverTables.build(raw).trips
+    good = {r[0] for r in QP.good_trips(trips).select("_batch_id").distinct().collect()}
+    batch_id, loaded_at = [b for b in order if b[0] in good][-1]
+    preload(store, raw, loaded_at, inclusive=False)
+    broken = "dim_vendor_scd2_has_current"
+    checks = [
+        replace(c, measure=lambda: F.sum("NO_SUCH_COLUMN")) if c.name == broken else c for c in Q.fact_checks()
+    ]
+    out = None
+    for number, chosen in ((1, checks), (2, None)):
+        at = loaded_at + dt.timedelta(hours=number)
+        try:
+            published = P.process_batch(store, batch_rows(raw, batch_id), batch_id, loaded_at, at, checks=chosen).published
+        except P.CheckBroken:
+            published = False
+        rows = store.dq_log().filter((F.col("batch_id") == batch_id) & (F.col("run_timestamp") == F.lit(at))).select(
+            F.lit(number).alias("RUN_NO"), "batch_id", "test_name", "result_value", "status", F.lit(published).alias("PUBLISHED")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +294,7 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     payment = G.dim_payment_type(lookups.payment_types)
     seen_blocks: list | None = None
     for batch_id, _ in P.load_order(raw.trips):
-        months = I.merge_into_silver(spark, silver_path, derived_rows(batch_rows(raw, batch_id)), staging)
+        months = I.merge_into_silver(spark, silver_path, delivered_trips(batch_rows(raw, batch_id)), staging)
         silver = spark.read.parquet(silver_path)
         good = QP.good_trips(silver)
         blocks = G.dim_time_block(good)

@@ -158,8 +158,14 @@ def dim_time_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(_wh(spark, data_dir).gold.dim_time_block, "dim_time_block")
 
 
+def _stored_fact(gold: G.GoldTables, trips: DataFrame) -> DataFrame:
+    """The fact of ``trips``, written so that no two rows share a key."""
+    return G.with_unique_keys(trips, lambda moved: staged(gold.facts_of(trips, moved), "fact_trips"), lambda stored: stored)
+
+
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staged(_wh(spark, data_dir).gold.fact_trips, "fact_trips")
+    wh = _wh(spark, data_dir)
+    return _stored_fact(wh.gold, wh.silver.trips)
 
 
 def fact_daily_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +198,9 @@ def rebuild_gold_from_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _wh(spark, data_dir)
     good = staged(wh.good_trips, "trips_clean")
     gold = G.GoldTables.build(wh.silver, trips=good)
-    names = ["fact_trips", "fact_daily_zone_summary", "dim_date", "dim_time_block"]
-    stored = run_concurrently({n: (lambda n=n: staged(getattr(gold, n), n)) for n in names})
+    names = ["fact_daily_zone_summary", "dim_date", "dim_time_block"]
+    tasks = {n: (lambda n=n: staged(getattr(gold, n), n)) for n in names}
+    stored = run_concurrently(tasks | {"fact_trips": lambda: _stored_fact(gold, good)})
     gold = gold.replaced(**stored)
     for result in wh.check_results(gold, good).collect():
         log.info("%s: %s (%d)", *(result[c] for c in ("test_name", "status", "result_value")))
@@ -424,13 +431,13 @@ def quarantine_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact keys shared by more than one trip key (the 64-bit key is a hash, so this must stay empty).
+    """First hashes that more than one trip key has: the trips whose fact key takes a further attempt.
 
-    One aggregate with map-side partial counts; a run can gate on it being empty.
+    One aggregate with map-side partial counts.
     """
-    from meterwise.operators.dimensions import row_key
+    from meterwise.operators.dimensions import dated_key
 
-    keys = _wh(spark, data_dir).silver.trips.select(row_key(TRIP_KEY).alias("TRIP_FACT_SK"))
+    keys = _wh(spark, data_dir).silver.trips.select(dated_key(TRIP_KEY, "TRIP_DATE").alias("TRIP_FACT_SK"))
     return (
         keys.groupBy("TRIP_FACT_SK")
         .agg(F.count(F.lit(1)).alias("TRIP_KEYS"))

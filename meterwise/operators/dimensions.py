@@ -3,7 +3,7 @@
 Dense keys use a global window, which runs in one task, so they are only
 applied to tables whose size is bounded independently of the trip volume
 (lookups, the six time blocks, the calendar days that occur).  Trip-sized
-tables get hash keys instead (see ``row_key``).
+tables get hash keys instead (see ``dated_key``).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterwise.session import staged
+
 OPEN_START = dt.date(1900, 1, 1)
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -24,8 +26,8 @@ def dense_key(dim: DataFrame, order: Sequence[str | Column], name: str) -> DataF
     return dim.withColumn(name, F.row_number().over(w))
 
 
-def row_key(columns: Sequence[str]) -> Column:
-    """Stable 64-bit key of a row's natural key, NULL-aware.
+def row_key(columns: Sequence[str], *more: Column) -> Column:
+    """Stable 64-bit hash of a row's natural key, NULL-aware.
 
     ``xxhash64`` skips NULL inputs, so each part's NULL flag is hashed too;
     the same natural key gives the same value on every run.
@@ -34,7 +36,58 @@ def row_key(columns: Sequence[str]) -> Column:
     for c in columns:
         parts.append(F.col(c))
         parts.append(F.col(c).isNull())
-    return F.xxhash64(*parts)
+    return F.xxhash64(*parts, *more)
+
+
+#: Bits of a dated key that are hash; the month takes the 17 bits above them.
+HASH_BITS = 46
+
+
+def dated_key(columns: Sequence[str], date: str, attempt: Column | None = None, bits: int = HASH_BITS) -> Column:
+    """Stable 64-bit key of a row: its month, then ``bits`` of a hash of its natural key.
+
+    Only rows of one month can share a value, so a month's keys can be kept
+    unique without reading the others: ``settled_keys`` gives each colliding
+    row another ``attempt``.
+    """
+    month = F.coalesce(F.year(date) * 12 + F.month(date), F.lit(0)).cast("long")
+    hashed = row_key(columns, F.lit(0) if attempt is None else attempt.cast("int"))
+    return F.shiftleft(month, HASH_BITS).bitwiseOR(hashed.bitwiseAND(F.lit((1 << bits) - 1)))
+
+
+def settled_keys(rows: DataFrame, columns: Sequence[str], date: str, bits: int = HASH_BITS) -> DataFrame:
+    """Natural keys whose ``dated_key`` another row has too, with the ``attempt`` that makes each key unique.
+
+    Of rows that share a value, the one that has moved least and sorts first
+    keeps it and the others try the next hash, so equal tables give equal keys
+    and only colliding rows move.  ``rows`` must be unique by ``columns``.
+    """
+    names = list(columns)
+    keys, moved = rows.select(*names, date), None
+    while True:
+        tried = keys.withColumn("attempt", F.lit(0))
+        if moved is not None:
+            tried = null_safe_join(keys, moved, names, ["attempt"]).na.fill(0, ["attempt"])
+        tried = tried.withColumn("_key", dated_key(names, date, F.col("attempt"), bits))
+        shared = tried.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_key")
+        place = Window.partitionBy("_key").orderBy("attempt", *[F.col(c).asc_nulls_first() for c in names])
+        again = tried.join(shared, "_key", "left_semi").withColumn("_place", F.row_number().over(place)).filter("_place > 1")
+        again = staged(again.select(*names, (F.col("attempt") + 1).alias("attempt")), "moved_keys")
+        if again.isEmpty():
+            return again if moved is None else moved
+        rest = [] if moved is None else [null_safe_join(moved, again, names, how="left_anti")]
+        moved = again
+        for other in rest:
+            moved = staged(moved.unionByName(other), "moved_keys")
+
+
+def null_safe_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], take: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
+    """Join on ``keys``, NULLs equal, and take the named columns of ``others``."""
+    side = others.select(*[F.col(k).alias(f"_other_{k}") for k in keys], *take)
+    joined = rows.join(side, [F.col(k).eqNullSafe(F.col(f"_other_{k}")) for k in keys], how)
+    return joined.select(*rows.columns, *take)
 
 
 def scd2_versions(

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 FUTURE_CUTOFF = dt.date(2019, 12, 31)
 
+LONGEST_TRIP = 200
+
 QUARANTINE_REASON = "failed_dq_checks"
 
 RESULT_SCHEMA = "test_name string, result_value bigint, status string"
@@ -31,13 +33,13 @@ def violation(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False))
 
 
-def row_rules(cutoff: dt.date = FUTURE_CUTOFF) -> dict[str, Column]:
-    """The five trip row rules, in reporting order."""
+def row_rules(cutoff: dt.date = FUTURE_CUTOFF, longest: float = LONGEST_TRIP) -> dict[str, Column]:
+    """The five trip row rules, in reporting order; ``longest`` is the greatest allowed distance in miles."""
     fare = F.col("FARE_AMOUNT")
     dist = F.col("TRIP_DISTANCE")
     return {
         "no_zero_fares": violation((fare == 0) & (F.col("TOTAL_AMOUNT") > 0)),
-        "no_impossible_distance": violation((dist > 200) | F.isnan(dist)),
+        "no_impossible_distance": violation((dist > longest) | F.isnan(dist)),
         "no_zero_passengers": violation(F.col("PASSENGER_COUNT") == 0),
         "no_future_dates": violation(F.col("TRIP_DATE") > F.lit(cutoff)),
         "no_negative_fares": violation(fare < 0),
@@ -68,6 +70,10 @@ def status_of(value: Column) -> Column:
     return F.when(value < 0, "ERROR").when(value == 0, "PASS").otherwise("FAIL")
 
 
+def verdict(value: int) -> str:
+    return "ERROR" if value < 0 else "PASS" if value == 0 else "FAIL"
+
+
 @dataclass(frozen=True)
 class RowCheck:
     """Counts the rows of ``table`` where ``predicate`` holds."""
@@ -193,7 +199,7 @@ def check_results(spark: SparkSession, tables: dict[str, DataFrame], checks: Seq
     return spark.createDataFrame([tuple(r) for r in rows], RESULT_SCHEMA)
 
 
-def fact_checks(cutoff: dt.date = FUTURE_CUTOFF) -> list:
+def fact_checks(cutoff: dt.date = FUTURE_CUTOFF, longest: float = LONGEST_TRIP) -> list:
     """The ten named checks over the trip fact, silver trips and the vendor dimension."""
     return [
         RowCheck("fact_trips_no_null_date_key", "fact_trips", lambda: F.col("DATE_KEY").isNull()),
@@ -214,7 +220,7 @@ def fact_checks(cutoff: dt.date = FUTURE_CUTOFF) -> list:
         RowCheck(
             "fact_trips_no_impossible_distance",
             "fact_trips",
-            lambda: (F.col("TRIP_DISTANCE") > 200) | F.isnan("TRIP_DISTANCE"),
+            lambda: (F.col("TRIP_DISTANCE") > longest) | F.isnan("TRIP_DISTANCE"),
         ),
         RowCheck("fact_trips_no_zero_passengers", "fact_trips", lambda: F.col("PASSENGER_COUNT") == 0),
         RowCheck("fact_trips_no_future_dates", "fact_trips", lambda: F.col("TRIP_DATE") > F.lit(cutoff)),

@@ -10,7 +10,8 @@ without a join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans.lazy import LazyTables
 from meterwise.plans.silver import SilverTables
 
+T = TypeVar("T")
+
 FACT_COLUMNS = [
     "TRIP_FACT_SK",
     "DATE_KEY",
@@ -127,10 +130,12 @@ def fact_trips(
     payment: DataFrame | None = None,
     time_block: DataFrame | None = None,
     keep: Sequence[str] = (),
+    moved: DataFrame | None = None,
 ) -> DataFrame:
     """Each silver trip with its dimension keys and seven measures (plus ``keep`` columns).
 
     A dimension that is not given is not joined, and its keys are left out.
+    ``moved`` names the trips whose key must differ from its first hash (see ``with_unique_keys``).
     """
     base = trips.select(
         *keep,
@@ -146,8 +151,12 @@ def fact_trips(
         "TIP_AMOUNT",
         "TOLLS_AMOUNT",
         "TOTAL_AMOUNT",
-    ).withColumns({"TRIP_FACT_SK": D.row_key(TRIP_KEY), "DATE_KEY": C.yyyymmdd("TRIP_DATE")})
-    f = base
+    )
+    attempt = None
+    if moved is not None:
+        base = D.null_safe_join(base, moved, TRIP_KEY, ["attempt"])
+        attempt = F.coalesce("attempt", F.lit(0))
+    f = base.withColumns({"TRIP_FACT_SK": D.dated_key(TRIP_KEY, "TRIP_DATE", attempt), "DATE_KEY": C.yyyymmdd("TRIP_DATE")})
     if vendor is not None:
         f = D.point_in_time_join(f, vendor, "VENDOR_ID", "TRIP_DATE", ["VENDOR_SK"])
     if zone is not None:
@@ -163,6 +172,24 @@ def fact_trips(
     return f.select(*[c for c in FACT_COLUMNS if c in f.columns], *keep)
 
 
+def shared_keys(fact: DataFrame) -> DataFrame:
+    """Fact keys that more than one row has."""
+    return fact.groupBy("TRIP_FACT_SK").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+
+
+def with_unique_keys(trips: DataFrame, store: Callable[[DataFrame | None], T], read: Callable[[T], DataFrame]) -> T:
+    """Store the fact of ``trips`` so that no two rows share a key.
+
+    ``store`` writes it, given the trips that need another key; ``read`` reads it
+    back.  Only the key column is read to find collisions, which are so rare
+    that the fact is almost always written once.
+    """
+    stored = store(None)
+    if shared_keys(read(stored)).isEmpty():
+        return stored
+    return store(D.settled_keys(trips, TRIP_KEY, "TRIP_DATE"))
+
+
 def fact_daily_zone_summary(trips: DataFrame) -> DataFrame:
     """Trips and revenue per trip date and natural pickup id (NULLs group together).
 
@@ -188,13 +215,6 @@ class GoldTables(LazyTables):
             return silver.trips if trips is None else trips
 
         gold: GoldTables
-
-        def fact() -> DataFrame:
-            return fact_trips(
-                rows(), gold.dim_vendor, gold.dim_taxi_zone, gold.dim_rate_code, gold.dim_payment_type,
-                gold.dim_time_block,
-            )
-
         gold = cls(
             dim_date=lambda: dim_date(rows()),
             dim_vendor=lambda: dim_vendor(silver),
@@ -202,7 +222,14 @@ class GoldTables(LazyTables):
             dim_rate_code=lambda: dim_rate_code(silver.rate_codes),
             dim_payment_type=lambda: dim_payment_type(silver.payment_types),
             dim_time_block=lambda: dim_time_block(rows()),
-            fact_trips=fact,
+            fact_trips=lambda: gold.facts_of(rows()),
             fact_daily_zone_summary=lambda: fact_daily_zone_summary(rows()),
         )
         return gold
+
+    def facts_of(self, trips: DataFrame, moved: DataFrame | None = None) -> DataFrame:
+        """The fact rows of ``trips`` with the keys of these dimensions."""
+        return fact_trips(
+            trips, self.dim_vendor, self.dim_taxi_zone, self.dim_rate_code, self.dim_payment_type, self.dim_time_block,
+            moved=moved,
+        )

@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.operators.trips import SILVER_COLUMNS, TRIP_COLUMNS, TRIP_KEY, delivery_order, keep_earliest
-
-MONTH_PART = "_trip_month"
-NO_MONTH = "none"
+from meterwise.sources.versions import MONTH as MONTH_PART
+from meterwise.sources.versions import NO_MONTH
 
 
 def trip_month(date_col: str = "TRIP_DATE") -> F.Column:

@@ -1,29 +1,28 @@
-"""The batch pipeline: land -> silver -> gold -> checks -> quarantine -> gate -> rebuild -> export -> serve.
+"""The batch pipeline: land -> silver -> checks -> quarantine -> gate -> gold -> publish -> export.
 
 State lives in Parquet folders below one warehouse root:
 
     raw/trip_records/_batch_id=B/   delivered text, replaced per batch
     raw/lookups/<name>/             delivered lookups, replaced per run
-    runs/<run_id>/{silver,gold,clean}/...   everything one run derives
+    silver/                         cleaned trips and check values by month, as versions
+    gold/                           the eight served tables, as versions
     audit/dq_log/                   append-only check results
     audit/quarantine/batch_id=B/    replaced per batch
-    export/<run_id>/<table>/        Parquet export of the run's gold tables
-    serving/<table>/v=<version>/    serving copies; serving/_versions points at the current one
-
-Each run writes only into folders it creates (plus the batch's own raw and
-quarantine partitions, which it replaces whole), and publishes by appending
-one pointer row at the very end.  A run that stops part-way, or a batch the
-gate rejects, therefore never changes what readers see, and restarting from
-the beginning converges to the result of an uninterrupted run.  Intermediate
-tables are written and read back, which cuts lineage: a lost executor
-recomputes at most the current stage, never the whole history.
+    export/                         Parquet export of the served tables
+
+A batch writes only the trip months that it changes; a version names the folders
+of all tables and shares the unchanged ones with the version before.  Readers
+follow the newest version, which is one row that is appended at the very end.
+A run that stops part-way, a batch that the gate rejects, or a check that
+cannot run therefore never changes what readers see, and starting again from the
+beginning converges to the result of an uninterrupted run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -31,15 +30,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from meterwise.operators import dimensions as D
 from meterwise.operators import quality as Q
-from meterwise.operators.trips import TRIP_KEY
 from meterwise.plans import gold as G
+from meterwise.plans import incremental as I
+from meterwise.plans import months as M
 from meterwise.plans import quality as QP
-from meterwise.plans.silver import SilverTables
-from meterwise.session import run_concurrently
+from meterwise.plans.silver import SilverTables, delivered_trips
+from meterwise.session import run_concurrently, staged
 from meterwise.sources import export as X
 from meterwise.sources import landing as L
 from meterwise.sources.tables import LOOKUP_TABLES, RawTables
+from meterwise.sources.versions import Part, TableVersions
 
 
 class BatchRejected(RuntimeError):
@@ -59,29 +61,36 @@ class RunReport:
     batch_id: str
     run_id: str
     checks: list[tuple[str, int, str]] = field(default_factory=list)
-    rechecks: list[tuple[str, int, str]] = field(default_factory=list)
     published: bool = False
 
 
 class WarehouseStore:
     """Paths and table access for one warehouse root."""
 
-    def __init__(self, spark: SparkSession, root: str, cutoff: dt.date = Q.FUTURE_CUTOFF):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.cutoff = cutoff
         self.raw_trips_path = f"{self.root}/raw/trip_records"
         self.raw_lookups_path = f"{self.root}/raw/lookups"
         self.dq_log_path = f"{self.root}/audit/dq_log"
         self.quarantine_path = f"{self.root}/audit/quarantine"
-        self.serving = X.ServingStore(spark, f"{self.root}/serving")
+        self.silver = TableVersions(spark, f"{self.root}/silver")
+        self.gold = TableVersions(spark, f"{self.root}/gold")
+        self.export_path = f"{self.root}/export"
+        self.limits_path = f"{self.root}/audit/limits"
+        self.limits = self._saved_limits()
+
+    def _saved_limits(self) -> tuple[dt.date, float]:
+        """The last allowed trip date and the greatest allowed distance, as last applied."""
+        try:
+            row = self.spark.read.parquet(self.limits_path).orderBy(F.desc("applied_at")).first()
+        except AnalysisException:
+            return Q.FUTURE_CUTOFF, Q.LONGEST_TRIP
+        return row.last_date, row.longest
 
     def run_dir(self, run_id: str) -> str:
         return f"{self.root}/runs/{run_id}"
 
-    def export_dir(self, run_id: str) -> str:
-        return f"{self.root}/export/{run_id}"
-
     def raw_tables(self) -> RawTables:
         lookup = {n: L.read_raw_lookup(self.spark, self.raw_lookups_path, n) for n in LOOKUP_TABLES}
         return RawTables(
@@ -139,7 +148,10 @@ class WarehouseStore:
         return stamped
 
     def published_fact(self) -> DataFrame | None:
-        return self.serving.table("fact_trips")
+        return self.gold.table("fact_trips")
+
+    def silver_trips(self, months: set[str] | None = None) -> DataFrame | None:
+        return self.silver.table(M.TRIPS, months)
 
     def stage(self, df: DataFrame, path: str) -> DataFrame:
         """Write ``df`` and read it back: a lineage cut that survives executor loss."""
@@ -170,36 +182,110 @@ def stage_gold(store: WarehouseStore, gold: G.GoldTables, run_dir: str) -> G.Gol
     return G.GoldTables(**stage_all(store, gold.as_dict(), f"{run_dir}/gold"))
 
 
-def _checks(store: WarehouseStore, silver: SilverTables, gold: G.GoldTables) -> DataFrame:
-    tables = {"fact_trips": gold.fact_trips, "silver_trips": silver.trips, "dim_vendor": gold.dim_vendor}
-    return Q.check_results(store.spark, tables, Q.fact_checks(store.cutoff))
+class CheckBroken(RuntimeError):
+    """A quality check could not run, so nothing was published."""
+
+    def __init__(self, batch_id: str, checks: list[str]):
+        super().__init__(f"batch {batch_id} not published: {', '.join(checks)} could not run")
+        self.checks = checks
+
+
+@dataclass
+class Lookups:
+    """The small dimensions as stored for serving, their parts, and one hash of their content."""
+
+    gold: G.GoldTables
+    parts: list[Part]
+    content: str
+
+
+def served_lookups(store: WarehouseStore, blocks: DataFrame) -> Lookups:
+    """The small dimensions of the raw lookups and observed time blocks; written only if the served ones differ."""
+    fresh = G.GoldTables.build(SilverTables.build(store.raw_tables()))
+    fresh = fresh.replaced(dim_time_block=D.dense_key(blocks, ["TIME_BLOCK"], "TIME_BLOCK_SK"))
+    content, served = str(M.lookups_hash(fresh)), store.gold.newest()
+    if served is not None and served.source.endswith(f":{content}"):
+        parts = [p for p in store.gold.parts(version=served) if p.table in M.LOOKUPS]
+    else:
+        written = run_concurrently({n: (lambda n=n: store.gold.write(n, getattr(fresh, n))) for n in M.LOOKUPS})
+        parts = [p for ps in written.values() for p in ps]
+    return Lookups(fresh.replaced(**{p.table: store.gold.read([p]) for p in parts}), parts, content)
+
 
+def examine(store: WarehouseStore, change: M.TripChange, checks: list) -> tuple[Lookups, list[Part], list[tuple[str, int, str]]]:
+    """Check silver as ``change`` leaves it: its dimensions, all its parts, and the check results.
 
-def publishable_trips(store: WarehouseStore, silver_trips: DataFrame) -> DataFrame:
-    """Good silver trips that no processed batch has quarantined.
+    Only changed months are counted anew, unless a dimension changed.
+    """
+    before = store.silver.newest()
+    every = {p.month for p in change.parts}
+
+    def trips(months: set[str]) -> DataFrame:
+        return M.by_month(store.silver.read(p for p in change.parts if p.month in months))
+
+    stored, blocks = store.silver.table("month_blocks", version=before) if before else None, None
+    if every & change.months:
+        good = QP.good_trips(trips(every & change.months), *store.limits)
+        blocks = good.select(F.col(M.MONTH).alias("month"), "TIME_BLOCK").distinct()
+    small = store.silver.write("month_blocks", M.small_table(stored, change.months, blocks))
+    lookups = served_lookups(store, store.silver.read(small).select("TIME_BLOCK").dropna().distinct())
+
+    kept = store.silver.table("month_checks", version=before) if before is not None and before.source == lookups.content else None
+    months = every if kept is None else every & change.months
+    on_trips = [c for c in checks if getattr(c, "table", "fact_trips") == "fact_trips"]
+    values = M.month_checks(M.by_month(lookups.gold.facts_of(trips(months))), trips(months), on_trips) if months else []
+    table = M.small_table(kept, change.months, store.spark.createDataFrame(values, M.CHECK_VALUES))
+    small += store.silver.write("month_checks", table)
+    totals = dict(M.check_totals(store.silver.read(small[-1:])))
+    others = [c for c in checks if c not in on_trips]
+    totals |= {r[0]: r[1] for r in Q.check_results(store.spark, {"dim_vendor": lookups.gold.dim_vendor}, others).collect()}
+    results = [(c.name, totals.get(c.name, 0), Q.verdict(totals.get(c.name, 0))) for c in checks]
+    return lookups, change.parts + small, results
+
+
+def publish_gold(
+    store: WarehouseStore, lookups: Lookups, run_id: str, batch_id: str, run_ts: dt.datetime,
+    stop_after: Callable[[str], None] = lambda step: None, judged: set[str] = frozenset(),
+) -> None:
+    """Bring the eight served tables up to the current silver and make them current together.
 
-    A quarantined row broke a rule when its batch was processed, so it can
-    only reappear among good trips if the row rules changed since; only
-    quarantined rows that pass today's rules (normally none) take part in
-    the anti join.  It is null-safe on the trip key and the batch id, and Spark
-    picks the join by the quarantine's size.
+    The months to write are those whose silver files differ from the ones that
+    the served version was built from, so an earlier run that stopped, was
+    rejected or was undone by a restore needs no special care.  Months in which
+    trips were ``judged`` anew are written too.
     """
-    good = QP.good_trips(silver_trips, store.cutoff)
-    quarantined = store.quarantine()
-    if quarantined is None or not quarantined.columns:
-        return good
-    passing_now = QP.good_trips(quarantined, store.cutoff)
-    q = passing_now.select(*[F.col(k).alias(f"_q_{k}") for k in TRIP_KEY], F.col("_batch_id").alias("_q_batch"))
-    cond = F.col("_batch_id").eqNullSafe(F.col("_q_batch"))
-    for k in TRIP_KEY:
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_q_{k}"))
-    return good.join(q, cond, "left_anti")
+    served, silver = store.gold.newest(), store.silver.newest()
+    months, appended = None, []
+    if served is not None and served.source.endswith(f":{lookups.content}"):
+        built_from = store.silver.version(int(served.source.split(":")[0]))
+        old, new = (set(store.silver.parts(M.TRIPS, v)) for v in (built_from, silver))
+        months = {p.month for p in old ^ new} | judged
+        appended = [p for p in new - old if p.month not in judged | {q.month for q in old - new}]
+
+    def good(parts: Iterable[Part]) -> DataFrame | None:
+        trips = store.silver.read(parts)
+        return None if trips is None else QP.good_trips(trips, *store.limits)
+
+    def good_months(wanted: set[str] | None) -> DataFrame | None:
+        return good(p for p in store.silver.parts(M.TRIPS, silver) if wanted is None or p.month in wanted)
+
+    parts = M.write_gold_months(
+        store.gold, lookups.gold, good_months, months, good(appended), {p.month for p in appended}
+    )
+    stop_after("gold")
+    store.gold.publish(lookups.parts + parts, run_id, batch_id, run_ts, f"{silver.sequence}:{lookups.content}")
+    stop_after("publish")
+    X.export_changes(store.gold, store.export_path)
+    stop_after("export")
 
 
-def _publish(store: WarehouseStore, gold: G.GoldTables, run_id: str) -> None:
-    dest = store.export_dir(run_id)
-    paths = X.export_tables(gold.as_dict(), dest)
-    store.serving.reload(paths)
+def write_quarantines_of(store: WarehouseStore, change: M.TripChange, batches: set[str], run_ts: dt.datetime) -> None:
+    """Replace the quarantine of some batches by their rule-breaking trips in silver as ``change`` leaves it."""
+    if not batches:
+        return
+    trips = store.silver.read(change.parts)
+    for batch_id in sorted(batches):
+        store.write_quarantine(QP.quarantine_rows(trips, batch_id, run_ts, *store.limits), batch_id)
 
 
 def gate_batch(
@@ -215,9 +301,9 @@ def gate_batch(
     Raises ``BatchRejected`` between the two when the batch has no good trip.
     """
     rows = silver_trips.filter(F.col("_batch_id") == batch_id)
-    store.write_quarantine(QP.quarantine_rows(rows, batch_id, run_ts, store.cutoff), batch_id)
+    store.write_quarantine(QP.quarantine_rows(rows, batch_id, run_ts, *store.limits), batch_id)
     stop_after("quarantine")
-    good = QP.good_trips(rows, store.cutoff)
+    good = QP.good_trips(rows, *store.limits)
     if good.isEmpty():
         raise BatchRejected(batch_id)
     clean = store.stage(good, f"{folder}/trips_clean_{batch_id}")
@@ -232,42 +318,97 @@ def process_batch(
     loaded_at: dt.datetime,
     run_ts: dt.datetime,
     stop_after: Callable[[str], None] | None = None,
+    checks: list | None = None,
 ) -> RunReport:
     """Take one delivered batch through the whole pipeline.
 
     Raises ``BatchRejected`` (after writing the batch's quarantine and DQ log
-    rows) when the batch has no good trip; nothing is published then.
+    rows) when the batch has no good trip, and ``CheckBroken`` (after logging)
+    when a check cannot run; nothing is published then.  A failed check blocks
+    nothing.  ``checks`` replaces the usual ten.
     ``stop_after`` is called with each step name after that step's writes, so
     callers can interrupt a run at any point.
     """
     stop = stop_after or (lambda step: None)
-    run_id = f"{run_ts:%Y%m%dT%H%M%S}-{batch_id}-{uuid.uuid4().hex[:8]}"
+    run_id = new_run_id(batch_id, run_ts)
     report = RunReport(batch_id, run_id)
-    run_dir = store.run_dir(run_id)
 
+    known = store.silver.newest(batch_id) is not None
     L.land_trip_batch(delivery, store.raw_trips_path, batch_id, loaded_at)
     stop("land")
 
-    silver = stage_silver(store, SilverTables.build(store.raw_tables()), run_dir)
+    raw = store.raw_tables().trips
+    own = delivered_trips(raw.filter(F.col("_batch_id") == batch_id))
+    change = redecide(store, batch_id, I.touched_months(own)) if known else M.merge_new_batch(store.silver, own)
     stop("silver")
 
-    checks = _checks(store, silver, G.GoldTables.build(silver))
-    report.checks = [tuple(r) for r in checks.collect()]
+    lookups, parts, report.checks = examine(store, change, checks or Q.fact_checks(*store.limits))
     store.append_dq_log(store.spark.createDataFrame(report.checks, Q.RESULT_SCHEMA), batch_id, run_ts)
     stop("dq_log")
+    broken = [name for name, _, status in report.checks if status == "ERROR"]
+    if broken:
+        raise CheckBroken(batch_id, broken)
+    write_quarantines_of(store, change, change.batches - {batch_id}, run_ts)
+    store.silver.publish(parts, run_id, batch_id, run_ts, lookups.content)
+    gate_batch(store, store.silver_trips(set(I.touched_months(own))), batch_id, run_ts, store.run_dir(run_id), stop)
+    publish_gold(store, lookups, run_id, batch_id, run_ts, stop)
+    report.published = True
+    return report
 
-    gate_batch(store, silver.trips, batch_id, run_ts, f"{run_dir}/clean", stop)
 
-    gold = stage_gold(store, G.GoldTables.build(silver, trips=publishable_trips(store, silver.trips)), run_dir)
-    report.rechecks = [
-        tuple(r) for r in _checks(store, silver.with_trips(publishable_trips(store, silver.trips)), gold).collect()
-    ]
-    stop("gold")
+def new_run_id(batch_id: str, run_ts: dt.datetime) -> str:
+    return f"{run_ts:%Y%m%dT%H%M%S}-{batch_id}-{uuid.uuid4().hex[:8]}"
+
+
+def redecide(store: WarehouseStore, batch_id: str, months: list[str] = ()) -> M.TripChange:
+    """Choose the trips of a known batch's months, and of ``months``, again from all raw deliveries."""
+    trips = store.silver_trips()
+    before = [] if trips is None else I.touched_months(trips.filter(F.col("_batch_id") == batch_id))
+    return M.rebuild_trip_months(store.silver, delivered_trips(store.raw_tables().trips), {*months, *before})
+
+
+def republish(
+    store: WarehouseStore, change: M.TripChange, batch_id: str, run_ts: dt.datetime, judged: set[str] = frozenset()
+) -> None:
+    """Make a change of silver current, with its quarantine, and publish gold from it."""
+    run_id = new_run_id(batch_id, run_ts)
+    lookups, parts, _ = examine(store, change, Q.fact_checks(*store.limits))
+    write_quarantines_of(store, change, change.batches, run_ts)
+    store.silver.publish(parts, run_id, batch_id, run_ts, lookups.content)
+    publish_gold(store, lookups, run_id, batch_id, run_ts, judged=judged)
 
-    _publish(store, gold, run_id)
-    report.published = True
-    stop("publish")
-    return report
+
+def withdraw_batch(store: WarehouseStore, batch_id: str, run_ts: dt.datetime) -> None:
+    """Take a batch out of every layer, as if it had never arrived, and republish.
+
+    A trip that another batch delivered too comes back as the earliest of those
+    has it.  The DQ log keeps its rows.  Withdrawing again changes nothing.
+    """
+    rows = store.raw_tables().trips
+    L.empty_trip_batch(rows, store.raw_trips_path, batch_id)
+    change = redecide(store, batch_id)
+    change.batches.add(batch_id)
+    republish(store, change, batch_id, run_ts)
+
+
+def apply_limits(store: WarehouseStore, last_date: dt.date, longest: float, run_ts: dt.datetime) -> DataFrame:
+    """Judge every trip by new limits, republish, and return the trips whose verdict changed.
+
+    The limits are remembered for later runs once everything is published, so
+    a stopped run can be started again.
+    """
+    limits = (last_date, float(longest))
+    trips = store.silver_trips()
+    changed = staged(QP.changed_verdicts(trips, store.limits, limits), "changed_verdicts")
+    store.limits = limits
+    months = set(I.touched_months(changed))
+    if months:
+        change = M.TripChange(store.silver.parts(M.TRIPS), months, M.batches_of(changed))
+        republish(store, change, "new limits", run_ts, judged=months)
+    row = [(*limits, dt.datetime.now(dt.timezone.utc))]
+    saved = store.spark.createDataFrame(row, "last_date date, longest double, applied_at timestamp")
+    saved.write.mode("append").parquet(store.limits_path)
+    return changed.drop("TRIP_DATE")
 
 
 def land_lookups(store: WarehouseStore, lookups: dict[str, DataFrame]) -> None:
@@ -300,31 +441,24 @@ def bulk_load(
         .parquet(store.raw_trips_path)
     )
     raw = store.raw_tables()
+    order = load_order(raw.trips)
+    batch_id, loaded_at = order[-1]
     run_id = f"bulk-{uuid.uuid4().hex[:12]}"
-    run_dir = store.run_dir(run_id)
-    silver = stage_silver(store, SilverTables.build(raw), run_dir)
-    gold_all = G.GoldTables.build(silver)
-    fact = G.fact_trips(
-        silver.trips,
-        gold_all.dim_vendor,
-        gold_all.dim_taxi_zone,
-        gold_all.dim_rate_code,
-        gold_all.dim_payment_type,
-        gold_all.dim_time_block,
-        keep=["_loaded_at"],
-    )
-    batches = QP.load_levels(raw.trips)
-    history = store.stage(
-        QP.checks_in_load_order(batches, silver.trips, fact, gold_all.dim_vendor, store.cutoff),
-        f"{run_dir}/history",
+    change = M.merge_new_batch(store.silver, delivered_trips(raw.trips))
+    lookups, parts, _ = examine(store, change, Q.fact_checks(*store.limits))
+    trips = store.silver.read(change.parts)
+    fact = G.fact_trips(trips, lookups.gold.dim_vendor, lookups.gold.dim_taxi_zone, keep=["_loaded_at"])
+    history = QP.checks_in_load_order(
+        QP.load_levels(raw.trips), trips, fact, lookups.gold.dim_vendor, store.limits[0]
     )
     store.append_dq_log(history.select("test_name", "result_value", "status", "batch_id", "run_timestamp"), None,
                         F.col("run_timestamp"))
+    # Every batch is known from now on, so that loading it again redecides its trips.
+    for known, at in order:
+        store.silver.publish(parts, run_id, known, at, lookups.content)
     # Each failing batch's quarantine: a row that breaks a rule also fails the matching check.
-    store.write_quarantines(QP.quarantine_rows(silver.trips, None, F.col("_loaded_at"), store.cutoff))
-    published = publishable_trips(store, silver.trips)
-    gold = stage_gold(store, G.GoldTables.build(silver, trips=published), run_dir)
-    _publish(store, gold, run_id)
+    store.write_quarantines(QP.quarantine_rows(trips, None, F.col("_loaded_at"), *store.limits))
+    publish_gold(store, lookups, run_id, batch_id, loaded_at)
 
 
 def load_order(raw_trips: DataFrame) -> list[tuple[str, dt.datetime]]:

@@ -17,14 +17,14 @@ from meterwise.operators import quality as Q
 from meterwise.operators.trips import SILVER_COLUMNS, TRIP_KEY
 
 
-def flagged(silver: DataFrame, cutoff: dt.date = Q.FUTURE_CUTOFF) -> DataFrame:
+def flagged(silver: DataFrame, cutoff: dt.date = Q.FUTURE_CUTOFF, longest: float = Q.LONGEST_TRIP) -> DataFrame:
     """Silver rows with ``_bad`` and ``failed_rules``."""
-    return Q.flag_rows(silver, Q.row_rules(cutoff))
+    return Q.flag_rows(silver, Q.row_rules(cutoff, longest))
 
 
-def good_trips(silver: DataFrame, cutoff: dt.date = Q.FUTURE_CUTOFF) -> DataFrame:
+def good_trips(silver: DataFrame, cutoff: dt.date = Q.FUTURE_CUTOFF, longest: float = Q.LONGEST_TRIP) -> DataFrame:
     """Silver rows that break no row rule."""
-    return silver.filter(~Q.any_violation(Q.row_rules(cutoff)))
+    return silver.filter(~Q.any_violation(Q.row_rules(cutoff, longest)))
 
 
 def quarantine_rows(
@@ -32,13 +32,14 @@ def quarantine_rows(
     batch_id: str | None,
     run_ts: dt.datetime | F.Column,
     cutoff: dt.date = Q.FUTURE_CUTOFF,
+    longest: float = Q.LONGEST_TRIP,
 ) -> DataFrame:
     """Rule-breaking silver rows of one batch (or of all, when ``batch_id`` is None),
     stamped with reason, broken rules, quarantine time and batch id; all silver columns kept."""
     rows = silver if batch_id is None else silver.filter(F.col("_batch_id") == batch_id)
     ts = run_ts if isinstance(run_ts, F.Column) else F.lit(run_ts).cast("timestamp")
     return (
-        flagged(rows, cutoff)
+        flagged(rows, cutoff, longest)
         .filter("_bad")
         .select(
             *SILVER_COLUMNS,
@@ -50,6 +51,23 @@ def quarantine_rows(
     )
 
 
+def changed_verdicts(silver: DataFrame, before: tuple, now: tuple) -> DataFrame:
+    """Trips that one set of limits quarantines and the other does not, judged in one pass.
+
+    ``before`` and ``now`` are arguments of ``row_rules``.  ``FAILED_RULES`` are those
+    broken before by a released trip, or now by a quarantined one.
+    """
+    was, is_now = (Q.row_rules(*limits) for limits in (before, now))
+    bad_before, bad_now = Q.any_violation(was), Q.any_violation(is_now)
+    return silver.filter(bad_before != bad_now).select(
+        *TRIP_KEY,
+        "_batch_id",
+        F.when(bad_now, "quarantined").otherwise("released").alias("VERDICT"),
+        F.when(bad_now, Q.failed_rule_names(is_now)).otherwise(Q.failed_rule_names(was)).alias("FAILED_RULES"),
+        "TRIP_DATE",
+    )
+
+
 def quarantine_stats(silver: DataFrame, batch_id: str, cutoff: dt.date = Q.FUTURE_CUTOFF) -> DataFrame:
     """Total, bad and good silver rows of one batch and the bad share in percent."""
     rows = flagged(silver.filter(F.col("_batch_id") == batch_id), cutoff)

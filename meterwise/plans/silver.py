@@ -23,6 +23,11 @@ def silver_trips(raw: DataFrame) -> DataFrame:
     return T.derive_trip_attributes(T.dedup_trips(typed_trips(raw))).select(T.SILVER_COLUMNS)
 
 
+def delivered_trips(raw: DataFrame) -> DataFrame:
+    """Conformed, typed and derived rows, repeats kept: what silver chooses from."""
+    return T.derive_trip_attributes(typed_trips(raw)).select(T.SILVER_COLUMNS)
+
+
 class SilverTables(LazyTables):
     """Cleaned trips and lookups, each built on first use."""
 

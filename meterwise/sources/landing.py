@@ -104,6 +104,12 @@ def land_trip_batch(
     return path
 
 
+def empty_trip_batch(landed: DataFrame, raw_root: str, batch_id: str) -> None:
+    """Leave batch ``batch_id`` of the raw trip table without rows."""
+    none = landed.limit(0).drop("_batch_id")
+    none.write.mode("overwrite").parquet(f"{raw_root.rstrip('/')}/_batch_id={batch_id}")
+
+
 def read_raw_trips(spark: SparkSession, raw_root: str) -> DataFrame:
     """All landed batches; ``_batch_id`` comes from the partition folders, as text."""
     texts = ", ".join(f"{c} string" for c in [*RAW_TRIP_COLUMNS, "_source_file", "_batch_id"])
