@@ -169,11 +169,14 @@ def checks_in_load_order(
         .na.fill(0)
     )
     measures = [c.name for c in row_checks] + ["_fact_rows", "_silver_rows", "fact_trips_no_duplicates"]
-    # Cumulative values at each batch's load time: a range join of batches (few)
-    # to load levels (few); both sides are aggregates, not trips.
-    at_batch = batches.join(
-        levels.withColumnRenamed("_loaded_at", "_level"), F.col("_level") <= F.col("_loaded_at"), "left"
-    ).groupBy("_batch_id", "_loaded_at").agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
+    # Running totals over load times and batches in one series: one row for each of either,
+    # load times before the batches loaded then.
+    series = levels.withColumn("_seq", F.lit(0)).unionByName(
+        batches.select("_batch_id", "_loaded_at", "_seq"), allowMissingColumns=True
+    )
+    so_far = Window.orderBy("_loaded_at", "_seq").rowsBetween(Window.unboundedPreceding, 0)
+    totals = {m: F.coalesce(F.sum(m).over(so_far), F.lit(0)) for m in measures}
+    at_batch = series.withColumns(totals).filter("_seq > 0").select("_batch_id", "_loaded_at", *measures)
     at_batch = at_batch.withColumns(
         {
             "dim_vendor_scd2_has_current": F.lit(no_current).cast("bigint"),

@@ -9,7 +9,7 @@ from meterwise.jobs import batch_runs as BR
 from meterwise.jobs import warehouse as W
 from meterwise.plans import incremental as I
 from meterwise.plans import pipeline as P
-from meterwise.plans.silver import silver_trips
+from meterwise.plans.silver import delivered_trips, silver_trips
 from meterwise.session import shared_dir
 from meterwise.sources import landing as L
 from meterwise.sources.tables import RawTables
@@ -63,7 +63,7 @@ def test_silver_merge_is_idempotent_and_equals_rebuild(spark, small_dir):
     root = f"{shared_dir(spark)}/merge-{uuid.uuid4().hex[:8]}"
     raw = RawTables.load(spark, small_dir)
     for batch_id, _ in P.load_order(raw.trips):
-        rows = BR.derived_rows(BR.batch_rows(raw, batch_id))
+        rows = delivered_trips(BR.batch_rows(raw, batch_id))
         I.merge_into_silver(spark, f"{root}/silver", rows, f"{root}/_stage")
         I.merge_into_silver(spark, f"{root}/silver", rows, f"{root}/_stage")
     assert _same(I.read_partitioned(spark, f"{root}/silver"), W.silver_trips(spark, small_dir))
