@@ -141,12 +141,11 @@ def check_totals(values: DataFrame) -> list[tuple[str, int]]:
     return [tuple(r) for r in values.groupBy("test_name").agg(total.cast("long")).collect()]
 
 
-def lookups_hash(gold: G.GoldTables) -> int:
-    """One hash of the small dimensions' content; facts must be rebuilt when it changes."""
+def content_hash(tables: dict[str, DataFrame]) -> int:
+    """One order-independent hash of the content of a few small tables."""
     out = None
-    for name in LOOKUPS:
-        row = F.xxhash64(F.lit(name), F.to_json(F.struct("*"))).cast("decimal(38,0)").alias("h")
-        rows = getattr(gold, name).select(row)
+    for name, table in tables.items():
+        rows = table.select(F.xxhash64(F.lit(name), F.to_json(F.struct("*"))).cast("decimal(38,0)").alias("h"))
         out = rows if out is None else out.unionByName(rows)
     return int(out.agg(F.sum("h")).first()[0] or 0)
 

@@ -192,7 +192,7 @@ class CheckBroken(RuntimeError):
 
 @dataclass
 class Lookups:
-    """The small dimensions as stored for serving, their parts, and one hash of their content."""
+    """The small dimensions as stored for serving, their parts, and one hash of what they were built from."""
 
     gold: G.GoldTables
     parts: list[Part]
@@ -200,10 +200,16 @@ class Lookups:
 
 
 def served_lookups(store: WarehouseStore, blocks: DataFrame) -> Lookups:
-    """The small dimensions of the raw lookups and observed time blocks; written only if the served ones differ."""
-    fresh = G.GoldTables.build(SilverTables.build(store.raw_tables()))
-    fresh = fresh.replaced(dim_time_block=D.dense_key(blocks, ["TIME_BLOCK"], "TIME_BLOCK_SK"))
-    content, served = str(M.lookups_hash(fresh)), store.gold.newest()
+    """The small dimensions of the raw lookups and observed time blocks.
+
+    They are built only if one of those differs from what the served version was built from.
+    """
+    raw = store.raw_tables()
+    fresh = G.GoldTables.build(SilverTables.build(raw)).replaced(
+        dim_time_block=lambda: D.dense_key(blocks, ["TIME_BLOCK"], "TIME_BLOCK_SK")
+    )
+    sources = {name: getattr(raw, name) for name in raw.names if name != "trips"}
+    content, served = str(M.content_hash(sources | {"blocks": blocks})), store.gold.newest()
     if served is not None and served.source.endswith(f":{content}"):
         parts = [p for p in store.gold.parts(version=served) if p.table in M.LOOKUPS]
     else:

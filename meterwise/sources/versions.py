@@ -40,7 +40,7 @@ class VersionNotAvailable(RuntimeError):
 
 
 class TableVersions:
-    """Versioned tables below ``root``; folders that this object wrote are in ``made``."""
+    """Versioned tables below ``root``; the folders of the parts that this object wrote are in ``made``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -81,13 +81,14 @@ class TableVersions:
     def write(self, name: str, rows: DataFrame) -> list[Part]:
         """Store ``rows`` in new parts, one for each month if they have a month column."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        self.made.add(folder)
-        if MONTH not in rows.columns:
+        if MONTH in rows.columns:
+            rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
+            parts = [Part(name, month, f"{folder}/{MONTH}={month}") for month in self._months_written(folder, rows)]
+        else:
             rows.write.parquet(folder)
-            return [Part(name, WHOLE, folder)]
-        rows.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
-        months = self._months_written(folder, rows)
-        return [Part(name, month, f"{folder}/{MONTH}={month}") for month in months]
+            parts = [Part(name, WHOLE, folder)]
+        self.made.update(p.path for p in parts)
+        return parts
 
     def _months_written(self, folder: str, rows: DataFrame) -> list[str]:
         """The months of a new folder; at most one for each calendar month."""
@@ -145,11 +146,8 @@ class TableVersions:
             self.spark.createDataFrame([(border,)], "sequence long").write.mode("append").parquet(f"{self.root}/_expired")
         log = self._stored("_versions")
         uses = log.select("sequence", F.explode("parts.path").alias("path")).groupBy("path").agg(F.max("sequence").alias("last"))
-        left = []
-        for (path,) in uses.filter(F.col("last") <= border).select("path").collect():
-            if any(path == folder or path.startswith(f"{folder}/") for folder in self.made):
-                target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
-            else:
-                left.append(path)
-        return left
+        free = {r.path for r in uses.filter(F.col("last") <= border).select("path").collect()}
+        for path in sorted(self.made & free):
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+        return sorted(free - self.made)

@@ -110,11 +110,11 @@ def test_new_limits_release_and_quarantine_trips(spark, warehouse):
 def test_versions_share_files_and_expire_without_harm(spark, tmp_path):
     tables = V.TableVersions(spark, str(tmp_path / "t"))
     at = dt.datetime(2020, 1, 1)
-    parts = []
+    parts, every = [], []
     for n in range(5):
         month = spark.createDataFrame([(n, f"2020-0{n % 2 + 1}")], f"v int, {V.MONTH} string")
         new = tables.write("t", month)
-        parts = [p for p in parts if p.month != new[0].month] + new
+        parts, every = [p for p in parts if p.month != new[0].month] + new, every + new
         tables.publish(parts, f"run {n}", f"b{n}", at)
     with pytest.raises(ValueError):
         tables.expire(0)
@@ -123,7 +123,7 @@ def test_versions_share_files_and_expire_without_harm(spark, tmp_path):
         assert [r.AVAILABLE for r in tables.history().orderBy("VERSION").collect()] == [False] * 3 + [True] * 2
     assert {r.v for r in tables.table("t").collect()} == {3, 4}
     assert {r.v for r in tables.table("t", version=tables.newest("b3")).collect()} == {2, 3}
-    assert [os.path.exists(tables.root + p) for p in ["/_versions"]] == [True]
+    assert [os.path.exists(p.path) for p in every] == [False, False, True, True, True]
     with pytest.raises(V.VersionNotAvailable, match="b1"):
         tables.restore("b1", "again", at)
     tables.restore("b3", "again", at)
