@@ -20,6 +20,9 @@ def _pack(bits: np.ndarray) -> np.ndarray:
 
 def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Position of the ``rank``-th set bit; ``before`` counts those ahead of each word."""
+    if 8 * len(rank) > 64 * len(words):
+        # Many reads: listing every set bit once is cheaper than a search for each.
+        return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little"))[rank]
     at = np.searchsorted(before, rank, "right") - 1
     word, left, place = words[at], (rank - before[at]).astype(np.uint64), np.zeros(len(rank), np.uint64)
     for step in (32, 16, 8, 4, 2, 1):
@@ -49,7 +52,9 @@ class EliasFano:
         steps = (values >> low_bits) + np.arange(size)
         high = np.zeros((universe >> low_bits) + size + 2, np.uint8)
         high[steps] = 1
-        low = (values[:, None] >> np.arange(low_bits)) & 1
+        low = np.empty((size, low_bits), np.uint8)
+        for bit in range(low_bits):
+            low[:, bit] = (values >> bit) & 1
         packed = _pack(high)
         ones = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int64)[:-1]])
         return cls(size, low_bits, [_pack(low.ravel()), packed, ones, np.arange(len(packed)) * 64 - ones])
@@ -73,11 +78,15 @@ class EliasFano:
         zeros = ~self.high
         start = np.where(high > 0, _select(zeros, self.zeros_before, np.maximum(high - 1, 0)) - high + 1, 0)
         end = _select(zeros, self.zeros_before, high) - high
-        place, equal = start.copy(), np.zeros(len(value), bool)
-        open_ = np.flatnonzero(start < end)
+        # Low bits rise among equal high bits: halve each range until the place is found.
+        place, last = start, end.copy()
+        open_ = np.flatnonzero(place < last)
         while len(open_):
-            found = self._low(place[open_])
-            equal[open_] = found == low[open_]
-            place[open_] += found < low[open_]
-            open_ = open_[(found < low[open_]) & (place[open_] < end[open_])]
+            middle = (place[open_] + last[open_]) >> 1
+            below = self._low(middle) < low[open_]
+            place[open_[below]] = middle[below] + 1
+            last[open_[~below]] = middle[~below]
+            open_ = open_[place[open_] < last[open_]]
+        equal = place < end
+        equal[equal] = self._low(place[equal]) == low[equal]
         return place, equal

@@ -1,44 +1,45 @@
 """Score texts with an n-gram language model counted over the whole corpus.
 
-Words are counted exactly.  Those that make up at least a stated share of all
-tokens are few, whatever the corpus holds, so every task can have them, together
-with the equally frequent n-grams, as a compact trie: the children of an n-gram
-are a range given by rising pointers, their words rise within that range, and
-both are Elias-Fano coded; probabilities are quantised.  All other words are
-joined to their counts by a shuffle, in which no word is frequent.
+Every word and n-gram of the training texts is counted, however rare.  Texts are
+first coded: frequent words as numbers that all tasks share, others by their
+hash.  Each chunk of coded texts sends its distinct n-grams, with their counts
+in training texts, to shards chosen by the whole n-gram, so no frequent word or
+context meets in one task.  A shard adds up the counts, keeps the n-grams as a
+compact trie, and answers the chunks from it; a chunk then scores its texts.
 """
 
 from __future__ import annotations
 
-import mmap
-import pickle
-import tempfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.elias_fano import EliasFano
+from meterwise.llm.ngram_trie import STEP, NgramTrie
 from meterwise.llm.sampling import in_fold
-from meterwise.llm.text import find_words, range_sums, short_batches, text_slices
+from meterwise.llm.text import find_words, mix, range_sums, short_batches, text_slices
 from meterwise.session import fresh_dir
 
 ORDER = 3
-SHARED_WORDS = 1 << 19
-SHARED_NGRAMS = 1 << 16
+SHARED_WORDS = 1 << 21
 FOLDS = 10
 DISCOUNT = 0.5
-STEP = 1 / 4096
 HELD_COUNTS = 1_000_000
+CHUNK_TOKENS = 400_000
+TOKENS_PER_SHARD = 2_000_000
+
+#: A context seen c times is taken to have ``NEW_WORDS * c ** GROWTH`` different followers.
+NEW_WORDS, GROWTH = 3.0, 0.8
 
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x5851F42D4C957F2D)
+_RARE = np.uint64(1 << 63)
 
 
 @dataclass
@@ -86,285 +87,301 @@ def _count(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataF
 
 
 @dataclass
-class Level:
-    """One length of n-grams: ranges of children per parent, their words, and quantised logarithms."""
+class Totals:
+    """Training tokens, their distinct words, and how much each word's count is lowered for unseen ones."""
 
-    starts: EliasFano
-    words: EliasFano
-    probability: np.ndarray
-    backoff: np.ndarray
+    tokens: int
+    words: int
+    discount: float
+
+    def log_probability(self, counts: np.ndarray) -> np.ndarray:
+        """Base-10 logarithm of a word's probability by its count; unseen words share one event."""
+        unseen = self.discount * self.words if self.tokens else 1.0
+        return np.log10(np.where(counts > 0, counts - self.discount, unseen) / max(self.tokens, 1))
 
-    def find(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Places of the children ``word`` of ``parent``; -1 where there is none.
 
-        Words count on from the last one of the range before, which makes the
-        whole level rise; the search starts from there.
-        """
-        found = np.full(len(parent), -1)
-        low, high = self.starts.get(parent), self.starts.get(parent + 1)
-        some = np.flatnonzero(low < high)
-        low, high = low[some], high[some]
-        base = np.where(low > 0, self.words.get(np.maximum(low - 1, 0)), 0)
-        target, last = base + word[some] + 1, self.words.get(high - 1)
-        inside = np.flatnonzero(target <= last)
-        place, equal = self.words.successor(target[inside])
-        found[some[inside[equal]]] = place[equal]
-        return found
+def _packed(values: np.ndarray) -> bytes:
+    """Integers below 2**32 as compressed byte planes."""
+    planes = np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4)
+    return zstandard.compress(b"".join(planes[:, i].tobytes() for i in range(4)), 3)
 
 
-def quantised(logs: np.ndarray) -> np.ndarray:
-    """Logarithms (base 10, at most 7 above or below 0) in steps of 1/4096."""
-    return np.clip(np.rint(logs / STEP), -32767, 32767).astype(np.int16)
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 @dataclass
-class NgramTrie:
-    """The shared part of the model; words are numbered by falling frequency."""
+class SharedWords:
+    """The most frequent words, numbered by falling frequency: hashes in rising order, their numbers, counts by number.
+
+    The code of any other word is its hash with the highest bit set.  The code
+    ``blank`` fills up n-grams shorter than the model's order.
+    """
 
     hashes: np.ndarray
     numbers: np.ndarray
     counts: np.ndarray
-    probability: np.ndarray
-    backoff: np.ndarray
-    levels: list[Level]
-
-    def word_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's number; -1 for words that are not shared."""
-        if not len(self.hashes):
-            return np.full(len(hashes), -1)
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, self.numbers[place], -1)
-
-    def places(self, tokens: Tokens, numbers: np.ndarray) -> list[np.ndarray]:
-        """Per length, the place of the n-gram that ends at each token; -1 where the trie has none."""
-        found = [np.where(numbers < len(self.backoff), numbers, -1)]
-        opening = tokens.first[:-1]
-        for level in self.levels:
-            parent = np.concatenate([[-1], found[-1][:-1]])
-            parent[opening] = -1
-            at = np.flatnonzero((parent >= 0) & (found[0] >= 0))
-            place = np.full(len(numbers), -1)
-            place[at] = level.find(parent[at], found[0][at])
-            found.append(place)
-        return found
-
-    def save(self) -> bytes:
-        """All arrays one after the other behind their description, ready to be mapped."""
-        arrays: list[np.ndarray] = []
-
-        def note(array: np.ndarray) -> tuple[int, str, int]:
-            arrays.append(np.ascontiguousarray(array))
-            return sum(-(-a.nbytes // 8) * 8 for a in arrays[:-1]), array.dtype.str, len(array)
-
-        def coded(sequence: EliasFano) -> tuple:
-            return sequence.size, sequence.low_bits, [note(getattr(sequence, f)) for f in EliasFano.FIELDS]
-
-        head = pickle.dumps((
-            [note(getattr(self, f)) for f in ("hashes", "numbers", "counts", "probability", "backoff")],
-            [(coded(v.starts), coded(v.words), note(v.probability), note(v.backoff)) for v in self.levels],
-        ))
-        head += bytes(-len(head) % 8)
-        body = b"".join(a.tobytes() + bytes(-a.nbytes % 8) for a in arrays)
-        return len(head).to_bytes(8, "little") + head + body
-
-    @staticmethod
-    def load(data: bytes) -> NgramTrie:
-        """Map a saved trie from an unnamed file, so the system can share and drop its pages."""
-        with tempfile.TemporaryFile() as file:
-            file.write(data)
-            file.flush()
-            mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        size = int.from_bytes(mapped[:8], "little")
-        own, levels = pickle.loads(mapped[8 : 8 + size])
-
-        def array(at: int, kind: str, count: int) -> np.ndarray:
-            return np.frombuffer(mapped, kind, count, 8 + size + at) if count else np.zeros(0, kind)
-
-        def coded(count: int, low_bits: int, arrays: list) -> EliasFano:
-            return EliasFano(count, low_bits, [array(*a) for a in arrays])
-
-        return NgramTrie(*[array(*a) for a in own], [Level(coded(*s), coded(*w), array(*p), array(*b)) for s, w, p, b in levels])
-
-
-@lru_cache(2)
-def _loaded(data: bytes) -> NgramTrie:
-    return NgramTrie.load(data)
 
+    @property
+    def blank(self) -> int:
+        return len(self.hashes)
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        if not self.blank:
+            return hashes | _RARE
+        place = np.minimum(np.searchsorted(self.hashes, hashes), self.blank - 1)
+        return np.where(self.hashes[place] == hashes, self.numbers[place], hashes | _RARE)
+
+    def packed(self, codes: np.ndarray) -> bytes:
+        """Codes as compressed numbers, with the hashes of rare words behind them."""
+        rare = codes >= _RARE
+        numbers = _packed(np.where(rare, np.uint64(self.blank + 1), codes))
+        return len(numbers).to_bytes(4, "little") + numbers + codes[rare].astype("<u8").tobytes()
+
+    def unpacked(self, data: bytes) -> np.ndarray:
+        size = 4 + int.from_bytes(data[:4], "little")
+        codes = _unpacked(data[4:size]).astype(np.uint64)
+        codes[codes > self.blank] = np.frombuffer(data[size:], "<u8")
+        return codes
+
+    def numbered(self, codes: np.ndarray) -> tuple[np.ndarray, int]:
+        """Small numbers for codes, rare words after the shared ones, and a bound above all of them."""
+        numbers = codes.astype(np.int64)
+        rare = codes >= _RARE
+        distinct, place = np.unique(codes[rare], return_inverse=True)
+        numbers[rare] = self.blank + 1 + place
+        return numbers, self.blank + 1 + len(distinct)
+
+
+def shared_words(counts: DataFrame) -> SharedWords:
+    """The words counted at least 2**k times, with the lowest k that leaves at most ``SHARED_WORDS`` of them."""
+    sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("k")).count().collect()
+    lowest = min((r.k for r in sizes if sum(o["count"] for o in sizes if o.k >= r.k) <= SHARED_WORDS), default=63)
+    chosen = counts.where(F.floor(F.log2("n")) >= lowest).toPandas().sort_values(["n", "key"], ascending=[False, True])
+    hashes = chosen["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return SharedWords(hashes[order], order.astype(np.uint64), chosen["n"].to_numpy(np.int64))
+
+
+def _code_texts(shared: SharedWords):
+    """Chunks of coded texts: keys, held-out marks, tokens per text, and the codes of all tokens."""
+
+    def chunk(number: int, parts: list[tuple]) -> pa.RecordBatch:
+        keys, held_out, sizes, codes = zip(*parts, strict=True)
+        keys, held_out = pa.concat_arrays(keys), pa.concat_arrays(held_out)
+        ends = pa.array([0, len(keys)], pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.ListArray.from_arrays(ends, keys), pa.ListArray.from_arrays(ends, held_out),
+             pa.array([_packed(np.concatenate(sizes))]), pa.array([shared.packed(np.concatenate(codes))])],
+            ["chunk", "keys", "held_out", "sizes", "codes"],
+        )
 
-@dataclass
-class Totals:
-    """Training tokens, their distinct words, and how much each word's count is lowered for unseen ones."""
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, parts, held = TaskContext.get().partitionId() << 32, [], 0
+        for batch in batches:
+            for first, part in text_slices(batch.column("text")):
+                tokens = slice_tokens(part)
+                own = (batch.column(n).slice(first, len(part)) for n in ("doc_id", "held_out"))
+                parts.append((*own, np.diff(tokens.first), shared.codes(tokens.hashes)))
+                held += len(tokens.hashes)
+                if held > CHUNK_TOKENS:
+                    yield chunk(number, parts)
+                    number, parts, held = number + 1, [], 0
+        if parts:
+            yield chunk(number, parts)
 
-    tokens: int
-    words: int
-    discount: float
+    return code
 
-    def log_probability(self, counts: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm of a word's probability by its count; unseen words share one event."""
-        unseen = self.discount * self.words if self.tokens else 1.0
-        return np.log10(np.where(counts > 0, counts - self.discount, unseen) / max(self.tokens, 1))
 
+class _Ngrams:
+    """The distinct n-grams of a chunk, rare words among them, in the order in which shards are asked.
+
+    ``place[k]`` holds, for each token, where the n-gram of k + 1 words that ends
+    there stands among all distinct ones; -1 for frequent words and where the
+    text has too few words before.
+    """
+
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, shared: SharedWords, order: int, shards: int) -> None:
+        self.first = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        self.before = np.arange(len(codes)) - np.repeat(self.first[:-1], sizes)
+        numbers, words = shared.numbered(codes)
+        self.place, columns, total, shorter = [], [], 0, numbers
+        for length in range(1, order + 1):
+            at = np.flatnonzero(self.before >= length - 1 if length > 1 else codes >= _RARE)
+            distinct, own = np.unique(shorter[at - 1] * words + numbers[at] if length > 1 else numbers[at], return_inverse=True)
+            last = np.empty(len(distinct), np.int64)
+            last[own] = at
+            blank = np.full(len(last), shared.blank, np.uint64)
+            columns.append(np.stack([codes[last - back] if back < length else blank for back in reversed(range(order))]))
+            place = np.full(len(codes), -1)
+            place[at] = own
+            self.place.append(np.where(place >= 0, place + total, -1))
+            total += len(distinct)
+            shorter = place if length > 1 else numbers
+        self.columns = np.concatenate(columns, axis=1)
+        shard = self.columns[0]
+        for column in self.columns[1:]:
+            shard = mix(shard * np.uint64(0x9E3779B97F4A7C15) + column)
+        self.shard = (shard % np.uint64(shards)).astype(np.int32)
+        self.order = np.argsort(self.shard, kind="stable")
+
+    def counts(self, held_out: np.ndarray) -> np.ndarray:
+        """How often each distinct n-gram occurs in the texts that are not held out."""
+        learnt = ~np.repeat(held_out, np.diff(self.first))
+        return sum(np.bincount(p[learnt & (p >= 0)], minlength=len(self.shard)) for p in self.place)
+
+
+def _ask(shared: SharedWords, order: int, shards: int):
+    """Per chunk and shard: the distinct n-grams that belong there, and their counts."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                codes, sizes = shared.unpacked(batch["codes"][i].as_py()), _unpacked(batch["sizes"][i].as_py())
+                ngrams = _Ngrams(codes, sizes, shared, order, shards)
+                counts = ngrams.counts(batch["held_out"][i].values.to_numpy(zero_copy_only=False)).astype("<u4")
+                asked, borders = np.unique(ngrams.shard[ngrams.order], return_index=True)
+                rows = np.split(ngrams.order, borders[1:]) if len(asked) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(asked), batch["chunk"][i].as_py(), np.int64)), pa.array(asked),
+                     pa.array([shared.packed(ngrams.columns[:, own].ravel()) for own in rows], pa.binary()),
+                     pa.array([_packed(counts[own]) for own in rows], pa.binary())],
+                    ["chunk", "shard", "ngrams", "counts"],
+                )
 
-def _level(keys: np.ndarray, counts: np.ndarray, trie: NgramTrie, context_counts: np.ndarray) -> tuple[Level, np.ndarray]:
-    """A new last level from (parent place, word) keys; sets the backoff of the parents."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    size = len(trie.backoff)
-    parent, word = keys // size, keys % size
-    parents = len(context_counts)
-    starts = np.searchsorted(parent, np.arange(parents + 1))
-    # Each range goes on from the last word of the range before.
-    ends = np.unique(starts[1:][starts[1:] > starts[:-1]]) - 1
-    base = np.concatenate([[0], np.cumsum(word[ends] + 1)])[np.searchsorted(ends, np.arange(len(word)))] if len(word) else word
-    share = (counts - DISCOUNT) / context_counts[parent]
-    return Level(EliasFano.of(starts), EliasFano.of(base + word + 1), quantised(np.log10(share)), np.zeros(len(keys), np.int16)), counts
+    return ask
 
 
-def fit_language_model(training: DataFrame, order: int = ORDER) -> tuple[DataFrame, Totals, bytes]:
-    """Count all words of the training texts and build the shared trie.
+def _answer(shared: SharedWords, order: int, tokens: int):
+    """Add up a shard's n-grams over all chunks, and answer each chunk in the order it asked.
 
-    Returns the counts (``key``: word hash, ``n``), the totals and the saved trie.
+    A single word is answered with its count, a longer n-gram with its quantised
+    probability plus 1; 0 stands for what no training text has.
     """
-    spark = training.sparkSession
-    path = fresh_dir(spark, "word-counts")
-    _count(training, lambda part: slice_tokens(part).hashes.view(np.int64)).write.parquet(path)
-    counts = spark.read.parquet(path)
-    tokens, words, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    totals = Totals(tokens, words, min(once / (once + 2 * twice), 0.9) if once else DISCOUNT)
 
-    shared = counts.where(F.col("n") * SHARED_WORDS >= tokens).toPandas().sort_values(["n", "key"], ascending=[False, True])
-    hashes, frequency = shared["key"].to_numpy(np.int64).view(np.uint64), shared["n"].to_numpy(np.int64)
-    by_hash = np.argsort(hashes)
-    contexts = int((frequency * SHARED_NGRAMS >= tokens).sum())
-    trie = NgramTrie(
-        hashes[by_hash], by_hash, frequency, quantised(totals.log_probability(frequency)), np.zeros(contexts, np.int16), []
-    )
-    context_counts = frequency[:contexts]
-    for length in range(2, order + 1):
-        saved = trie.save()
-
-        def keys_of(part: pa.Array, saved: bytes = saved) -> np.ndarray:
-            model = _loaded(saved)
-            found = slice_tokens(part)
-            places = model.places(found, model.word_numbers(found.hashes))
-            parent = np.concatenate([[-1], places[-1][:-1]])
-            parent[found.first[:-1]] = -1
-            # An n-gram is only as frequent as the shorter ones at both of its ends.
-            both = (parent >= 0) & (places[-1] >= 0)
-            return parent[both] * len(model.backoff) + places[0][both]
-
-        frequent = _count(training, keys_of).where(F.col("n") * SHARED_NGRAMS >= tokens).toPandas()
-        level, context_counts = _level(frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), trie, context_counts)
-        trie.levels.append(level)
-        _set_backoff(trie, length)
-    return counts, totals, trie.save()
-
-
-def _set_backoff(trie: NgramTrie, length: int) -> None:
-    """Give each context the share that its listed words leave, over what the shorter context gives the rest."""
-    level = trie.levels[-1]
-    count = level.words.size
-    if not count:
-        return
-    every = np.arange(count)
-    parents = trie.backoff if length == 2 else trie.levels[-2].backoff
-    starts = level.starts.get(np.arange(len(parents) + 1))
-    parent = np.searchsorted(starts, every, "right") - 1
-    low = starts[parent]
-    values = level.words.get(every)
-    word = values - np.where(low > 0, values[np.maximum(low - 1, 0)], 0) - 1
-    if length == 2:
-        shorter = trie.probability[word]
-    else:
-        # The n-gram without its first word: its context is the parent's without its first word.
-        grand = trie.levels[-2]
-        above = grand.words.get(np.arange(grand.words.size))
-        roots = grand.starts.get(np.arange(len(trie.backoff) + 1)) if length == 3 else None
-        root = np.searchsorted(roots, np.arange(grand.words.size), "right") - 1
-        before = roots[root]
-        last = above - np.where(before > 0, above[np.maximum(before - 1, 0)], 0) - 1
-        shorter = grand.probability[grand.find(last[parent], word)]
-    listed = range_sums(10 ** (level.probability * STEP), starts)
-    given = range_sums(10 ** (shorter * STEP), starts)
-    parents[:] = quantised(np.log10(np.maximum(1 - listed, 1e-6) / np.maximum(1 - given, 1e-6)))
-
-
-def score_texts(documents: DataFrame, folds: int = FOLDS) -> DataFrame:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks, shards, columns, counts = [], [], [], []
+        for batch in batches:
+            chunks += batch["chunk"].to_pylist()
+            shards += batch["shard"].to_pylist()
+            columns += [shared.unpacked(b.as_py()).reshape(order, -1) for b in batch["ngrams"]]
+            counts += [_unpacked(b.as_py()) for b in batch["counts"]]
+        if not chunks:
+            return
+        borders = np.cumsum([len(c) for c in counts])
+        codes, counts = np.concatenate(columns, axis=1), np.concatenate(counts)
+        del columns
+        numbers, words = shared.numbered(codes)
+        place = numbers[0]
+        for column in numbers[1:]:
+            distinct, place = np.unique(place * words + column, return_inverse=True)
+        one = np.empty(len(distinct), np.int64)
+        one[place] = np.arange(len(place))
+        numbers, counts = numbers[:, one], np.bincount(place, counts).astype(np.int64)
+        longer = numbers[-2] != shared.blank
+        known = longer & (counts > 0)
+        trie = NgramTrie.of(list(numbers[:, known]), counts[known] / max(tokens, 1), words)
+        found = trie.find(list(numbers[:, longer]))
+        values = counts.astype("<u4")
+        values[longer] = 0
+        values[np.flatnonzero(longer)[found >= 0]] = trie.probability[found[found >= 0]].astype("<u4") + 1
+        for chunk, shard, own in zip(chunks, shards, np.split(place, borders[:-1]), strict=True):
+            yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([shard], pa.int32()), pa.array([_packed(values[own])])],
+                                             ["chunk", "shard", "answers"])
+
+    return answer
+
+
+def token_probabilities(counts: list[np.ndarray], before: np.ndarray, totals: Totals) -> np.ndarray:
+    """Each token's probability, from the counts of the n-grams of 1, 2, ... words that end there.
+
+    What a context's followers say is mixed with what the shorter context gives,
+    which weighs as much as followers are expected to be new.  The
+    probabilities of all words after a context add up to 1.
+    """
+    mixed = 10 ** totals.log_probability(counts[0])
+    for length, (context, count) in enumerate(zip(counts, counts[1:], strict=False), 1):
+        seen = np.where(before >= length, np.concatenate([[0], context[:-1]]), 0).astype(np.float64)
+        new = NEW_WORDS * seen**GROWTH
+        share = np.minimum(count / np.maximum(seen, 1), 1)
+        mixed = np.where(seen > 0, (seen * share + new * mixed) / np.maximum(seen + new, 1), mixed)
+    return mixed
+
+
+def _score(shared: SharedWords, order: int, shards: int, totals: Totals):
+    """Score the texts of each chunk; its answers come before the chunk itself."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answers = []
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if batch["codes"][i].as_py() is None:
+                    answers.append(_unpacked(batch["answers"][i].as_py()))
+                    continue
+                codes, sizes = shared.unpacked(batch["codes"][i].as_py()), _unpacked(batch["sizes"][i].as_py())
+                ngrams = _Ngrams(codes, sizes, shared, order, shards)
+                values = np.zeros(len(ngrams.order) + 1, np.int64)  # the last one is for place -1
+                values[ngrams.order] = np.concatenate([*answers, np.zeros(0, "<u4")])
+                answers = []
+                known = np.append(shared.counts, 0)[np.minimum(codes, np.uint64(shared.blank)).astype(np.int64)]
+                counts = [np.where(ngrams.place[0] >= 0, values[ngrams.place[0]], known)]
+                for place in ngrams.place[1:]:
+                    own = values[place]
+                    share = np.where(own > 0, 10.0 ** (-(own - 1) * STEP), 0) * totals.tokens
+                    counts.append(np.where(share < 1000, np.rint(share), share))
+                logs = np.log10(token_probabilities(counts, ngrams.before, totals))
+                base = np.log10((counts[0] + 0.1) / (totals.tokens + 0.1 * (totals.words + 1)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["keys"][i].values, batch["held_out"][i].values, pa.array(sizes.astype(np.int64)),
+                     pa.array(range_sums(counts[0] > 0, ngrams.first).astype(np.int64)),
+                     pa.array(range_sums(base, ngrams.first)), pa.array(range_sums(logs, ngrams.first))],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"],
+                )
+
+    return score
+
+
+def score_texts(documents: DataFrame, folds: int = FOLDS, order: int = ORDER) -> DataFrame:
     """Base-10 log-probability of every text under a model learnt from the texts that are not held out.
 
     A-Z are lower-cased, ASCII white space separates words, and each text ends
     with an end token; a NULL text is an empty one.  Returns ``doc_id``,
     ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
     ``base_score`` (words on their own, add-0.1 smoothing) and ``score`` (the
-    n-gram model).  Words are told apart by 64-bit hashes.
+    model of n-grams up to ``order`` words, 2 at least).  Repeated rows and NULL
+    keys each keep a row of their own; a NULL key counts as an empty one when
+    texts are held out.
     """
+    if order < 2:
+        raise ValueError("an n-gram model needs an order of 2 or more")
     spark = documents.sparkSession
-    counts, totals, saved = fit_language_model(short_batches(documents).where(~in_fold("doc_id", folds)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = _loaded(saved)
-        row = TaskContext.get().partitionId() << 33
-        base = np.log10(trie.counts + 0.1)
-        for batch in batches:
-            for first, part in text_slices(batch.column("text")):
-                tokens = slice_tokens(part)
-                numbers = trie.word_numbers(tokens.hashes)
-                shared = numbers >= 0
-                places = trie.places(tokens, numbers)
-                logs = np.zeros(len(numbers))
-                logs[shared] = trie.probability[numbers[shared]]
-                for place, level in zip(places[1:], trie.levels, strict=True):
-                    logs = np.where(place >= 0, level.probability[place] if level.words.size else 0, logs)
-                for i, backoff in enumerate([trie.backoff, *(v.backoff for v in trie.levels[:-1])]):
-                    context = np.concatenate([[-1], places[i][:-1]])
-                    context[tokens.first[:-1]] = -1
-                    left = np.flatnonzero((context >= 0) & (places[i + 1] < 0))
-                    logs[left] += backoff[context[left]]
-                known = np.where(shared, base[numbers] if len(base) else 0.0, 0.0)
-                rare = ~shared
-                size = len(part)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + np.arange(size)), *(batch.column(n).slice(first, size) for n in ("doc_id", "held_out")),
-                     pa.array(np.diff(tokens.first)), pa.array(range_sums(shared, tokens.first).astype(np.int64)),
-                     pa.array(range_sums(known, tokens.first)), pa.array(range_sums(logs * STEP, tokens.first)),
-                     pa.ListArray.from_arrays(
-                         pa.array(np.concatenate([[0], np.cumsum(rare)])[tokens.first].astype(np.int32)),
-                         pa.array(tokens.hashes[rare].view(np.int64)),
-                     )],
-                    ["row", "doc_id", "held_out", "n_tokens", "n_shared", "base", "model", "rare"],
-                )
-                row += size
+    texts = short_batches(documents).select("doc_id", "text", in_fold("doc_id", folds).alias("held_out"))
+    path = fresh_dir(spark, "word-counts")
+    _count(texts.where("not held_out"), lambda part: slice_tokens(part).hashes.view(np.int64)).write.parquet(path)
+    counts = spark.read.parquet(path)
+    tokens, words, once, twice = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    ).first()
+    totals = Totals(tokens, words, min(once / (once + 2 * twice), 0.9) if once else DISCOUNT)
+    shared = shared_words(counts)
 
     key = documents.schema["doc_id"].dataType.simpleString()
-    path = fresh_dir(spark, "text-scores")
-    documents.select("doc_id", "text", in_fold("doc_id", folds).alias("held_out")).mapInArrow(
-        score,
-        f"row long, doc_id {key}, held_out boolean, n_tokens long, n_shared long, base double, model double, rare array<long>",
-    ).write.parquet(path)
-    scored = spark.read.parquet(path)
-
-    n = F.coalesce("n", F.lit(0))
-    unseen = float(totals.log_probability(np.array([0]))[0])
-    seen = F.log10((F.col("n") - totals.discount) / max(totals.tokens, 1))
-    rare = (
-        scored.select("row", F.explode("rare").alias("key"))
-        .join(counts, "key", "left")
-        .groupBy("row")
-        .agg(
-            F.count("n").alias("rare_known"),
-            F.sum(F.log10(n + 0.1)).alias("rare_base"),
-            F.sum(F.when(n > 0, seen).otherwise(unseen)).alias("rare_model"),
-        )
+    chunk_columns = f"chunk long, keys array<{key}>, held_out array<boolean>, sizes binary, codes binary"
+    path = fresh_dir(spark, "coded-texts")
+    texts.mapInArrow(_code_texts(shared), chunk_columns).write.parquet(path)
+    chunks = spark.read.parquet(path)
+
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // TOKENS_PER_SHARD)
+    asked = chunks.mapInArrow(_ask(shared, order, shards), "chunk long, shard int, ngrams binary, counts binary")
+    answers = asked.repartitionById(shards, F.col("shard")).mapInArrow(
+        _answer(shared, order, tokens), "chunk long, shard int, answers binary"
+    )
+    rows = chunks.withColumn("shard", F.lit(shards)).unionByName(answers, allowMissingColumns=True)
+    scored = rows.repartition(shards, "chunk").sortWithinPartitions("chunk", "shard").mapInArrow(
+        _score(shared, order, shards, totals),
+        f"doc_id {key}, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
-    zero = F.lit(0)
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("n_shared") + F.coalesce("rare_known", zero)).alias("n_known"),
-        F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", zero) - F.col("n_tokens") * float(np.log10(totals.tokens + 0.1 * (totals.words + 1)))).alias("base_score"),
-        (F.col("model") + F.coalesce("rare_model", zero)).alias("score"),
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -14,10 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1_000_000
 BATCH_ROWS = 1000
+LONG_SPAN = 32
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -42,10 +44,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per span of ``symbols`` (bytes or code points)."""
+    """One 64-bit hash per span of ``symbols`` (bytes or code points).
+
+    Long spans are hashed one by one: a polynomial modulo a power of two gives
+    some regular long words the same value.
+    """
     total = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * _power_table(_BASE, len(symbols))[: len(symbols)], out=total[1:])
-    return mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(symbols) + 1)[starts])
+    hashes = mix((total[ends] - total[starts]) * _power_table(_INVERSE, len(symbols) + 1)[starts])
+    for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(symbols[starts[i] : ends[i]].tobytes())
+    return hashes
 
 
 def short_batches(documents: DataFrame) -> DataFrame:

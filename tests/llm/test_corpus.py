@@ -14,7 +14,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from meterwise.llm import bpe, packing
+from meterwise.llm import bpe, language_model, packing
 from meterwise.llm.components import connected_components
 from meterwise.llm.elias_fano import EliasFano
 from meterwise.llm.jobs import rank_lines
@@ -131,18 +131,47 @@ def test_elias_fano_reads_and_searches():
         assert (place == np.searchsorted(values, asked)).all() and (equal == np.isin(asked, values)).all()
 
 
-def test_language_model_counts_and_gain(documents, nothing, rows):
+def test_language_model_equals_brute_force(spark, documents, nothing, rows, monkeypatch):
+    """Every n-gram counts, also those seen once and those of words too rare to be shared."""
+    monkeypatch.setattr(language_model, "SHARED_WORDS", 12)
     tokens = {i: [*"".join(c.lower() if c < "\x80" else c for c in t or "").encode().split(), None] for i, t, *_ in rows}
-    counts = Counter(w for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 10 for w in own)
-    total = sum(counts.values())
+    counts = Counter(
+        tuple(own[at - k : at + 1]) for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 10 for at in range(len(own)) for k in range(min(at, 2) + 1)
+    )
+    words = {g: n for g, n in counts.items() if len(g) == 1}
+    total, sizes = sum(words.values()), Counter(words.values())
+    lowered = min(sizes[1] / (sizes[1] + 2 * sizes[2]), 0.9)
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[gram] - lowered if counts[gram] else lowered * len(words)) / total
+        seen, shorter = counts[gram[:-1]], probability(gram[1:])
+        new = 3 * seen**0.8
+        return (counts[gram] + new * shorter) / (seen + new) if seen else shorter
+
+    assert sum(n == 1 for g, n in counts.items() if len(g) == 3) > 100
     got = score_texts(documents).collect()
     assert len(got) == len(rows)
     for r in got:
         own = tokens[r.doc_id]
-        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own)
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
-        assert r.base_score == pytest.approx(base, abs=1e-6) and r.score < 0
+        base = sum(math.log10((counts[w,] + 0.1) / (total + 0.1 * (len(words) + 1))) for w in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(counts[w,] > 0 for w in own), total)
+        assert r.base_score == pytest.approx(base, abs=1e-6)
+        assert r.score == pytest.approx(sum(math.log10(probability(tuple(own[max(0, at - 2) : at + 1]))) for at in range(len(own))), rel=1e-3)
     assert score_texts(nothing).count() == 0
+    with pytest.raises(ValueError, match="order"):
+        score_texts(nothing, order=1)
+    assert score_texts(documents, order=4).where("score < 0").count() == len(rows)
+
+
+def test_regular_long_words_stay_apart(spark, encoding):
+    """Two made-up words of 1024 letters that a polynomial modulo 2**64 cannot tell apart."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    texts = [one, one.translate(str.maketrans("ab", "ba"))]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    coded = {r.doc_id: bytes(r.ids) for r in bpe.encode_documents(documents, rank_lines()).collect()}
+    packed = {r.doc_id: np.frombuffer(bytes(r.ids), "<u4")[:-1].tobytes() for r in packing.pack_documents(documents, rank_lines()).collect()}
+    assert coded == packed == {i: np.array(encoding.encode_ordinary(t), "<u4").tobytes() for i, t in enumerate(texts)}
 
 
 def test_classifiers_on_held_out_rows(spark, nothing):
