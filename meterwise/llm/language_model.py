@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from meterwise.llm.text import find_words, mix, range_sums, short_batches, text_
 from meterwise.session import fresh_dir
 
 ORDER = 3
-SHARED_WORDS = 1 << 21
+SHARED_WORDS = 1 << 19
 FOLDS = 10
 DISCOUNT = 0.5
 HELD_COUNTS = 1_000_000
@@ -155,19 +156,21 @@ class SharedWords:
 
 
 def shared_words(counts: DataFrame) -> SharedWords:
-    """The words counted at least 2**k times, with the lowest k that leaves at most ``SHARED_WORDS`` of them."""
-    sizes = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("k")).count().collect()
-    lowest = min((r.k for r in sizes if sum(o["count"] for o in sizes if o.k >= r.k) <= SHARED_WORDS), default=63)
-    chosen = counts.where(F.floor(F.log2("n")) >= lowest).toPandas().sort_values(["n", "key"], ascending=[False, True])
-    hashes = chosen["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return SharedWords(hashes[order], order.astype(np.uint64), chosen["n"].to_numpy(np.int64))
-
-
-def _code_texts(shared: SharedWords):
+    """The words counted at least 2**(k/4) times, with the lowest k that leaves at most ``SHARED_WORDS`` of them."""
+    step = F.floor(4 * F.log2("n")).cast("int")
+    sizes = counts.groupBy(step.alias("k")).count().collect()
+    lowest = min((r.k for r in sizes if sum(o["count"] for o in sizes if o.k >= r.k) <= SHARED_WORDS), default=256)
+    chosen = counts.where(step >= lowest).select("key", "n").toArrow()
+    hashes, frequency = chosen["key"].to_numpy().view(np.uint64), chosen["n"].to_numpy()
+    falling = np.lexsort((hashes, -frequency))
+    order = np.argsort(hashes[falling])
+    return SharedWords(hashes[falling][order], order.astype(np.uint32), frequency[falling])
+
+
+def _code_texts(everywhere: Broadcast[SharedWords]):
     """Chunks of coded texts: keys, held-out marks, tokens per text, and the codes of all tokens."""
 
-    def chunk(number: int, parts: list[tuple]) -> pa.RecordBatch:
+    def chunk(shared: SharedWords, number: int, parts: list[tuple]) -> pa.RecordBatch:
         keys, held_out, sizes, codes = zip(*parts, strict=True)
         keys, held_out = pa.concat_arrays(keys), pa.concat_arrays(held_out)
         ends = pa.array([0, len(keys)], pa.int32())
@@ -178,6 +181,7 @@ def _code_texts(shared: SharedWords):
         )
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = everywhere.value
         number, parts, held = TaskContext.get().partitionId() << 32, [], 0
         for batch in batches:
             for first, part in text_slices(batch.column("text")):
@@ -186,10 +190,10 @@ def _code_texts(shared: SharedWords):
                 parts.append((*own, np.diff(tokens.first), shared.codes(tokens.hashes)))
                 held += len(tokens.hashes)
                 if held > CHUNK_TOKENS:
-                    yield chunk(number, parts)
+                    yield chunk(shared, number, parts)
                     number, parts, held = number + 1, [], 0
         if parts:
-            yield chunk(number, parts)
+            yield chunk(shared, number, parts)
 
     return code
 
@@ -232,10 +236,11 @@ class _Ngrams:
         return sum(np.bincount(p[learnt & (p >= 0)], minlength=len(self.shard)) for p in self.place)
 
 
-def _ask(shared: SharedWords, order: int, shards: int):
+def _ask(everywhere: Broadcast[SharedWords], order: int, shards: int):
     """Per chunk and shard: the distinct n-grams that belong there, and their counts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = everywhere.value
         for batch in batches:
             for i in range(batch.num_rows):
                 codes, sizes = shared.unpacked(batch["codes"][i].as_py()), _unpacked(batch["sizes"][i].as_py())
@@ -253,7 +258,7 @@ def _ask(shared: SharedWords, order: int, shards: int):
     return ask
 
 
-def _answer(shared: SharedWords, order: int, tokens: int):
+def _answer(everywhere: Broadcast[SharedWords], order: int, tokens: int):
     """Add up a shard's n-grams over all chunks, and answer each chunk in the order it asked.
 
     A single word is answered with its count, a longer n-gram with its quantised
@@ -261,6 +266,7 @@ def _answer(shared: SharedWords, order: int, tokens: int):
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = everywhere.value
         chunks, shards, columns, counts = [], [], [], []
         for batch in batches:
             chunks += batch["chunk"].to_pylist()
@@ -309,10 +315,11 @@ def token_probabilities(counts: list[np.ndarray], before: np.ndarray, totals: To
     return mixed
 
 
-def _score(shared: SharedWords, order: int, shards: int, totals: Totals):
+def _score(everywhere: Broadcast[SharedWords], order: int, shards: int, totals: Totals):
     """Score the texts of each chunk; its answers come before the chunk itself."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared = everywhere.value
         answers = []
         for batch in batches:
             for i in range(batch.num_rows):
@@ -364,22 +371,22 @@ def score_texts(documents: DataFrame, folds: int = FOLDS, order: int = ORDER) ->
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
     totals = Totals(tokens, words, min(once / (once + 2 * twice), 0.9) if once else DISCOUNT)
-    shared = shared_words(counts)
+    words_everywhere = spark.sparkContext.broadcast(shared_words(counts))
 
     key = documents.schema["doc_id"].dataType.simpleString()
     chunk_columns = f"chunk long, keys array<{key}>, held_out array<boolean>, sizes binary, codes binary"
     path = fresh_dir(spark, "coded-texts")
-    texts.mapInArrow(_code_texts(shared), chunk_columns).write.parquet(path)
+    texts.mapInArrow(_code_texts(words_everywhere), chunk_columns).write.parquet(path)
     chunks = spark.read.parquet(path)
 
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // TOKENS_PER_SHARD)
-    asked = chunks.mapInArrow(_ask(shared, order, shards), "chunk long, shard int, ngrams binary, counts binary")
+    asked = chunks.mapInArrow(_ask(words_everywhere, order, shards), "chunk long, shard int, ngrams binary, counts binary")
     answers = asked.repartitionById(shards, F.col("shard")).mapInArrow(
-        _answer(shared, order, tokens), "chunk long, shard int, answers binary"
+        _answer(words_everywhere, order, tokens), "chunk long, shard int, answers binary"
     )
     rows = chunks.withColumn("shard", F.lit(shards)).unionByName(answers, allowMissingColumns=True)
     scored = rows.repartition(shards, "chunk").sortWithinPartitions("chunk", "shard").mapInArrow(
-        _score(shared, order, shards, totals),
+        _score(words_everywhere, order, shards, totals),
         f"doc_id {key}, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
     return scored.select(
