@@ -32,8 +32,8 @@ SHARED_WORDS = 1 << 19
 FOLDS = 10
 DISCOUNT = 0.5
 HELD_COUNTS = 1_000_000
-CHUNK_TOKENS = 400_000
-TOKENS_PER_SHARD = 2_000_000
+CHUNK_TOKENS = 600_000
+TOKENS_PER_SHARD = 800_000
 
 #: A context seen c times is taken to have ``NEW_WORDS * c ** GROWTH`` different followers.
 NEW_WORDS, GROWTH = 3.0, 0.8
@@ -134,16 +134,23 @@ class SharedWords:
         place = np.minimum(np.searchsorted(self.hashes, hashes), self.blank - 1)
         return np.where(self.hashes[place] == hashes, self.numbers[place], hashes | _RARE)
 
-    def packed(self, codes: np.ndarray) -> bytes:
-        """Codes as compressed numbers, with the hashes of rare words behind them."""
+    def packed(self, codes: np.ndarray, rising: int = 0) -> bytes:
+        """Codes as compressed numbers, with the hashes of rare words behind them.
+
+        The first ``rising`` codes are mostly in rising order, so their steps are kept.
+        """
         rare = codes >= _RARE
-        numbers = _packed(np.where(rare, np.uint64(self.blank + 1), codes))
-        return len(numbers).to_bytes(4, "little") + numbers + codes[rare].astype("<u8").tobytes()
+        numbers = np.where(rare, np.uint64(self.blank + 1), codes).astype(np.uint32)
+        numbers[:rising] = np.diff(numbers[:rising], prepend=np.uint32(0))
+        body = _packed(numbers)
+        return np.array([len(body), rising], "<u4").tobytes() + body + codes[rare].astype("<u8").tobytes()
 
     def unpacked(self, data: bytes) -> np.ndarray:
-        size = 4 + int.from_bytes(data[:4], "little")
-        codes = _unpacked(data[4:size]).astype(np.uint64)
-        codes[codes > self.blank] = np.frombuffer(data[size:], "<u8")
+        size, rising = np.frombuffer(data, "<u4", 2).tolist()
+        numbers = _unpacked(data[8 : 8 + size])
+        numbers[:rising] = np.cumsum(numbers[:rising], dtype=np.uint32)
+        codes = numbers.astype(np.uint64)
+        codes[numbers > self.blank] = np.frombuffer(data[8 + size :], "<u8")
         return codes
 
     def numbered(self, codes: np.ndarray) -> tuple[np.ndarray, int]:
@@ -217,7 +224,7 @@ class _Ngrams:
             last = np.empty(len(distinct), np.int64)
             last[own] = at
             blank = np.full(len(last), shared.blank, np.uint64)
-            columns.append(np.stack([codes[last - back] if back < length else blank for back in reversed(range(order))]))
+            columns.append(np.stack([codes[last - length + 1 + i] if i < length else blank for i in range(order)]))
             place = np.full(len(codes), -1)
             place[at] = own
             self.place.append(np.where(place >= 0, place + total, -1))
@@ -250,7 +257,7 @@ def _ask(everywhere: Broadcast[SharedWords], order: int, shards: int):
                 rows = np.split(ngrams.order, borders[1:]) if len(asked) else []
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(asked), batch["chunk"][i].as_py(), np.int64)), pa.array(asked),
-                     pa.array([shared.packed(ngrams.columns[:, own].ravel()) for own in rows], pa.binary()),
+                     pa.array([shared.packed(ngrams.columns[:, own].ravel(), len(own)) for own in rows], pa.binary()),
                      pa.array([_packed(counts[own]) for own in rows], pa.binary())],
                     ["chunk", "shard", "ngrams", "counts"],
                 )
@@ -279,13 +286,15 @@ def _answer(everywhere: Broadcast[SharedWords], order: int, tokens: int):
         codes, counts = np.concatenate(columns, axis=1), np.concatenate(counts)
         del columns
         numbers, words = shared.numbered(codes)
+        del codes
         place = numbers[0]
         for column in numbers[1:]:
             distinct, place = np.unique(place * words + column, return_inverse=True)
         one = np.empty(len(distinct), np.int64)
         one[place] = np.arange(len(place))
+        del column, distinct
         numbers, counts = numbers[:, one], np.bincount(place, counts).astype(np.int64)
-        longer = numbers[-2] != shared.blank
+        longer = numbers[1] != shared.blank
         known = longer & (counts > 0)
         trie = NgramTrie.of(list(numbers[:, known]), counts[known] / max(tokens, 1), words)
         found = trie.find(list(numbers[:, longer]))
@@ -358,7 +367,8 @@ def score_texts(documents: DataFrame, folds: int = FOLDS, order: int = ORDER) ->
     ``base_score`` (words on their own, add-0.1 smoothing) and ``score`` (the
     model of n-grams up to ``order`` words, 2 at least).  Repeated rows and NULL
     keys each keep a row of their own; a NULL key counts as an empty one when
-    texts are held out.
+    texts are held out.  The texts are read three times and must be the same
+    each time, as those of a stored table are.
     """
     if order < 2:
         raise ValueError("an n-gram model needs an order of 2 or more")
@@ -375,15 +385,14 @@ def score_texts(documents: DataFrame, folds: int = FOLDS, order: int = ORDER) ->
 
     key = documents.schema["doc_id"].dataType.simpleString()
     chunk_columns = f"chunk long, keys array<{key}>, held_out array<boolean>, sizes binary, codes binary"
-    path = fresh_dir(spark, "coded-texts")
-    texts.mapInArrow(_code_texts(words_everywhere), chunk_columns).write.parquet(path)
-    chunks = spark.read.parquet(path)
+    chunks = texts.mapInArrow(_code_texts(words_everywhere), chunk_columns)
 
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tokens // TOKENS_PER_SHARD)
     asked = chunks.mapInArrow(_ask(words_everywhere, order, shards), "chunk long, shard int, ngrams binary, counts binary")
     answers = asked.repartitionById(shards, F.col("shard")).mapInArrow(
         _answer(words_everywhere, order, tokens), "chunk long, shard int, answers binary"
     )
+    # The chunks come first: a chunk's key holds the number of its partition, here as when it asked.
     rows = chunks.withColumn("shard", F.lit(shards)).unionByName(answers, allowMissingColumns=True)
     scored = rows.repartition(shards, "chunk").sortWithinPartitions("chunk", "shard").mapInArrow(
         _score(words_everywhere, order, shards, totals),

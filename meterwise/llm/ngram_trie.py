@@ -62,8 +62,9 @@ class Level:
         filled = low < high
         some, low, high = some[filled], low[filled], high[filled]
         target = np.where(low > 0, self.words.get(np.maximum(low - 1, 0)), 0) + word[some] + 1
-        inside = np.flatnonzero(target <= self.words.get(high - 1))
+        inside = np.flatnonzero(target <= self.words.get(np.array([self.words.size - 1])))
         place, equal = self.words.successor(target[inside])
+        equal &= place < high[inside]
         found[some[inside[equal]]] = place[equal]
         return found
 
