@@ -149,7 +149,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality")
 
     Without labels every text scores one half.
     """
-    sample, share = labelled_sample(short_batches(documents), labels, label)
+    sample, share = labelled_sample(short_batches(documents).select("doc_id", "text", "n_chars"), labels, label)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

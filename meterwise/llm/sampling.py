@@ -22,6 +22,7 @@ def labelled_sample(
 
     Rows are chosen by the hash of ``doc_id``; held-out rows and NULL labels
     never are.  A document labelled more than once takes its highest label.
+    The documents must not have a column ``target`` of their own.
     """
     known = (
         labels.where(F.col(label).isin(0, 1) & ~in_fold("doc_id", folds))

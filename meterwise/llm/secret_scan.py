@@ -9,6 +9,7 @@ much better than the second is reported as random.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -51,12 +52,28 @@ def known_secrets(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
-    """Whether the spans together hold every character from ``start`` to ``end``."""
-    for _, first, last in sorted(spans, key=lambda span: span[1]):
-        if first <= start:
-            start = max(start, last)
-    return start >= end
+class _Stretches:
+    """The characters that any of the spans holds, as separate stretches in rising order."""
+
+    def __init__(self, spans: list[tuple[str, int, int]]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(span[1:] for span in spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def cover(self, start: int, end: int) -> bool:
+        """Whether they hold every character from ``start`` to ``end``."""
+        at = bisect_right(self.starts, start) - 1
+        return at >= 0 and self.ends[at] >= end
+
+    def touch(self, start: int, end: int) -> bool:
+        """Whether they hold any character from ``start`` to ``end``."""
+        at = bisect_left(self.starts, end) - 1
+        return at >= 0 and self.ends[at] > start
 
 
 def _transitions(strings: list[str]) -> np.ndarray:
@@ -83,10 +100,11 @@ class RandomStrings:
         that goes on beyond them is, as a whole.
         """
         known = known_secrets(text)
+        held = _Stretches(known)
         more = [
             ("random", *m.span())
             for m in CANDIDATE.finditer(text)
-            if self.log_ratio(m[0]) >= MIN_LOG_RATIO and not _covered(*m.span(), known)
+            if not held.cover(*m.span()) and self.log_ratio(m[0]) >= MIN_LOG_RATIO
         ]
         return sorted(known + more, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -115,8 +133,9 @@ def fit_random_strings(documents: DataFrame, text: str = "text") -> RandomString
             for one in no_nulls(batch.column(0)):
                 one = one.as_py()
                 known = known_secrets(one)
+                held = _Stretches(known)
                 secret += [(ASSIGN.match(one, s, e)[2] if k == "assign" else one[s:e]) for k, s, e in known]
-                ordinary += [m[0] for m in IDENTIFIER.finditer(one) if not any(s < m.end() and m.start() < e for _, s, e in known)]
+                ordinary += [m[0] for m in IDENTIFIER.finditer(one) if not held.touch(*m.span())]
             totals += np.stack([_transitions(secret), _transitions(ordinary)])
         at = np.flatnonzero(totals.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals[0, at]), pa.array(totals[1, at])], ["pair", "secret", "ordinary"])

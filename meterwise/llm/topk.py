@@ -92,6 +92,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: i
     ``vec_id`` and ``score``; equal scores rank by ``vec_id``, and a query with
     fewer partners has fewer rows.  Vectors that are NULL, empty or hold NULL or
     non-finite numbers take no part; vectors of different lengths do not meet.
+    A ``vec_id`` that queries repeat is searched once, by its smallest vector.
     Every block of queries meets every block of vectors in a task of its own.
     """
 
@@ -105,6 +106,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: i
         placed = table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
+    queries = queries.where(usable("embedding")).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     blocks = -(-vectors.count() // BLOCK_VECTORS) or 1
     query_blocks = -(-queries.count() // BLOCK_QUERIES) or 1
     rows = spread(whole(vectors, False), "left", blocks, "right", query_blocks).unionByName(

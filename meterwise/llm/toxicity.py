@@ -94,7 +94,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic")
 
     Without labels every text scores one half.
     """
-    sample, _ = labelled_sample(short_batches(documents), labels, label)
+    sample, _ = labelled_sample(short_batches(documents).select("doc_id", "text"), labels, label)
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

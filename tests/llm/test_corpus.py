@@ -186,7 +186,7 @@ def test_classifiers_on_held_out_rows(spark, nothing):
         rows.append((i, text, "en", "s", len(text), "", ""))
         labels.append((i, int(not bad), int(rude)))
     rows += [(-1, None, None, None, None, None, None), (-2, "", "", "", 0, "", "")]
-    documents, known = spark.createDataFrame(rows, DOCUMENTS), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    documents, known = spark.createDataFrame(rows, DOCUMENTS).withColumn("target", F.lit("own")), spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     scored = documents.select("doc_id", toxicity(fit_toxicity(documents, known)).alias("t"), quality(fit_quality(documents, known)).alias("q"))
     got = {r.doc_id: r for r in scored.collect()}
     held_out = [x for x in labels if zlib.crc32(str(x[0]).encode()) % 5 == 0]
@@ -238,6 +238,14 @@ def test_secrets_are_found_and_redacted(spark, nothing):
     assert nothing.select(secret_spans(fit_random_strings(nothing))).count() == 0
 
 
+def test_long_lists_of_secrets(spark):
+    """A made-up checksum list of two megabytes: every line is a known secret, and none is reported twice."""
+    lines = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(30_000)]
+    documents = spark.createDataFrame([(0, "\n".join(lines))], "doc_id long, text string")
+    found = documents.select(secret_spans(fit_random_strings(documents)).alias("found")).first().found
+    assert [(s.kind, s.start, s.end) for s in found] == [("hex", 65 * i, 65 * i + 64) for i in range(len(lines))]
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     near = rng.normal(size=(1, 16)) + rng.normal(size=(60, 16)) * 0.15
@@ -255,7 +263,7 @@ def test_vectors_equal_brute_force(spark):
         want |= {(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(order)}
     queries = vectors.where("vec_id % 50 = 0 and vec_id < 900")
     zero = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
-    assert {tuple(r) for r in nearest_vectors(zero.unionByName(vectors.where("vec_id > 901")), queries).collect()} == want
+    assert {tuple(r) for r in nearest_vectors(zero.unionByName(vectors.where("vec_id > 901")), queries.unionByName(queries)).collect()} == want
 
     unit = exact / np.linalg.norm(exact, axis=1)[:, None]
     linked = unit @ unit.T >= 0.9
