@@ -142,5 +142,7 @@ def encode_and_decode_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings, counted in steps of 1/64, on their 32 strongest whitened components."""
     vectors = read_table(spark, data_dir, "embeddings")
-    steps = vectors.withColumn("embedding", F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000))
+    counted = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    # Counted in steps, a NaN would become a number, so unusable vectors become NULL first.
+    steps = vectors.withColumn("embedding", F.when(usable("embedding"), counted))
     return whitened_vectors(steps.where(usable("embedding")), fit_whitening(steps))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterwise.llm.jobs import whiten_embeddings
 from meterwise.llm.whitening import fit_whitening, whitened, whitened_vectors
 
 VECTORS = "vec_id long, embedding array<long>, component string, n string"
@@ -45,3 +46,13 @@ def test_flat_and_missing_variance(spark):
     assert line.select(F.size(whitened(model)).alias("k")).distinct().collect() == [(1,)]
     with pytest.raises(ValueError):
         fit_whitening(spark.createDataFrame([(1, [1], "", ""), (2, [1, 2], "", "")], VECTORS))
+
+
+def test_vectors_with_non_finite_entries_take_no_part(spark, tmp_path):
+    vectors = [[0.5, 1.0], [1.5, 0.25], [-2.0, 3.0], [0.0, -1.0]]
+    odd = [[float("nan"), 1.0], [1.0, float("inf")], [float("-inf"), 0.0], [None, 1.0], None]
+    rows = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<float>")
+    rows.write.parquet(str(tmp_path / "embeddings.parquet"))
+    got = {(r.vec_id, r.n, r.deviation) for r in whiten_embeddings(spark, str(tmp_path)).collect()}
+    x = np.floor(64 * np.array(vectors)).astype(int)
+    assert got == {(i, 4, int(((4 * v - x.sum(axis=0)) ** 2).sum())) for i, v in enumerate(x)}
