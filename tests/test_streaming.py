@@ -12,7 +12,7 @@ from meterwise.plans import pipeline as P
 from meterwise.plans.silver import delivered_trips, silver_trips
 from meterwise.session import shared_dir
 from meterwise.sources import landing as L
-from meterwise.sources.tables import RawTables
+from meterwise.sources.tables import RawTables, by_batch
 from meterwise.streaming import trip_streams as TS
 
 
@@ -69,6 +69,31 @@ def test_silver_merge_is_idempotent_and_equals_rebuild(spark, small_dir):
     assert _same(I.read_partitioned(spark, f"{root}/silver"), W.silver_trips(spark, small_dir))
 
 
+def test_new_trips_leave_the_stored_files_of_their_month(spark, tmp_path):
+    silver, stage = tmp_path / "silver", str(tmp_path / "stage")
+
+    def merge(batch_id, loaded_at, pickup, fare):
+        row = [("1", pickup, pickup, fare, batch_id, loaded_at, "made up")]
+        names = "VENDOR_ID string, PICKUP_DATETIME string, DROPOFF_DATETIME string, FARE_AMOUNT string, _batch_id string"
+        raw = spark.createDataFrame(row, f"{names}, _loaded_at timestamp, _source_file string")
+        assert I.merge_into_silver(spark, str(silver), delivered_trips(raw), stage) == ["2019-05"]
+        trips = I.read_partitioned(spark, str(silver)).select("_batch_id", "FARE_AMOUNT").collect()
+        return set(silver.glob("*/*.parquet")), sorted(tuple(r) for r in trips)
+
+    first, _ = merge("b2", dt.datetime(2019, 6, 2), "2019-05-01 10:00:00", "5")
+    second, trips = merge("b3", dt.datetime(2019, 6, 3), "2019-05-02 10:00:00", "6")
+    assert first < second and trips == [("b2", 5.0), ("b3", 6.0)]
+    # An earlier delivery takes its trip over, and only then is the month rewritten.
+    third, trips = merge("b1", dt.datetime(2019, 6, 1), "2019-05-01 10:00:00", "7")
+    assert not first & third and trips == [("b1", 7.0), ("b3", 6.0)]
+
+
+def test_deliveries_kept_apart_by_batch_hold_all_rows(spark):
+    rows = spark.createDataFrame([("007", 1), ("7", 2), ("a/b", 3), ("a/b", 3)], "_batch_id string, n int")
+    rows_of = by_batch(rows)
+    assert {b: [r.n for r in rows_of(b).collect()] for b in ("007", "7", "a/b", "c")} == {"007": [1], "7": [2], "a/b": [3, 3], "c": []}
+
+
 def test_raw_ingest_reads_each_file_by_its_header(spark, tmp_path):
     # Made-up deliveries: columns in another order and case, columns missing, and a file without rows.
     landing, raw, progress = tmp_path / "landing", str(tmp_path / "raw"), str(tmp_path / "progress")
