@@ -80,3 +80,13 @@ def test_empty_delivery_is_refused(spark, small_dir, tmp_path):
     raw = spark.read.parquet(f"{small_dir}/trip_records.parquet").limit(0)
     with pytest.raises(EmptyDelivery):
         land_trip_batch(raw, str(tmp_path / "raw"), "b", dt.datetime(2020, 1, 1))
+
+
+def test_backfill_of_two_batches_publishes_their_good_trips(spark, small_dir):
+    store, raw, order = BR.new_warehouse(spark, small_dir, "two-batches")
+    trips = raw.trips.filter(F.col("_batch_id").isin([b for b, _ in order[:2]]))
+    outcomes = P.backfill(store, trips, BR.lookup_tables(raw))
+    assert [(o.batch_id, o.published) for o in outcomes] == [(b, True) for b, _ in order[:2]]
+    both = W.TripWarehouse(raw.with_trips(trips))
+    assert _same(store.published_fact().select("DATE_KEY", "FARE_AMOUNT"), both.good_trips.select(
+        F.date_format("TRIP_DATE", "yyyyMMdd").cast("int").alias("DATE_KEY"), "FARE_AMOUNT"))
