@@ -18,12 +18,13 @@ def meetings(rows: DataFrame, key: str, member: str, limit: int) -> DataFrame:
     Groups over ``limit`` rows are cut into blocks by the hash of ``member``,
     and each two blocks meet in a group of their own.  Adds ``block`` (the
     row's own), ``left`` and ``right`` (the blocks that meet); rows are
-    partitioned and sorted by (key, left, right).
+    partitioned and sorted by (key, left, right).  The group sizes are never broadcast:
+    Spark cannot tell how many keys ``rows`` have and may take millions for few.
     """
     sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
     blocks = F.ceil(F.col("_rows") * 2 / limit)
     placed = (
-        rows.join(sizes, key)
+        rows.join(sizes.hint("merge"), key)
         .withColumn("_blocks", F.when(F.col("_rows") <= limit, 1).otherwise(blocks).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

@@ -162,10 +162,11 @@ def near_duplicates(
     prints = spark.read.parquet(path)
     groups = fingerprint_groups(prints, distance, equal_blocks)
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    named = firsts.join(groups, firsts["print"] == groups["node"], "left").select(
+    named = firsts.join(groups.hint("merge"), firsts["print"] == groups["node"], "left").select(
         "print", "first", F.coalesce("component", "print").alias("component")
     )
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(named.join(least, "component").select("print", "component_id"), "print").select(
+    placed = named.join(least.hint("merge"), "component").select("print", "component_id")
+    return prints.join(placed.hint("merge"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

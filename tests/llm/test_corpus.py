@@ -21,6 +21,7 @@ from meterwise.llm.jobs import rank_lines
 from meterwise.llm.language_id import fit_languages, identify_languages
 from meterwise.llm.language_model import score_texts
 from meterwise.llm.lattice import near_duplicate_vectors
+from meterwise.llm.meetings import meetings
 from meterwise.llm.pretokens import SPLIT_PATTERN, read_ranks, word_encoder
 from meterwise.llm.quality import fit_quality, quality
 from meterwise.llm.secret_scan import fit_random_strings, redacted, secret_spans
@@ -272,3 +273,12 @@ def test_vectors_equal_brute_force(spark):
     found = sum(got[i].n_links for i in range(len(rows)))
     assert 0.9 * (linked.sum() - len(rows)) <= found <= linked.sum() - len(rows)
     assert got[260].component_id == got[200].component_id == 200 and not got[260].kept
+
+
+def test_group_sizes_are_not_broadcast(spark, capsys):
+    rows = spark.range(40).select((F.col("id") % 3).alias("key"), F.col("id").alias("member"))
+    met = meetings(rows, "key", "member", 100)
+    assert met.count() == 40
+    capsys.readouterr()
+    met.explain()
+    assert "Broadcast" not in capsys.readouterr().out
