@@ -32,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, then its smaller ones, to the least of them.  That turns each
     component into a star around its smallest node in a number of turns that
     grows with the logarithm of its size.  Every turn is a written table.
-    Nodes without links are not in the result.
+    Nodes without links are not in the result.  Links are joined by shuffles only,
+    so none of them pass through the driver.
     """
     spark = links.sparkSession
     folder = fresh_dir(spark, "components")
@@ -49,9 +50,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         larger = larger.where("u <> v").distinct()
         least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        smaller = larger.join(least.hint("merge"), "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
         edges = smaller.where("u <> v").distinct()
         turn += 1
