@@ -145,3 +145,16 @@ def test_colliding_trip_keys_are_settled_the_same_way_every_time(spark):
     found = keys(trips)
     assert len({k for k, _ in found.values()}) == 60 and any(n for _, n in found.values())
     assert keys(trips.repartition(7)) == found
+
+
+def test_versions_of_many_batches_are_one_write(spark, tmp_path):
+    tables = V.TableVersions(spark, str(tmp_path))
+    part, at = V.Part("t", V.WHOLE, "made-up"), dt.datetime(2020, 1, 1)
+    tables.publish([part], "r0", "b0", at)
+    files = set((tmp_path / "_versions").glob("*.parquet"))
+    last = tables.publish_each([part], "r1", [(f"b{n}", at + n * HOUR) for n in (1, 2, 3)])
+    assert len(set((tmp_path / "_versions").glob("*.parquet")) - files) == 1
+    assert (last.sequence, last.batch_id, tables.parts()) == (4, "b3", [part])
+    assert [(r.VERSION, r.BATCH_ID, r.PUBLISHED_AT) for r in tables.history().orderBy("VERSION").collect()] == [
+        (n + 1, f"b{n}", at + n * HOUR) for n in range(4)
+    ]
