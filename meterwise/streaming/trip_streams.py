@@ -23,6 +23,7 @@ from meterwise.operators import quality as Q
 from meterwise.operators.trips import derive_trip_attributes
 from meterwise.plans import incremental as I
 from meterwise.plans.silver import typed_trips
+from meterwise.session import run_concurrently
 from meterwise.sources import landing as L
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -57,14 +58,19 @@ def run_raw_ingest(
     doubles nothing.  Files without rows are passed over.
     """
 
-    def land(arrived: DataFrame, epoch: int) -> None:
-        for (path,) in arrived.collect():
-            batch_id = batch_of_file(path)
+    def land_files(batch_id: str, paths: list[str]) -> None:
+        for path in paths:
             try:
                 L.land_trip_batch(L.read_csv_text(spark, path), raw_root, batch_id, loaded_at_by_batch.get(batch_id))
             except L.EmptyDelivery:
                 continue
 
+    def land(arrived: DataFrame, epoch: int) -> None:
+        files: dict[str, list[str]] = {}
+        for (path,) in arrived.collect():
+            files.setdefault(batch_of_file(path), []).append(path)
+        run_concurrently({b: (lambda b=b, paths=paths: land_files(b, paths)) for b, paths in files.items()})
+
     files = spark.readStream.schema(FILE_SCHEMA).format("binaryFile").option("maxFilesPerTrigger", FILES_AT_ONCE)
     _run(files.load(landing).select("path").writeStream.foreachBatch(land), checkpoint)
 

@@ -12,7 +12,7 @@ from meterwise.plans import pipeline as P
 from meterwise.plans.silver import delivered_trips, silver_trips
 from meterwise.session import shared_dir
 from meterwise.sources import landing as L
-from meterwise.sources.tables import RawTables, by_batch
+from meterwise.sources.tables import RawTables, by_batch, by_load_day
 from meterwise.streaming import trip_streams as TS
 
 
@@ -110,3 +110,10 @@ def test_raw_ingest_reads_each_file_by_its_header(spark, tmp_path):
         ("1", "7.5", None, "b1", stamps["b1"]), ("1", "7.5", None, "b1", stamps["b1"]),
         ("2", None, " 0", "007", stamps["007"]),
     ]
+
+
+def test_deliveries_of_one_load_day_arrive_together(spark):
+    early, late, next_day = dt.datetime(2020, 1, 9, 2), dt.datetime(2020, 1, 9, 23), dt.datetime(2020, 1, 10)
+    rows = spark.createDataFrame([("c", next_day), ("a", early), ("b", late), ("b", late), ("d", None)], "_batch_id string, _loaded_at timestamp")
+    days = [(day, sorted(r[0] for r in found.collect())) for day, found in by_load_day(rows)]
+    assert days == [("2020-01-09", ["a", "b", "b"]), ("2020-01-10", ["c"]), ("none", ["d"])]
