@@ -1,11 +1,14 @@
 """Physical-plan properties that must hold at any scale."""
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
 
 from meterwise.jobs import warehouse as W
+from meterwise.operators.trips import TRIP_KEY
+from meterwise.plans.audits import batch_load_audit
 
 
 def plan_of(df) -> str:
@@ -62,3 +65,20 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 @pytest.mark.parametrize("name", ["dashboard_kpis", "daily_revenue", "trips_by_fare_category"])
 def test_dashboard_totals_join_no_dimension(spark, small_dir, name):
     assert "Join" not in plan_of(getattr(W, name)(spark, small_dir))
+
+
+def test_load_audit_compares_rows_without_shuffling_them(spark, small_dir):
+    plan = plan_of(W.batch_load_audit(spark, small_dir))
+    dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(_batch_id")]
+    assert dealt and not any("FARE_AMOUNT" in line for line in dealt)
+
+
+def test_load_audit_tells_copies_from_rows_that_differ_in_one_value(spark):
+    columns = ["_batch_id", "_loaded_at", "_source_file", "n", "EXTRA", *TRIP_KEY]
+    trip, loaded = (1, None, None, 5, None), dt.datetime(2020, 1, 1)
+    found = [("b", loaded, "f", 1, None), ("b", loaded, "f", 1, None), ("b", loaded, "f", None, 1), ("c", loaded, "f", 1, None)]
+    types = ["string", "timestamp", "string", "int", "int", "int", "timestamp", "timestamp", "int", "int"]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(columns, types, strict=True))
+    rows = spark.createDataFrame([(*row, *trip) for row in found], schema)
+    audit = batch_load_audit(rows, rows, rows.filter("_batch_id = 'b'").limit(1)).orderBy("_batch_id").collect()
+    assert [(r.RAW_ROWS, r.EXACT_REPEATS, r.DISTINCT_TRIP_KEYS, r.KEPT_IN_SILVER) for r in audit] == [(3, 1, 1, 1), (1, 0, 1, 0)]
