@@ -88,6 +88,23 @@ def test_new_trips_leave_the_stored_files_of_their_month(spark, tmp_path):
     assert not first & third and trips == [("b1", 7.0), ("b3", 6.0)]
 
 
+def test_a_merge_compares_key_hashes_before_whole_trips(spark, monkeypatch):
+    names = ["VENDOR_ID", "PICKUP_DATETIME", "FARE_AMOUNT", "_batch_id", "_loaded_at", "_source_file"]
+    types = ["string", "string", "string", "string", "timestamp", "string"]
+
+    def trips(batch_id, day, *rows):
+        rows = [(*row, batch_id, dt.datetime(2019, 6, day), "made up") for row in rows]
+        return delivered_trips(spark.createDataFrame(rows, ", ".join(map(" ".join, zip(names, types, strict=True)))))
+
+    stored = trips("b2", 2, ("1", "2019-05-01 10:00:00", "5"), (None, "2019-05-01 10:00:00", "6"), ("3", None, "7"))
+    own = trips("b1", 1, (None, "2019-05-01 10:00:00", "8"), ("1", None, "9"))
+    kept, staged = {}, I.staged
+    monkeypatch.setattr(I, "staged", lambda table, label: kept.setdefault(label, staged(table, label)))
+    new, known, taken = ([r.FARE_AMOUNT for r in rows.collect()] for rows in I.settle(own, stored))
+    assert (new, known, taken) == ([9.0], [6.0], [8.0])
+    assert kept["met"].columns == ["_met"] and kept["met"].count() == 1
+
+
 def test_deliveries_kept_apart_by_batch_hold_all_rows(spark):
     rows = spark.createDataFrame([("007", 1), ("7", 2), ("a/b", 3), ("a/b", 3)], "_batch_id string, n int")
     rows_of = by_batch(rows)
