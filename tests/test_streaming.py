@@ -134,3 +134,10 @@ def test_deliveries_of_one_load_day_arrive_together(spark):
     rows = spark.createDataFrame([("c", next_day), ("a", early), ("b", late), ("b", late), ("d", None)], "_batch_id string, _loaded_at timestamp")
     days = [(day, sorted(r[0] for r in found.collect())) for day, found in by_load_day(rows)]
     assert days == [("2020-01-09", ["a", "b", "b"]), ("2020-01-10", ["c"]), ("none", ["d"])]
+
+
+def test_deliveries_of_one_load_month_can_arrive_together(spark):
+    loaded = [dt.datetime(2020, 1, 31, 23), dt.datetime(2020, 2, 1), dt.datetime(2020, 1, 2)]
+    rows = spark.createDataFrame(list(zip("abc", loaded, strict=True)), "_batch_id string, _loaded_at timestamp")
+    months = [(month, sorted(r[0] for r in found.collect())) for month, found in by_load_day(rows, "yyyy-MM")]
+    assert months == [("2020-01", ["a", "c"]), ("2020-02", ["b"])]
